@@ -1,0 +1,2 @@
+-- requires: comparison_models
+SELECT * FROM annual_benchmark

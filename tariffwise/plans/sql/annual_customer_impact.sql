@@ -1,0 +1,10 @@
+-- requires: comparison_models
+SELECT y.year, y.variance, y.customers, y.variance / NULLIF(y.customers, 0) AS cost_per_customer,
+       t.total_variance,
+       CAST(t.min_year AS VARCHAR) || ' - ' || CAST(t.max_year AS VARCHAR) AS year_range
+FROM (SELECT CAST(year AS INTEGER) AS year, sum(res_cost_variance) AS variance, sum(customers) AS customers
+      FROM rate_comparison GROUP BY 1) y
+CROSS JOIN (SELECT sum(res_cost_variance) AS total_variance,
+                   CAST(min(year) AS INTEGER) AS min_year,
+                   CAST(max(year) AS INTEGER) AS max_year
+            FROM rate_comparison) t

@@ -1,0 +1,7 @@
+-- requires: comparison_models
+SELECT CAST(year(month) AS BIGINT) AS year, utility,
+       CASE WHEN utility = 'MAINE PUBLIC SERVICE' THEN 'NBSO' ELSE 'ISNE' END AS grid_operator,
+       sum(CASE WHEN std_offer_rate IS NOT NULL AND small_load_daily_kwh IS NOT NULL
+                THEN small_load_daily_kwh * std_offer_rate END)
+           / NULLIF(sum(small_load_daily_kwh), 0) AS weighted_rate
+FROM monthly_load_rates GROUP BY 1, 2, 3

@@ -1,0 +1,8 @@
+-- requires: comparison_models
+, yearly AS (
+    SELECT utility_name, year, sum(res_cost_variance) AS variance FROM rate_comparison GROUP BY 1, 2
+)
+SELECT utility_name, year, variance,
+       sum(variance) OVER (PARTITION BY utility_name ORDER BY year
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_variance
+FROM yearly

@@ -1,0 +1,4 @@
+-- requires: comparison_models
+SELECT year, grid_operator, count(*) AS row_count, sum(res_cost_variance) AS variance,
+       sum(sales_kwh) AS sales_kwh, max(weighted_standard_offer) AS weighted_standard_offer
+FROM rate_comparison GROUP BY 1, 2

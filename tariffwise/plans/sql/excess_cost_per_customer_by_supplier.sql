@@ -1,0 +1,4 @@
+-- requires: comparison_models
+SELECT utility_name, variance, customers, variance / NULLIF(customers, 0) AS cost_per_customer
+FROM (SELECT utility_name, sum(res_cost_variance) AS variance, sum(customers) AS customers
+      FROM rate_comparison GROUP BY 1)

@@ -1,0 +1,13 @@
+-- requires: comparison_models
+SELECT
+    total_variance,
+    min_year,
+    max_year,
+    '$' || printf('%.1f', round(total_variance / 1000000.0, 1)) || 'M' AS total_label,
+    CAST(min_year AS VARCHAR) || ' - ' || CAST(max_year AS VARCHAR) AS year_range
+FROM (
+    SELECT sum(res_cost_variance) AS total_variance,
+           CAST(min(year) AS INTEGER) AS min_year,
+           CAST(max(year) AS INTEGER) AS max_year
+    FROM rate_comparison
+)

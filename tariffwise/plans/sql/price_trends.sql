@@ -1,0 +1,6 @@
+-- requires: comparison_models
+SELECT CAST(year AS INTEGER) AS year, avg(kwh_rate) AS avg_price, 'Retail supplier' AS category
+FROM rate_comparison GROUP BY 1
+UNION ALL
+SELECT CAST(year AS INTEGER) AS year, avg(weighted_standard_offer) AS avg_price, 'Standard offer' AS category
+FROM rate_comparison GROUP BY 1

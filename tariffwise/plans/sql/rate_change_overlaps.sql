@@ -1,0 +1,4 @@
+-- requires: comparison_models
+SELECT utility, month, count(*) AS rate_rows, count(DISTINCT std_offer_rate) AS distinct_rates,
+       min(std_offer_rate) AS min_rate, max(std_offer_rate) AS max_rate
+FROM monthly_rates GROUP BY 1, 2 HAVING count(*) >= 2

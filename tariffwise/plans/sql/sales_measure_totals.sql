@@ -1,0 +1,4 @@
+-- requires: comparison_models
+SELECT count(*) AS row_count, sum(revenue) AS revenue, sum(sales_kwh) AS sales_kwh,
+       sum(kwh_rate) AS kwh_rate, sum(weighted_standard_offer) AS weighted_standard_offer
+FROM rate_comparison

@@ -1,0 +1,5 @@
+-- requires: comparison_models
+SELECT s.year, s.grid_operator, count(*) AS row_count, sum(s.sales_kwh) AS sales_kwh, sum(s.revenue) AS revenue
+FROM supplier_sales s
+WHERE NOT EXISTS (SELECT 1 FROM annual_benchmark b WHERE b.year = s.year AND b.grid_operator = s.grid_operator)
+GROUP BY 1, 2

@@ -1,0 +1,14 @@
+-- requires: comparison_models
+, trends AS (
+    SELECT CAST(year AS INTEGER) AS year, avg(kwh_rate) AS avg_price, 'Retail supplier' AS category
+    FROM rate_comparison GROUP BY 1
+    UNION ALL
+    SELECT CAST(year AS INTEGER) AS year, avg(weighted_standard_offer) AS avg_price, 'Standard offer' AS category
+    FROM rate_comparison GROUP BY 1
+), ends AS (
+    SELECT category, min(year) AS first_year, max(year) AS last_year FROM trends GROUP BY 1
+)
+SELECT e.category, e.first_year, f.avg_price AS first_price, e.last_year, l.avg_price AS last_price
+FROM ends e
+JOIN trends f ON f.category = e.category AND f.year = e.first_year
+JOIN trends l ON l.category = e.category AND l.year = e.last_year

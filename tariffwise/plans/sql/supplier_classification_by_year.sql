@@ -1,0 +1,4 @@
+-- requires: comparison_models
+SELECT year, utility_name, variance,
+       CASE WHEN variance > 0 THEN 'Above standard offer' ELSE 'Below standard offer' END AS status
+FROM (SELECT year, utility_name, sum(res_cost_variance) AS variance FROM rate_comparison GROUP BY 1, 2)

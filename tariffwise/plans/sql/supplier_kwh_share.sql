@@ -1,0 +1,7 @@
+-- requires: comparison_models
+, per_supplier AS (
+    SELECT year, utility_name, sum(sales_kwh) AS sales_kwh FROM rate_comparison GROUP BY 1, 2
+)
+SELECT year, utility_name, sales_kwh,
+       sales_kwh / NULLIF(sum(sales_kwh) OVER (PARTITION BY year), 0) AS kwh_share
+FROM per_supplier

@@ -1,0 +1,6 @@
+-- requires: comparison_models
+SELECT name, cost_variance, sales_kwh,
+       CASE WHEN cost_variance > 0 THEN 'Above standard offer' ELSE 'Below standard offer' END AS status,
+       CAST(row_number() OVER (ORDER BY cost_variance DESC NULLS LAST, name ASC) AS INTEGER) AS position
+FROM (SELECT utility_name AS name, sum(res_cost_variance) AS cost_variance, sum(sales_kwh) AS sales_kwh
+      FROM rate_comparison GROUP BY 1)

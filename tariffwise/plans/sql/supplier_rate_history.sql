@@ -1,0 +1,11 @@
+-- requires: comparison_models
+, yearly AS (
+    SELECT utility_name, grid_operator, year, sum(revenue) AS revenue, sum(sales_kwh) AS sales_kwh,
+           sum(revenue) / NULLIF(sum(sales_kwh), 0) AS kwh_rate
+    FROM rate_comparison GROUP BY 1, 2, 3
+)
+SELECT a.utility_name, a.grid_operator, a.year, a.revenue, a.sales_kwh, a.kwh_rate,
+       b.kwh_rate AS prev_rate, a.kwh_rate - b.kwh_rate AS rate_change
+FROM yearly a
+LEFT JOIN yearly b
+  ON a.utility_name = b.utility_name AND a.grid_operator = b.grid_operator AND b.year = a.year - 1

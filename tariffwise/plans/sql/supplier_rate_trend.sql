@@ -1,0 +1,14 @@
+-- requires: comparison_models
+, chosen AS (
+    SELECT utility_name FROM rate_comparison GROUP BY utility_name
+    HAVING sum(sales_kwh) IS NOT NULL
+    ORDER BY sum(sales_kwh) DESC, utility_name ASC LIMIT 1
+), picked AS (
+    SELECT * FROM rate_comparison WHERE utility_name IN (SELECT utility_name FROM chosen)
+)
+SELECT CAST(year AS INTEGER) AS year, 'Average standard offer' AS measure,
+       avg(weighted_standard_offer) AS value, 1 AS sort_order
+FROM picked GROUP BY 1
+UNION ALL
+SELECT CAST(year AS INTEGER) AS year, 'Retail supplier average' AS measure, avg(kwh_rate) AS value, 2 AS sort_order
+FROM picked GROUP BY 1

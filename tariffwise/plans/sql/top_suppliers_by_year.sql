@@ -1,0 +1,8 @@
+-- requires: comparison_models
+, totals AS (
+    SELECT year, utility_name, sum(sales_kwh) AS sales_kwh FROM supplier_sales GROUP BY 1, 2
+    HAVING sum(sales_kwh) IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY sales_kwh DESC, utility_name ASC) AS r FROM totals
+)
+SELECT year, CAST(r AS INTEGER) AS rank, utility_name, sales_kwh FROM ranked WHERE r <= 5

@@ -1,0 +1,8 @@
+-- requires: comparison_models
+SELECT l.utility, CAST(date_trunc('month', l.date) AS DATE) AS month, count(*) AS load_rows,
+       sum(l.cep_load_mwh) AS cep_load_mwh
+FROM district_load l
+WHERE l.date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM monthly_rates r
+                  WHERE r.utility = l.utility AND r.month = CAST(date_trunc('month', l.date) AS DATE))
+GROUP BY 1, 2
