@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, diagnostics, models, reports
+from tariffwise.plans import analytics, builds, diagnostics, models, reports, staging
 from tariffwise.session import warehouse_dir
 from tariffwise.sinks.tables import replace_table
 from tariffwise.sources.tables import scan_table
@@ -229,3 +229,86 @@ def validate_rate_schedule(spark: SparkSession, tables_dir: str, as_of: dt.date
 def load_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags monthly load rows, stores them in the quarantine table and returns the stored rows."""
     return _quarantine(spark, "district_load", diagnostics.load_consistency_check(_load(spark, tables_dir)))
+
+
+# Staging from raw sheet rows
+
+
+def _sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, "sales_sheet_rows")
+
+
+def _migration_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, "migration_sheet_rows")
+
+
+def stage_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stage_sales(_sales_rows(spark, tables_dir))
+
+
+def stage_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stage_load(_migration_rows(spark, tables_dir))
+
+
+def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stage_customers(_migration_rows(spark, tables_dir))
+
+
+def sales_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists bad measure cells, stores them in the quarantine table and returns the stored rows."""
+    return _quarantine(spark, "sales_cells", staging.sales_cell_rejects(_sales_rows(spark, tables_dir)))
+
+
+def sales_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.sales_layout_report(_sales_rows(spark, tables_dir))
+
+
+def latest_load_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.latest_load_by_release(_migration_rows(spark, tables_dir))
+
+
+def load_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.load_restatements(_migration_rows(spark, tables_dir))
+
+
+# Stored builds
+
+
+def build_models(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Writes the model tables, publishes the comparison view, returns rows stored per model."""
+    result = builds.build_models(
+        _sales(spark, tables_dir), _changes(spark, tables_dir), _load(spark, tables_dir),
+        f"{warehouse_dir(spark)}/models", as_of,
+    )
+    return builds.build_models_report(result)
+
+
+def refresh_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites the four staged tables from landed sheet rows and the rate schedule; returns rows written."""
+    staged = builds.refresh_staged_tables(
+        _sales_rows(spark, tables_dir), _migration_rows(spark, tables_dir), _changes(spark, tables_dir),
+        f"{warehouse_dir(spark)}/stage",
+    )
+    return builds.staged_tables_report(staged)
+
+
+def refresh_and_compare(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw sheet rows to comparison rows, storing the staged and model tables on the way."""
+    return builds.refresh_and_compare(
+        _sales_rows(spark, tables_dir), _migration_rows(spark, tables_dir), _changes(spark, tables_dir),
+        f"{warehouse_dir(spark)}/end_to_end", as_of,
+    )
+
+
+def snapshot_comparison(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stores the comparison as the snapshot dated as_of and returns that snapshot's stored rows."""
+    return builds.snapshot_comparison(
+        _comparison(spark, tables_dir, as_of), f"{warehouse_dir(spark)}/snapshots/rate_comparison", as_of
+    )
+
+
+def export_comparison_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the comparison as JSON records and returns them read back with the declared schema."""
+    return builds.export_comparison_json(
+        _comparison(spark, tables_dir), f"{warehouse_dir(spark)}/exports/rate_comparison_json"
+    )

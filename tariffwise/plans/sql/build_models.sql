@@ -1,0 +1,6 @@
+-- requires: comparison_models
+SELECT 'maine_eia' AS model, count(*) AS row_count FROM supplier_sales
+UNION ALL SELECT 'monthly_standard_offer', count(*) FROM monthly_rates
+UNION ALL SELECT 'monthly_load_and_rate_class', count(*) FROM monthly_load_rates
+UNION ALL SELECT 'weighted_standard_offer', count(*) FROM annual_benchmark
+UNION ALL SELECT 'v_rate_comparison', count(*) FROM rate_comparison

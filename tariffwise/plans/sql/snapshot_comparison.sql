@@ -1,0 +1,2 @@
+-- requires: comparison_models
+SELECT DATE '2025-06-30' AS snapshot_date, * FROM rate_comparison
