@@ -42,4 +42,4 @@ def sheet_date(cell) -> Column:
 def parse_date(c, formats: Sequence[str]) -> Column:
     """The first of several date forms that reads the text; null when none does."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])

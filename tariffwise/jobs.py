@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, builds, diagnostics, models, reports, staging
+from tariffwise.plans import analytics, builds, diagnostics, launches, models, pages, reports, staging
 from tariffwise.session import warehouse_dir
-from tariffwise.sinks.tables import replace_table
+from tariffwise.sinks.tables import export_csv, replace_table
 from tariffwise.sources.tables import scan_table
 
 SALES_INPUT = (
@@ -312,3 +312,49 @@ def export_comparison_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.export_comparison_json(
         _comparison(spark, tables_dir), f"{warehouse_dir(spark)}/exports/rate_comparison_json"
     )
+
+
+# Web pages
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, "rate_pages")
+
+
+def page_anchor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_anchor_inventory(_pages(spark, tables_dir))
+
+
+def sales_archive_links(spark: SparkSession, tables_dir: str, start_year: int = 2012, end_year: int = 2024) -> DataFrame:
+    return pages.sales_archive_links(_pages(spark, tables_dir), start_year, end_year)
+
+
+def migration_file_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.migration_file_link(_pages(spark, tables_dir))
+
+
+def rate_tables_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.rate_tables_from_pages(_pages(spark, tables_dir))
+
+
+def scraped_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.scraped_rates(pages.rate_tables_from_pages(_pages(spark, tables_dir)))
+
+
+def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.latest_page_per_url(_pages(spark, tables_dir))
+
+
+# Launch log
+
+LAUNCH_SCHEMA = "log_id bigint, date date, state string, state_id string, family string"
+
+
+def normalize_launch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalizes the launch log, writes it as CSV with a header row and returns the CSV read back."""
+    result = launches.normalize_launch_log(
+        scan_table(spark, tables_dir, "launch_log"), scan_table(spark, tables_dir, "vehicle_families")
+    )
+    path = f"{warehouse_dir(spark)}/exports/launch_log_csv"
+    export_csv(result, path)
+    return spark.read.schema(LAUNCH_SCHEMA).option("header", "true").option("escape", '"').csv(path)
