@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, builds, diagnostics, launches, models, pages, reports, staging
-from tariffwise.session import warehouse_dir
+from tariffwise.plans import analytics, builds, diagnostics, launches, models, pages, reports, revisions, staging
+from tariffwise.session import run_dir, warehouse_dir
 from tariffwise.sinks.tables import export_csv, replace_table
 from tariffwise.sources.tables import scan_table
 
@@ -358,3 +358,50 @@ def normalize_launch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{warehouse_dir(spark)}/exports/launch_log_csv"
     export_csv(result, path)
     return spark.read.schema(LAUNCH_SCHEMA).option("header", "true").option("escape", '"').csv(path)
+
+
+# Revisions and incremental refresh
+
+SALES_SCHEMA = (
+    "year bigint, utility_number bigint, utility_name string, part string, service_type string, "
+    "data_type string, state string, ownership string, ba_code string, revenue double, sales_kwh double, "
+    "customers double, customer_type string, source_file string, loaded_at timestamp"
+)
+
+
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.revision_impact(_sales(spark, tables_dir))
+
+
+def upsert_sales_revisions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges staged sales into a current table by key, one landing year at a time.
+
+    Pass the store_dir of an earlier, stopped run to resume it; by default a new store is used.
+    """
+    table = revisions.BatchedTable(
+        spark,
+        store_dir or run_dir(spark, "upsert_sales_revisions"),
+        revisions.latest_load_per_key,
+        SALES_SCHEMA,
+        diagnostics.SALES_COLUMNS,
+    )
+    return revisions.run_in_batches(table, _sales(spark, tables_dir), revisions.landing_year())
+
+
+def incremental_comparison_refresh(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Keeps a stored comparison current while sales land one landing year at a time."""
+    benchmark = _benchmark(spark, tables_dir, as_of)
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        return models.rate_comparison(models.supplier_sales(rows), benchmark)
+
+    table = revisions.BatchedTable(
+        spark,
+        store_dir or run_dir(spark, "incremental_comparison_refresh"),
+        rebuild,
+        builds.COMPARISON_SCHEMA,
+        models.COMPARISON_COLUMNS,
+    )
+    return revisions.run_in_batches(table, _sales(spark, tables_dir), revisions.landing_year())
