@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, builds, diagnostics, launches, models, pages, reports, revisions, staging
+from tariffwise.plans import analytics, builds, diagnostics, entities, launches, models, pages, reports, revisions, staging
 from tariffwise.session import run_dir, warehouse_dir
 from tariffwise.sinks.tables import export_csv, replace_table
-from tariffwise.sources.tables import scan_table
+from tariffwise.sources.tables import scan_table, table_path
+from tariffwise.streaming import jobs as streams
 
 SALES_INPUT = (
     "year",
@@ -405,3 +406,46 @@ def incremental_comparison_refresh(
         models.COMPARISON_COLUMNS,
     )
     return revisions.run_in_batches(table, _sales(spark, tables_dir), revisions.landing_year())
+
+
+def supplier_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entities.supplier_entity_clusters(
+        scan_table(spark, tables_dir, "retail_sales", ["utility_number", "utility_name"])
+    )
+
+
+# Streams: each call runs a new, restartable stream over the table to its end.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = run_dir(spark, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_scraped_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_scraped_rates")
+    source = streams.read_parquet_stream(spark, table_path(tables_dir, "rate_pages"), streams.PAGE_SCHEMA)
+    streams.run_to_end(streams.scraped_rates_stream(source, output, checkpoint))
+    return spark.read.parquet(output).select("start_date", "utility", "std_offer_rate")
+
+
+def stream_stage_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, checkpoint = _stream_dirs(spark, "stream_stage_sales")
+    table = streams.staged_sales_table(spark, root)
+    source = streams.read_parquet_stream(spark, table_path(tables_dir, "sales_sheet_rows"), streams.SHEET_ROW_SCHEMA)
+    streams.run_to_end(streams.staged_sales_stream(source, table, checkpoint))
+    return table.current()
+
+
+def stream_market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_market_totals")
+    source = streams.read_parquet_stream(spark, table_path(tables_dir, "retail_sales"), streams.SALES_STREAM_SCHEMA)
+    streams.run_to_end(streams.market_totals_stream(source, output, checkpoint))
+    return spark.read.parquet(output)
+
+
+def stream_load_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_load_benchmark")
+    source = streams.read_parquet_stream(spark, table_path(tables_dir, "district_load"), streams.LOAD_STREAM_SCHEMA)
+    streams.run_to_end(streams.load_benchmark_stream(source, _changes(spark, tables_dir), output, checkpoint))
+    return spark.read.parquet(output)

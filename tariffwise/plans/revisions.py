@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tariffwise.config import SalesKey
 from tariffwise.functions.numbers import nan_to_null
@@ -67,10 +68,11 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 class BatchedTable:
-    """A stored result kept current from landed batches, recomputed by year.
+    """A stored result kept current from landed batches, recomputed per group.
 
-    ``rebuild`` maps all landed rows of some years to the result rows of those years.
-    Folders under ``root``: ``landed`` (year, batch_id), ``current`` (year), ``progress``.
+    ``rebuild`` maps all landed rows of some groups to the result rows of those groups; the
+    grouping column must be a column of both. Folders under ``root``: ``landed`` (partitioned
+    by group and batch), ``current`` (by group) and ``progress``.
     """
 
     def __init__(
@@ -80,12 +82,16 @@ class BatchedTable:
         rebuild: Callable[[DataFrame], DataFrame],
         result_schema: str,
         result_columns: Sequence[str],
+        group: str = "year",
+        result_group: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rebuild = rebuild
         self.result_schema = result_schema
         self.result_columns = list(result_columns)
+        self.group = group
+        self.result_group = result_group or group
 
     @property
     def landed_path(self) -> str:
@@ -106,15 +112,16 @@ class BatchedTable:
         return {r[0] for r in done.distinct().collect()}
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one batch and replace the result partitions of the years it touches."""
-        landed = batch.select(*SALES_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        replace_partitions(landed, self.landed_path, ["year", BATCH_COLUMN])
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in landed.schema.fields if f.name not in ("year", BATCH_COLUMN))
-        all_landed = self.spark.read.schema(f"{schema}, year bigint, {BATCH_COLUMN} bigint").parquet(self.landed_path)
-        touched = all_landed.filter(F.col(BATCH_COLUMN) == batch_id).select("year").distinct()
-        rows = all_landed.join(F.broadcast(touched), "year", "left_semi").drop(BATCH_COLUMN)
-        result = self.rebuild(rows)
-        replace_partitions(result, self.current_path, ["year"])
+        """Land one batch and replace the result partitions of the groups it touches."""
+        landed = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        replace_partitions(landed, self.landed_path, [self.group, BATCH_COLUMN])
+        fields = [f for f in landed.schema.fields if f.name not in (self.group, BATCH_COLUMN)]
+        by_name = {f.name: f for f in landed.schema.fields}
+        schema = StructType(fields + [by_name[self.group], by_name[BATCH_COLUMN]])
+        all_landed = self.spark.read.schema(schema).parquet(self.landed_path)
+        touched = all_landed.filter(F.col(BATCH_COLUMN) == batch_id).select(self.group).distinct()
+        rows = all_landed.join(touched, self.group, "left_semi").drop(BATCH_COLUMN)
+        replace_partitions(self.rebuild(rows), self.current_path, [self.result_group])
         append_rows(self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} bigint"), self.progress_path)
 
     def current(self) -> DataFrame:
