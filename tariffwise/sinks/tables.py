@@ -51,5 +51,12 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; fields are quoted where needed."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    """CSV with a header row; fields are quoted where needed and surrounding spaces kept."""
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
