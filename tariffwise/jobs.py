@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, builds, diagnostics, entities, launches, models, pages, reports, revisions, staging
+from tariffwise.plans import analytics, builds, diagnostics, entities, forecast, launches, models, pages, reports, revisions, staging
 from tariffwise.session import run_dir, warehouse_dir
 from tariffwise.sinks.tables import export_csv, replace_table
 from tariffwise.sources.tables import scan_table, table_path
@@ -449,3 +449,20 @@ def stream_load_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = streams.read_parquet_stream(spark, table_path(tables_dir, "district_load"), streams.LOAD_STREAM_SCHEMA)
     streams.run_to_end(streams.load_benchmark_stream(source, _changes(spark, tables_dir), output, checkpoint))
     return spark.read.parquet(output)
+
+
+# Forecasts
+
+
+def load_forecast(spark: SparkSession, tables_dir: str, horizon_months: int = 12) -> DataFrame:
+    """Small-class competitive load per district for the months after each district's history."""
+    return forecast.load_forecast(_load(spark, tables_dir), horizon_months)
+
+
+def benchmark_forecast(spark: SparkSession, tables_dir: str, target_year: int | None = None) -> DataFrame:
+    """Next year's load-weighted default rate per grid operator (by default the year after the last load)."""
+    load = _load(spark, tables_dir)
+    if target_year is None:
+        last = forecast.last_load_year(load)
+        target_year = (last or dt.date.today().year - 1) + 1
+    return forecast.benchmark_forecast(_changes(spark, tables_dir), load, target_year)

@@ -15,8 +15,9 @@ from tariffwise.operators.ranking import top_k_per_group
 from tariffwise.plans.models import supplier_sales
 from tariffwise.plans.reports import status_of
 
-# Relative standard deviation of the distinct-count sketch: a 10% error is five deviations away.
-DISTINCT_SKETCH_RSD = 0.02
+# Size of the distinct-count sketch (log2 of its buckets): about 1.6% relative error once it
+# leaves its exact list mode, so a 10% miss is six deviations away.
+DISTINCT_SKETCH_LG_K = 12
 # Rank accuracy of the quantile sketch: positions are off by at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -32,10 +33,14 @@ def market_overview_by_state(sales: DataFrame) -> DataFrame:
     return grouped.withColumn("avg_rate", safe_ratio("revenue", "sales_kwh"))
 
 
-def approx_distinct_suppliers(sales: DataFrame, rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct supplier numbers per year and state, from a mergeable sketch."""
+def approx_distinct_suppliers(sales: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct supplier numbers per year and state.
+
+    A HyperLogLog sketch per group is built on the map side and merged, so memory per group
+    is fixed whatever the data size; small groups are counted exactly by the sketch's list mode.
+    """
     return sales.groupBy("year", "state").agg(
-        F.approx_count_distinct("utility_number", rsd).cast("double").alias("approx_suppliers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("utility_number", lg_k)).cast("double").alias("approx_suppliers")
     )
 
 
