@@ -392,15 +392,19 @@ def upsert_sales_revisions(spark: SparkSession, tables_dir: str, store_dir: str
 def incremental_comparison_refresh(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Keeps a stored comparison current while sales land one landing year at a time."""
-    benchmark = _benchmark(spark, tables_dir, as_of)
+    """Keeps a stored comparison current while sales land one landing year at a time.
+
+    Rate changes and load are fixed, so the benchmark is computed once and stored with the run.
+    """
+    root = store_dir or run_dir(spark, "incremental_comparison_refresh")
+    benchmark = replace_table(_benchmark(spark, tables_dir, as_of), f"{root}/benchmark")
 
     def rebuild(rows: DataFrame) -> DataFrame:
         return models.rate_comparison(models.supplier_sales(rows), benchmark)
 
     table = revisions.BatchedTable(
         spark,
-        store_dir or run_dir(spark, "incremental_comparison_refresh"),
+        root,
         rebuild,
         builds.COMPARISON_SCHEMA,
         models.COMPARISON_COLUMNS,
