@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tariffwise.functions.labels import money_label, range_label
 from tariffwise.functions.numbers import safe_ratio
-from tariffwise.operators.ranking import global_positions
+from tariffwise.operators.ranking import global_positions, order_by_list
 
 ABOVE = "Above standard offer"
 BELOW = "Below standard offer"
@@ -181,6 +181,21 @@ def sales_measure_totals(comparison: DataFrame) -> DataFrame:
     )
 
 
+def order_by_variance(ranking: DataFrame) -> DataFrame:
+    """Suppliers by descending excess cost (missing last), then name: the display order of the ranking."""
+    return ranking.orderBy(F.col("cost_variance").desc_nulls_last(), F.col("name").asc())
+
+
+def order_by_year(trends: DataFrame) -> DataFrame:
+    """Trend rows by ascending year, then series."""
+    return trends.orderBy(F.col("year").asc_nulls_last(), F.col("category").asc())
+
+
+def order_by_measures(trend: DataFrame) -> DataFrame:
+    """Single-supplier trend rows by year, benchmark before supplier price."""
+    return trend.orderBy(F.col("year").asc(), order_by_list("measure", TREND_MEASURES))
+
+
 def supplier_kwh_share(comparison: DataFrame) -> DataFrame:
     """Each supplier's share of the year's compared kWh."""
     per_supplier = comparison.groupBy("year", "utility_name").agg(F.sum("sales_kwh").alias("sales_kwh"))

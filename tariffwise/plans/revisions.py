@@ -92,6 +92,7 @@ class BatchedTable:
         self.result_columns = list(result_columns)
         self.group = group
         self.result_group = result_group or group
+        self._landed_schema: StructType | None = None
 
     @property
     def landed_path(self) -> str:
@@ -111,19 +112,39 @@ class BatchedTable:
             return set()
         return {r[0] for r in done.distinct().collect()}
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one batch and replace the result partitions of the groups it touches."""
-        landed = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    def land(self, rows: DataFrame, batch_of: Column) -> None:
+        """Store rows under their batch; writing a batch again replaces exactly its own rows."""
+        landed = rows.withColumn(BATCH_COLUMN, batch_of.cast("bigint"))
         replace_partitions(landed, self.landed_path, [self.group, BATCH_COLUMN])
         fields = [f for f in landed.schema.fields if f.name not in (self.group, BATCH_COLUMN)]
         by_name = {f.name: f for f in landed.schema.fields}
-        schema = StructType(fields + [by_name[self.group], by_name[BATCH_COLUMN]])
-        all_landed = self.spark.read.schema(schema).parquet(self.landed_path)
-        touched = all_landed.filter(F.col(BATCH_COLUMN) == batch_id).select(self.group).distinct()
-        rows = all_landed.join(touched, self.group, "left_semi").drop(BATCH_COLUMN)
+        self._landed_schema = StructType(fields + [by_name[self.group], by_name[BATCH_COLUMN]])
+
+    def landed(self) -> DataFrame:
+        reader = self.spark.read if self._landed_schema is None else self.spark.read.schema(self._landed_schema)
+        return reader.parquet(self.landed_path)
+
+    def landed_batches(self) -> list[int]:
+        """Batch ids present in the landed rows, in order (read from partition values)."""
+        return [r[0] for r in self.landed().select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
+
+    def refresh(self, batch_id: int) -> None:
+        """Replace the result partitions of the groups batch_id touches, from landed batches up to it."""
+        landed = self.landed()
+        touched = landed.filter(F.col(BATCH_COLUMN) == batch_id).select(self.group).distinct()
+        rows = (
+            landed.filter(F.col(BATCH_COLUMN) <= batch_id)
+            .join(touched, self.group, "left_semi")
+            .drop(BATCH_COLUMN)
+        )
         replace_partitions(self.rebuild(rows), self.current_path, [self.result_group])
         append_rows(self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} bigint"), self.progress_path)
 
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one batch and replace the result partitions of the groups it touches."""
+        self.land(batch, F.lit(batch_id))
+        self.refresh(batch_id)
+
     def current(self) -> DataFrame:
         stored = _read_or_none(self.spark, self.current_path, self.result_schema)
         if stored is None:
@@ -137,12 +158,13 @@ def batch_ids(sales: DataFrame, batch_of: Column) -> list[int]:
 
 
 def run_in_batches(table: BatchedTable, sales: DataFrame, batch_of: Column) -> DataFrame:
-    """Merge the rows batch by batch in landing order, skipping batches a previous run finished."""
+    """Land all rows under their batches in one pass, then refresh the result batch by batch in
+    landing order, skipping batches a previous run finished."""
+    table.land(sales, batch_of)
     done = table.finished_batches()
-    for b in batch_ids(sales, batch_of):
-        if b in done:
-            continue
-        table.merge(sales.filter(batch_of == F.lit(b)), b)
+    for b in table.landed_batches():
+        if b not in done:
+            table.refresh(b)
     return table.current()
 
 
