@@ -55,7 +55,8 @@ def _monthly(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
 
 
 def _load_rates(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
-    return models.monthly_load_rates(_monthly(spark, tables_dir, as_of), _load(spark, tables_dir))
+    weighted = models.monthly_rates_weighted(_changes(spark, tables_dir), as_of)
+    return models.monthly_load_rates(weighted, _load(spark, tables_dir))
 
 
 def _benchmark(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:

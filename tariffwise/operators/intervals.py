@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from tariffwise.functions.dates import month_start
 
 
-def validity_intervals(
+COPIES = "_copies"
+# Largest number of copies one generated row expands into at once.
+REPLICATE_CHUNK = 10000
+
+
+def weighted_validity_intervals(
     changes: DataFrame,
     keys: Sequence[str],
     start: str,
@@ -25,20 +30,76 @@ def validity_intervals(
     as_of: dt.date,
     end: str = "end_date",
 ) -> DataFrame:
-    """Adds ``end`` = next start of the same key minus one day, or ``as_of`` for the last change.
+    """Validity intervals in weighted form: distinct (keys, start, value, end) with their number of copies.
 
-    Rows are ordered by start, then value ascending with nulls last, so two changes on one
-    date get a fixed order (the first gets an empty interval). Rows with a null key or start
-    are dropped. Nothing is clipped at ``as_of``; an end before the start is kept.
+    Rows are ordered by start, then value ascending with nulls last; each row's interval ends
+    the day before the next row starts, or at ``as_of`` for the last row. Rows with a null key
+    or start are dropped. Nothing is clipped at ``as_of``; an end before the start is kept.
+
+    Only the last row of each (key, start) in that order reaches the next start; every other
+    row with the same start ends the day before it began. So the only window runs over
+    distinct (key, start) points, at most one per calendar day per key, however many rows
+    repeat or share a key; the rows themselves are only counted and joined.
     """
     kept = changes
     for k in list(keys) + [start]:
         kept = kept.filter(F.col(k).isNotNull())
-    order = Window.partitionBy(*keys).orderBy(F.col(start).asc(), F.col(value).asc_nulls_last())
-    next_start = F.lead(F.col(start)).over(order)
-    return kept.withColumn(
-        end, F.coalesce(F.date_sub(next_start, 1), F.lit(as_of).cast("date"))
+    copies = kept.groupBy(*keys, start, value).agg(F.count(F.lit(1)).alias(COPIES))
+    # One row per (key, start): the value that sorts last (a null if any, else the largest).
+    points = copies.groupBy(*keys, start).agg(
+        F.max(F.col(value).isNull()).alias("_last_is_null"), F.max(value).alias("_last_value")
+    )
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    points = points.withColumn(
+        "_reach", F.coalesce(F.date_sub(F.lead(start).over(by_start), 1), F.lit(as_of).cast("date"))
+    )
+    joined = copies.join(points, [*keys, start])
+    is_last = F.coalesce(
+        F.when(F.col("_last_is_null"), F.col(value).isNull()).otherwise(F.col(value) == F.col("_last_value")),
+        F.lit(False),
+    )
+    short_end = F.date_sub(F.col(start), 1)
+    n = F.col(COPIES)
+    # The last value's copies: one reaches the next start, the others end at once.
+    pieces = F.when(
+        is_last,
+        F.array(
+            F.struct(F.col("_reach").alias(end), F.lit(1).cast("bigint").alias(COPIES)),
+            F.struct(short_end.alias(end), (n - 1).alias(COPIES)),
+        ),
+    ).otherwise(F.array(F.struct(short_end.alias(end), n.alias(COPIES))))
+    return (
+        joined.select(*keys, start, value, F.inline(pieces))
+        .filter(F.col(COPIES) > 0)
+    )
+
+
+def replicate(df: DataFrame, count: str = COPIES, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """One row per copy: each row repeated ``count`` times, in pieces of at most ``chunk`` copies.
+
+    A row with a huge count never becomes one huge array: it first becomes count / chunk
+    pieces, and each piece expands into at most ``chunk`` rows.
+    """
+    n = F.col(count)
+    pieces = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))
+    staged = df.withColumn("_piece", F.explode(pieces)).withColumn(
+        "_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_piece") * F.lit(chunk))
     )
+    return staged.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int")))).drop(
+        "_piece", "_size", "_one", count
+    )
+
+
+def validity_intervals(
+    changes: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    value: str,
+    as_of: dt.date,
+    end: str = "end_date",
+) -> DataFrame:
+    """One row per change row (repeats kept) with its validity interval; see weighted_validity_intervals."""
+    return replicate(weighted_validity_intervals(changes, keys, start, value, as_of, end))
 
 
 def expand_months(intervals: DataFrame, start: str, end: str, month: str = "month") -> DataFrame:

@@ -41,3 +41,19 @@ def clean_sum(c: str) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """part / whole, null when either is null or the whole is 0."""
     return safe_ratio(part, whole)
+
+
+def with_group_values(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Attach per-group aggregates to every row of the group (nulls in keys equal to each other).
+
+    The aggregate is combined on the map side and joined back on the keys, so a group holding
+    a large share of the rows is split by adaptive skew handling instead of being buffered in
+    one task as a window over that group would be.
+    """
+    grouped = df.groupBy(*keys).agg(*aggregates)
+    renamed = grouped.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        *[c for c in grouped.columns if c not in keys],
+    )
+    condition = [df[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)]
+    return df.join(renamed, condition, "left").drop(*[f"_key_{i}" for i in range(len(keys))])

@@ -7,11 +7,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffwise.config import DEFAULT_AS_OF, SalesKey
 from tariffwise.functions.dates import month_start
+from tariffwise.operators.measures import with_group_values
 
 
 SALES_COLUMNS = (
@@ -97,7 +98,7 @@ def duplicate_sales_keys(sales: DataFrame, key: SalesKey = SalesKey()) -> DataFr
 
 def validate_rate_schedule(changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per rate schedule row and rule it breaks."""
-    counted = changes.withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy("utility", "start_date")))
+    counted = with_group_values(changes, ["utility", "start_date"], F.count(F.lit(1)).alias("_same_key"))
     same_key = F.col("_same_key")
     both_keys = F.col("utility").isNotNull() & F.col("start_date").isNotNull()
     checks = [
@@ -116,8 +117,8 @@ def validate_rate_schedule(changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -
 def load_consistency_check(load: DataFrame) -> DataFrame:
     """One row per monthly load row and rule it breaks."""
     month = month_start("date")
-    counted = load.withColumn(
-        "_same_month", F.count(F.lit(1)).over(Window.partitionBy("utility", "customer_class", month))
+    counted = with_group_values(
+        load.withColumn("_month", month), ["utility", "customer_class", "_month"], F.count(F.lit(1)).alias("_same_month")
     )
     same_month = F.col("_same_month")
     cep, total = F.col("cep_load_mwh"), F.col("total_class_load_mwh")

@@ -23,7 +23,7 @@ from tariffwise.config import DEFAULT_AS_OF, DistrictGrid, SupplierSegment
 from tariffwise.functions.dates import calendar_year, month_start
 from tariffwise.functions.numbers import cost_variance, nan_to_null, safe_ratio, scale_units
 from tariffwise.functions.text import contains_ignore_case, default_value, map_values, starts_with_any
-from tariffwise.operators.intervals import expand_months, validity_intervals
+from tariffwise.operators.intervals import COPIES, expand_months, replicate, weighted_validity_intervals
 from tariffwise.operators.measures import sum_where, weighted_mean
 
 COMPARISON_COLUMNS = (
@@ -75,13 +75,13 @@ def supplier_sales(sales: DataFrame, segment: SupplierSegment = SupplierSegment(
 def rate_validity_intervals(changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each rate change with the date range it holds: to the day before the district's next change,
     or to ``as_of`` for the last one."""
-    return validity_intervals(
-        changes.select("start_date", "utility", "std_offer_rate"),
-        ["utility"],
-        "start_date",
-        "std_offer_rate",
-        as_of,
-    ).select("utility", "start_date", "end_date", "std_offer_rate")
+    return replicate(_weighted_intervals(changes, as_of)).select("utility", "start_date", "end_date", "std_offer_rate")
+
+
+def _weighted_intervals(changes: DataFrame, as_of: dt.date) -> DataFrame:
+    return weighted_validity_intervals(
+        changes.select("start_date", "utility", "std_offer_rate"), ["utility"], "start_date", "std_offer_rate", as_of
+    )
 
 
 def monthly_rates(
@@ -91,12 +91,20 @@ def monthly_rates(
 
     A mid-month change puts that month under both rates; repeated changes repeat rows.
     """
-    intervals = rate_validity_intervals(changes, as_of)
+    return replicate(monthly_rates_weighted(changes, as_of, grid))
+
+
+def monthly_rates_weighted(
+    changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF, grid: DistrictGrid = DistrictGrid()
+) -> DataFrame:
+    """monthly_rates in weighted form: each distinct row once, with its number of copies in ``_copies``."""
+    intervals = _weighted_intervals(changes, as_of)
     return expand_months(intervals, "start_date", "end_date").select(
         "utility",
         map_values("utility", grid.operators, grid.default).alias("grid_operator"),
         "month",
         "std_offer_rate",
+        COPIES,
     )
 
 
@@ -118,15 +126,17 @@ def monthly_load_rates(monthly: DataFrame, load: DataFrame) -> DataFrame:
 
     Every (rate row, load row) pair of a district-month counts, so a load month under two
     identical rate rows counts twice. Summing load per district-month first gives the same
-    sums with one row per district-month entering the join.
+    sums with one row per district-month entering the join. ``monthly`` may be in weighted
+    form (a ``_copies`` column), which counts each row that many times.
     """
     totals = monthly_load_totals(load)
+    copies = F.col(COPIES) if COPIES in monthly.columns else F.lit(1)
     return (
         monthly.join(totals, ["utility", "month"], "inner")
         .groupBy("month", "grid_operator", "utility", "std_offer_rate")
         .agg(
-            F.sum("small_kwh").alias("small_load_daily_kwh"),
-            F.sum("medium_kwh").alias("medium_load_daily_kwh"),
+            F.sum(F.col("small_kwh") * copies).alias("small_load_daily_kwh"),
+            F.sum(F.col("medium_kwh") * copies).alias("medium_load_daily_kwh"),
         )
     )
 
@@ -167,5 +177,5 @@ def comparison_from_inputs(
     grid: DistrictGrid = DistrictGrid(),
 ) -> DataFrame:
     """All five models composed into one plan."""
-    benchmark = annual_benchmark(monthly_load_rates(monthly_rates(changes, as_of, grid), load))
+    benchmark = annual_benchmark(monthly_load_rates(monthly_rates_weighted(changes, as_of, grid), load))
     return rate_comparison(supplier_sales(sales, segment), benchmark)

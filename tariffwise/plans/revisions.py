@@ -15,12 +15,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffwise.config import SalesKey
 from tariffwise.functions.numbers import nan_to_null
+from tariffwise.operators.measures import with_group_values
 from tariffwise.plans.diagnostics import SALES_COLUMNS
 from tariffwise.sinks.tables import append_rows, replace_partitions
 
@@ -29,10 +30,9 @@ BATCH_COLUMN = "batch_id"
 
 def latest_load_per_key(sales: DataFrame, key: Sequence[str] = SalesKey().columns) -> DataFrame:
     """For each key (nulls equal), the distinct rows of its latest loaded_at."""
-    latest = F.max("loaded_at").over(Window.partitionBy(*key))
+    rows = sales.select(*SALES_COLUMNS)
     return (
-        sales.select(*SALES_COLUMNS)
-        .withColumn("_latest", latest)
+        with_group_values(rows, key, F.max("loaded_at").alias("_latest"))
         .filter(F.col("loaded_at") == F.col("_latest"))
         .drop("_latest")
         .distinct()
@@ -42,10 +42,7 @@ def latest_load_per_key(sales: DataFrame, key: Sequence[str] = SalesKey().column
 def revision_impact(sales: DataFrame, key: Sequence[str] = SalesKey().columns) -> DataFrame:
     """Per year: keys revised by a later load, and their revenue in the first and the latest load."""
     rows = sales.select(*SALES_COLUMNS).distinct()
-    per_key = Window.partitionBy(*key)
-    marked = rows.withColumn("_first", F.min("loaded_at").over(per_key)).withColumn(
-        "_last", F.max("loaded_at").over(per_key)
-    )
+    marked = with_group_values(rows, key, F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
     revised = marked.filter(F.col("_first") != F.col("_last"))
     revenue = nan_to_null(F.col("revenue"))
     keys = revised.groupBy(*key).agg(

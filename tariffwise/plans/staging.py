@@ -22,6 +22,7 @@ from tariffwise.config import (
 )
 from tariffwise.functions.dates import month_start, sheet_date
 from tariffwise.functions.numbers import PLAIN_DECIMAL, to_number, whole_number
+from tariffwise.operators.measures import with_group_values
 
 STAGED_SALES_COLUMNS = (
     "year",
@@ -260,11 +261,8 @@ def latest_load_by_release(rows: DataFrame) -> DataFrame:
     load = migration_rows(rows, LOAD_SHEET).filter(F.col("date").isNotNull())
     releases = release_of_workbooks(rows)
     tagged = load.join(releases, "path", "left").withColumn("month", month_start("date"))
-    rank = F.struct(F.col("release").isNotNull(), F.col("release"), F.col("path"))
-    from pyspark.sql import Window
-
-    group = Window.partitionBy("utility", "month", "customer_class")
-    best = tagged.withColumn("_rank", rank).withColumn("_best", F.max("_rank").over(group))
+    ranked = tagged.withColumn("_rank", F.struct(F.col("release").isNotNull(), F.col("release"), F.col("path")))
+    best = with_group_values(ranked, ["utility", "month", "customer_class"], F.max("_rank").alias("_best"))
     return best.filter(F.col("_rank") == F.col("_best")).select(
         "month", "utility", "customer_class", "cep_load_mwh", "total_class_load_mwh", "release", "path"
     )
