@@ -471,3 +471,11 @@ def benchmark_forecast(spark: SparkSession, tables_dir: str, target_year: int |
         last = forecast.last_load_year(load)
         target_year = (last or dt.date.today().year - 1) + 1
     return forecast.benchmark_forecast(_changes(spark, tables_dir), load, target_year)
+
+
+def excess_cost_by_supplier_and_grid_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.excess_cost_by_supplier_and_grid_operator(_comparison(spark, tables_dir))
+
+
+def supplier_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.supplier_price_spread(_comparison(spark, tables_dir))

@@ -196,3 +196,36 @@ __all__ = [
     "supplier_rate_history",
     "top_suppliers_by_year",
 ]
+
+
+def excess_cost_by_supplier_and_grid_operator(comparison: DataFrame) -> DataFrame:
+    """Each supplier's rows, revenue, kWh, unit price and excess cost per grid operator, over all years."""
+    totals = comparison.groupBy("utility_name", "grid_operator").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.countDistinct("year").alias("years"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("sales_kwh").alias("sales_kwh"),
+        F.sum("res_cost_variance").alias("variance"),
+    )
+    return totals.withColumn("kwh_rate", safe_ratio("revenue", "sales_kwh")).select(
+        "utility_name", "grid_operator", "row_count", "years", "revenue", "sales_kwh", "kwh_rate", "variance"
+    )
+
+
+def supplier_price_spread(comparison: DataFrame) -> DataFrame:
+    """Per year and grid operator: how suppliers' own yearly prices spread around the benchmark.
+
+    A supplier's price is its revenue over its kWh in that year and grid; suppliers_above counts
+    those priced above the benchmark.
+    """
+    per_supplier = comparison.groupBy("year", "grid_operator", "utility_name").agg(
+        safe_ratio(F.sum("revenue"), F.sum("sales_kwh")).alias("price"),
+        F.max("weighted_standard_offer").alias("benchmark"),
+    )
+    return per_supplier.groupBy("year", "grid_operator").agg(
+        F.count(F.lit(1)).alias("suppliers"),
+        F.count(F.when(F.col("price") > F.col("benchmark"), F.lit(1))).alias("suppliers_above"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.max("benchmark").alias("benchmark"),
+    )

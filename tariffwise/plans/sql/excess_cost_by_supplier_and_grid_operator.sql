@@ -1,0 +1,5 @@
+-- requires: comparison_models
+SELECT utility_name, grid_operator, count(*) AS row_count, count(DISTINCT year) AS years,
+       sum(revenue) AS revenue, sum(sales_kwh) AS sales_kwh,
+       sum(revenue) / NULLIF(sum(sales_kwh), 0) AS kwh_rate, sum(res_cost_variance) AS variance
+FROM rate_comparison GROUP BY 1, 2

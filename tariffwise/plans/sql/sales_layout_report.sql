@@ -11,8 +11,8 @@ SELECT path,
        CASE WHEN any_value(file_year) = 2012 THEN 'no_ba_code'
             WHEN any_value(file_year) = 2019 THEN 'short_form' ELSE 'standard' END AS layout,
        CAST(max(CASE WHEN sheet_no = 0 AND row_no = 2 THEN len(cells) END) AS INTEGER) AS header_width,
-       count_if(sheet_no = 0 AND row_no >= 3 AND row_year IS NOT NULL) AS data_rows,
-       count_if(sheet_no = 0 AND row_no >= 3 AND row_year IS NULL) AS dropped_rows,
+       count(*) FILTER (WHERE sheet_no = 0 AND row_no >= 3 AND row_year IS NOT NULL) AS data_rows,
+       count(*) FILTER (WHERE sheet_no = 0 AND row_no >= 3 AND row_year IS NULL) AS dropped_rows,
        coalesce(bool_or(sheet_no = 0 AND row_no >= 3 AND row_year IS NOT NULL AND row_year <> file_year), false)
            AS year_mismatch
 FROM r GROUP BY path

@@ -1,0 +1,9 @@
+-- requires: comparison_models
+, per_supplier AS (
+    SELECT year, grid_operator, utility_name,
+           sum(revenue) / NULLIF(sum(sales_kwh), 0) AS price, max(weighted_standard_offer) AS benchmark
+    FROM rate_comparison GROUP BY 1, 2, 3
+)
+SELECT year, grid_operator, count(*) AS suppliers, count(*) FILTER (WHERE price > benchmark) AS suppliers_above,
+       min(price) AS min_price, max(price) AS max_price, max(benchmark) AS benchmark
+FROM per_supplier GROUP BY 1, 2
