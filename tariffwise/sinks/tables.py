@@ -45,9 +45,10 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON records with a declared schema; a JSON array file is read as records too."""
-    return spark.read.schema(schema).option("multiLine", "false").json(path)
+def read_json_records(spark: SparkSession, path: str, schema: str, array_files: bool = False) -> DataFrame:
+    """Read JSON records with a declared schema: JSON Lines (splittable), or files that each hold
+    one JSON array of records (``array_files``; each file is then read by one task)."""
+    return spark.read.schema(schema).option("multiLine", str(array_files).lower()).json(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -30,3 +30,12 @@ def test_headline_on_empty_comparison_is_one_null_row(spark):
         "kwh_rate double, weighted_standard_offer double, res_cost_variance double",
     )
     assert [tuple(r) for r in reports.headline_total(empty).collect()] == [(None, None, None, None, None)]
+
+
+def test_json_array_file_reads_as_records(spark, tmp_path):
+    from tariffwise.sinks.tables import read_json_records
+
+    # Records made up for the test, one with a null field.
+    (tmp_path / "a.json").write_text('[{"year": 2020, "name": "A", "v": 1.5}, {"year": 2021, "name": null, "v": null}]')
+    rows = read_json_records(spark, str(tmp_path), "year bigint, name string, v double", array_files=True).collect()
+    assert sorted(tuple(r) for r in rows) == [(2020, "A", 1.5), (2021, None, None)]
