@@ -75,3 +75,9 @@ def leading_rate(c) -> Column:
     """Leading 'digits, point, one digit' of a rate cell in cents, as dollars: '16.63' gives 0.166."""
     head = F.regexp_extract(_col(c), r"^([0-9]+\.[0-9])", 1)
     return F.when(head != "", head.try_cast("double") / F.lit(100.0))
+
+
+def bucket_other(c, keep: Iterable[str], other: str = "Other") -> Column:
+    """Keep listed values; every other value, and a missing one, becomes ``other``."""
+    col = _col(c)
+    return F.when(col.isin(*list(keep)), col).otherwise(F.lit(other))

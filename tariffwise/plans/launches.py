@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffwise.config import LaunchLogRules
-from tariffwise.functions.text import clean_text, map_values
+from tariffwise.functions.text import bucket_other, clean_text, map_values
 
 # First characters of a launch date: year, month abbreviation, space-padded day ('1962 Mar  4').
 DAY_PREFIX = r"^[0-9]{4} [A-Za-z]{3} [ 0-9][0-9]$"
@@ -30,7 +30,7 @@ def normalize_launch_log(log: DataFrame, families: DataFrame, rules: LaunchLogRu
     lookup = family_lookup(families)
     dated = log.withColumn("date", launch_date("launch_date", rules)).filter(F.col("date").isNotNull())
     joined = dated.join(lookup, "vehicle_name", "left")
-    family = F.when(F.col("family").isin(*rules.families), F.col("family")).otherwise(F.lit(rules.other))
+    family = bucket_other("family", rules.families, rules.other)
     return joined.select(
         "log_id",
         "date",

@@ -39,31 +39,44 @@ COMPARISON_COLUMNS = (
 )
 
 
-def supplier_sales(sales: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
-    """Residential energy sales of competitive suppliers in the segment, with each row's unit price.
-
-    Equalities are exact (case and spaces matter) and reach the Parquet scan as pushed filters.
-    Revenue must be a positive number (NaN and null fail). Standard offer suppliers are removed
-    by name, ignoring case; a row without a name is removed too. Nothing is aggregated.
-    """
-    revenue = nan_to_null(F.col("revenue"))
-    name = F.col("utility_name")
-    keep = (
+def select_segment(sales: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
+    """Rows of the segment: exact state, customer type and service type (these reach the Parquet
+    scan as pushed filters), ownership containing the marketer text in any case, positive revenue
+    (NaN and null fail)."""
+    return sales.filter(
         (F.col("state") == segment.state)
         & (F.col("customer_type") == segment.customer_type)
         & (F.col("service_type") == segment.service_type)
         & contains_ignore_case("ownership", segment.ownership_contains)
-        & (revenue > 0)
-        & name.isNotNull()
+        & (nan_to_null(F.col("revenue")) > 0)
     )
-    for text in segment.excluded_contains:
+
+
+def exclude_names(
+    df: DataFrame, column: str, contains: tuple[str, ...], prefixes: tuple[str, ...]
+) -> DataFrame:
+    """Drop rows whose name contains or starts with any listed text, ignoring case; null names go too."""
+    name = F.col(column)
+    keep = name.isNotNull()
+    for text in contains:
         keep = keep & ~contains_ignore_case(name, text)
-    keep = keep & ~starts_with_any(name, segment.excluded_prefixes)
+    return df.filter(keep & ~starts_with_any(name, prefixes))
+
+
+def supplier_sales(sales: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
+    """Residential energy sales of competitive suppliers in the segment, with each row's unit price.
+
+    Standard offer providers are removed by name. Nothing is aggregated; a missing balancing
+    authority counts as the default grid operator.
+    """
+    kept = exclude_names(
+        select_segment(sales, segment), "utility_name", segment.excluded_contains, segment.excluded_prefixes
+    )
     revenue_col = nan_to_null(F.col("revenue"))
     sales_col = nan_to_null(F.col("sales_kwh"))
-    return sales.filter(keep).select(
+    return kept.select(
         F.col("year").cast("bigint").alias("year"),
-        name.alias("utility_name"),
+        F.col("utility_name"),
         default_value("ba_code", segment.default_grid_operator).alias("grid_operator"),
         revenue_col.alias("revenue"),
         sales_col.alias("sales_kwh"),

@@ -27,24 +27,40 @@ def page_anchor_inventory(pages: DataFrame) -> DataFrame:
     )
 
 
-def sales_archive_links(pages: DataFrame, start_year: int = 2012, end_year: int = 2024) -> DataFrame:
-    """Yearly survey archive links: 'ico zip' anchors with a year title, inside node 3 of the first table."""
+def archive_links(
+    pages: DataFrame,
+    css_class: str = ARCHIVE_CLASS,
+    start_year: int = 2012,
+    end_year: int = 2024,
+    node: int = INDEX_TABLE_NODE,
+) -> DataFrame:
+    """Anchors of an exact class whose title is a year in range, inside one child node of the first table."""
     anchors = page_anchors(pages)
     year = F.when(F.col("title_attr").rlike(r"^[0-9]+$"), F.col("title_attr").try_cast("int"))
     return (
-        anchors.filter(
-            (F.col("first_table_node") == INDEX_TABLE_NODE) & (F.col("class_attr") == ARCHIVE_CLASS)
-        )
+        anchors.filter((F.col("first_table_node") == node) & (F.col("class_attr") == css_class))
         .withColumn("year", year)
         .filter(F.col("year").between(start_year, end_year))
         .select("page_id", "year", "url")
     )
 
 
+def sales_archive_links(pages: DataFrame, start_year: int = 2012, end_year: int = 2024) -> DataFrame:
+    """Yearly survey archive links: 'ico zip' anchors with a year title, inside node 3 of the first table."""
+    return archive_links(pages, ARCHIVE_CLASS, start_year, end_year, INDEX_TABLE_NODE)
+
+
+def first_link(pages: DataFrame, attr: str, value: str) -> DataFrame:
+    """Per page, the first anchor in document order with ``attr`` equal to ``value`` and an href."""
+    matching = page_anchors(pages).filter(
+        (F.col("attributes")[attr] == F.lit(value)) & F.col("href").isNotNull()
+    )
+    return matching.groupBy("page_id").agg(F.min_by("url", "position").alias("url"))
+
+
 def migration_file_link(pages: DataFrame) -> DataFrame:
     """The first file anchor with an href on each page, as an absolute URL."""
-    files = page_anchors(pages).filter((F.col("entity_type") == FILE_ENTITY) & F.col("href").isNotNull())
-    return files.groupBy("page_id").agg(F.min_by("url", "position").alias("url"))
+    return first_link(pages, "data-entity-type", FILE_ENTITY)
 
 
 def rate_tables_from_pages(pages: DataFrame, rules: RatePageRules = RatePageRules()) -> DataFrame:

@@ -195,6 +195,17 @@ def sales_layout_report(rows: DataFrame, layout: SalesSheetLayout = SalesSheetLa
     )
 
 
+def drop_blank_rows(rows: DataFrame, position: int) -> DataFrame:
+    """Drop whole sheet rows whose cell at ``position`` is empty."""
+    return rows.filter(F.get(F.col("cells"), position).isNotNull())
+
+
+def drop_columns_matching(cells: Column, header: Column, prefix: str) -> Column:
+    """The cells whose header cell does not start with ``prefix``; a missing header keeps its cell,
+    so later cells never shift."""
+    return F.filter(cells, lambda x, i: ~F.coalesce(F.get(header, i).startswith(prefix), F.lit(False)))
+
+
 def migration_rows(rows: DataFrame, sheet: MigrationSheetLayout) -> DataFrame:
     """Monthly rows of one migration sheet, per workbook: path, row_no, date, district, class and values.
 
@@ -205,13 +216,10 @@ def migration_rows(rows: DataFrame, sheet: MigrationSheetLayout) -> DataFrame:
     headers = mine.filter(F.col("row_no") == sheet.header_row).select(
         "path", F.col("cells").alias("_header")
     )
-    body = mine.filter((F.col("row_no") > sheet.header_row) & F.get(F.col("cells"), 1).isNotNull())
+    body = drop_blank_rows(mine.filter(F.col("row_no") > sheet.header_row), 1)
     joined = body.join(headers, "path", "left")
     header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
-    kept = F.filter(
-        "cells",
-        lambda x, i: ~F.coalesce(F.get(header, i).startswith(sheet.share_prefix), F.lit(False)),
-    )
+    kept = drop_columns_matching(F.col("cells"), header, sheet.share_prefix)
     cep, total = sheet.value_columns
     blocks = F.array(
         *[

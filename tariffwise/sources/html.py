@@ -6,8 +6,9 @@ expression over those rows. The tree follows the markup as written: no implied e
 are added, an end tag closes the most recent open element of its name, and void elements
 never nest.
 
-* ``page_anchors``: one row per ``<a>`` with its attributes, absolute URL, and the index of
-  the child node of the page's first ``<table>`` that contains it (text nodes count).
+* ``page_anchors``: one row per ``<a>`` with its attributes (common ones as columns, all of
+  them as a map), absolute URL, and the index of the child node of the page's first
+  ``<table>`` that contains it (text nodes count).
 * ``page_table_rows``: one row per ``<tr>`` of every table (nested rows included, as a
   descendant search finds them), with the table's first ``<p>`` text and all its ``<th>`` texts.
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 
 ANCHOR_SCHEMA = (
     "page_id bigint, position int, href string, url string, class_attr string, title_attr string, "
-    "entity_type string, first_table_node int"
+    "entity_type string, first_table_node int, attributes map<string,string>"
 )
 TABLE_ROW_SCHEMA = (
     "page_id bigint, table_no int, first_p string, headers array<string>, tr_no int, cells array<string>"
@@ -102,6 +103,7 @@ class _PageParser(HTMLParser):
                     values.get("title"),
                     values.get("data-entity-type"),
                     self._inside_first_table_child(),
+                    values,
                 )
             )
         if tag in VOID_ELEMENTS:
@@ -197,12 +199,15 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for page_id, base, html in zip(batch["page_id"], batch["url"], batch["html"]):
-            for position, (href, cls, title, entity, node) in enumerate(parse_page(html).anchors):
+            for position, (href, cls, title, entity, node, attrs) in enumerate(parse_page(html).anchors):
                 url = urljoin(base or "", href) if href is not None else None
-                out.append((page_id, position, href, url, cls, title, entity, node))
+                out.append((page_id, position, href, url, cls, title, entity, node, attrs))
         yield pd.DataFrame(
             out,
-            columns=["page_id", "position", "href", "url", "class_attr", "title_attr", "entity_type", "first_table_node"],
+            columns=[
+                "page_id", "position", "href", "url", "class_attr", "title_attr", "entity_type",
+                "first_table_node", "attributes",
+            ],
         ).astype({"first_table_node": "Int32", "position": "int32", "page_id": "int64"})
 
 

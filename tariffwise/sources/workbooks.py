@@ -117,8 +117,16 @@ def read_sheet_rows(content: bytes, wanted: set[str] | None, first_only: bool) -
                 yield name, sheet_no, row_no, [values.get(i) for i in range(width)]
 
 
-def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, first_only: bool = False) -> DataFrame:
-    """Sheet rows of every workbook in a (path, content) frame: the first sheet, or the named sheets."""
+def decode_workbooks(
+    files: DataFrame,
+    sheets: Sequence[str] | None = None,
+    first_only: bool = False,
+    max_columns: int | None = None,
+) -> DataFrame:
+    """Sheet rows of every workbook in a (path, content) frame: the first sheet, or the named sheets.
+
+    ``max_columns`` keeps only the leading columns (19 is A:S, 37 is A:AK).
+    """
     wanted = set(sheets) if sheets is not None else None
     columns = ["path", "sheet", "sheet_no", "row_no", "cells"]
 
@@ -127,7 +135,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, firs
             for path, content in zip(batch["path"], batch["content"]):
                 out = []
                 for sheet, sheet_no, row_no, cells in read_sheet_rows(content, wanted, first_only):
-                    out.append((path, sheet, sheet_no, row_no, cells))
+                    out.append((path, sheet, sheet_no, row_no, cells if max_columns is None else cells[:max_columns]))
                     if len(out) >= ROWS_PER_BATCH:
                         yield pd.DataFrame(out, columns=columns)
                         out = []
@@ -137,11 +145,16 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, firs
     return files.select("path", "content").mapInPandas(run, SHEET_ROW_SCHEMA)
 
 
+# Widest layouts read: 19 columns (A:S) of the sales sheet, 37 (A:AK) of the migration sheets.
+SALES_COLUMNS = 19
+MIGRATION_COLUMNS = 37
+
+
 def decode_sales_workbooks(files: DataFrame) -> DataFrame:
-    """First sheet of every yearly sales workbook."""
-    return decode_workbooks(files, first_only=True)
+    """First sheet of every yearly sales workbook, columns A:S."""
+    return decode_workbooks(files, first_only=True, max_columns=SALES_COLUMNS)
 
 
 def decode_migration_workbooks(files: DataFrame) -> DataFrame:
-    """The Customers and Load sheets of every migration workbook."""
-    return decode_workbooks(files, sheets=("Customers", "Load"))
+    """The Customers and Load sheets of every migration workbook, decoded once, columns A:AK."""
+    return decode_workbooks(files, sheets=("Customers", "Load"), max_columns=MIGRATION_COLUMNS)
