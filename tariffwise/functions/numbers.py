@@ -31,9 +31,12 @@ def to_number(cell) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
-def whole_number(cell) -> Column:
-    """Text cell to bigint when it is a whole number such as '2012' or '2012.0', else null."""
-    text = F.trim(_col(cell))
+def whole_number(cell, trim: bool = True) -> Column:
+    """Text cell to bigint when it is a whole number such as '2012' or '2012.0', else null.
+
+    With ``trim=False`` surrounding spaces make the cell not a number.
+    """
+    text = F.trim(_col(cell)) if trim else _col(cell)
     return F.when(text.rlike(WHOLE_NUMBER), F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"))
 
 

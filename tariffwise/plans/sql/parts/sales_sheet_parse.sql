@@ -12,8 +12,8 @@ body AS (
 ),
 parsed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(trim(cells[1]), '[0-9]+(\.0+)?')
-                THEN CAST(regexp_extract(trim(cells[1]), '^[0-9]+', 0) AS BIGINT) END AS row_year,
+           CASE WHEN regexp_full_match(cells[1], '[0-9]+(\.0+)?')
+                THEN CAST(regexp_extract(cells[1], '^[0-9]+', 0) AS BIGINT) END AS row_year,
            CASE WHEN file_year = 2019 AND short_form_at IS NOT NULL
                 THEN list_concat(cells[1:short_form_at - 1], cells[short_form_at + 1:])
                 ELSE cells END AS cells18,

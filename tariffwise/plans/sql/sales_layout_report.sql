@@ -2,8 +2,8 @@ WITH r AS (
     SELECT path, sheet_no, row_no, cells,
            CAST(NULLIF(regexp_extract(regexp_extract(path, '[^/]*$', 0), 'Sales_Ult_Cust_([0-9]{4})', 1), '') AS INTEGER)
                AS file_year,
-           CASE WHEN regexp_full_match(trim(cells[1]), '[0-9]+(\.0+)?')
-                THEN CAST(regexp_extract(trim(cells[1]), '^[0-9]+', 0) AS BIGINT) END AS row_year
+           CASE WHEN regexp_full_match(cells[1], '[0-9]+(\.0+)?')
+                THEN CAST(regexp_extract(cells[1], '^[0-9]+', 0) AS BIGINT) END AS row_year
     FROM sales_sheet_rows
 )
 SELECT path,

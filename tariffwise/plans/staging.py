@@ -96,7 +96,7 @@ def sales_data_rows(rows: DataFrame, layout: SalesSheetLayout = SalesSheetLayout
         fy.alias("file_year"),
         kind.alias("layout"),
         F.when(kind == LAYOUT_SHORT_FORM, s).otherwise(F.lit(-1)).alias("short_form_at"),
-        whole_number(F.get(F.col("cells"), 0)).alias("row_year"),
+        whole_number(F.get(F.col("cells"), 0), trim=False).alias("row_year"),
         dropped.alias("cells18"),
     ).withColumn("keep", F.col("row_year").isNotNull())
 
@@ -175,7 +175,7 @@ def sales_layout_report(rows: DataFrame, layout: SalesSheetLayout = SalesSheetLa
     first_sheet = F.col("sheet_no") == layout.sheet_no
     is_header = first_sheet & (F.col("row_no") == layout.header_row)
     is_body = first_sheet & (F.col("row_no") >= layout.first_data_row)
-    row_year = whole_number(F.get(F.col("cells"), 0))
+    row_year = whole_number(F.get(F.col("cells"), 0), trim=False)
     fy = file_year("path", layout)
     per_path = rows.groupBy("path").agg(
         F.max(F.when(is_header, F.size("cells"))).alias("header_width"),
