@@ -4,7 +4,8 @@ Each archive is one row ``(path, content)``; executors open it with ``zipfile``
 row per member whose file name matches the pattern, in any subfolder of the archive. An
 archive that cannot be read yields a single row with the error and no content, so one bad
 download is reported instead of failing the job. An archive is one task; members are yielded
-one at a time, and the decompressed size of a member is capped.
+one at a time. A member must fit in one binary cell (Arrow arrays hold under 2 GiB); a larger
+one is reported with an error row rather than silently skipped.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 MEMBER_SCHEMA = "archive string, member string, content binary, error string"
 # Yearly sales workbooks inside the survey archives.
 SALES_MEMBER_PATTERN = r"Sales_Ult_Cust_[0-9]{4}\.xls"
-# Largest decompressed member accepted, in bytes.
-MAX_MEMBER_BYTES = 512 * 1024 * 1024
+# Largest decompressed member one binary cell can carry safely, in bytes.
+MAX_MEMBER_BYTES = 1024 * 1024 * 1024
 
 
 def _members(batches: Iterator[pd.DataFrame], pattern: str, max_bytes: int) -> Iterator[pd.DataFrame]:
