@@ -29,6 +29,8 @@ def local_session(app_name: str = "tariffwise", cores: str = "*", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Pages and workbooks can be large; smaller Arrow batches bound Python worker memory.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
