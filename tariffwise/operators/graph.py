@@ -3,9 +3,11 @@
 Two nodes are linked when they share an attribute value. Each round, every attribute
 value takes the smallest label among its nodes, and every node takes the smallest label
 among its values and itself: two grouped minimums and two equi-joins, all combinable on
-the map side, with no pair of nodes ever materialized. Rounds repeat until no label
-changes; the number of rounds grows with the longest chain of links, and each round's
-labels are checkpointed to the shared checkpoint folder so the lineage stays short.
+the map side, with no pair of nodes ever materialized. A node then also takes the label of
+its label (pointer jumping), which is in the same component, so a long chain of links
+converges in a number of rounds that grows with the logarithm of its length rather than
+with its length. Rounds repeat until no label changes; each round's labels are
+checkpointed to the shared checkpoint folder so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -28,13 +30,21 @@ def components_by_shared_value(nodes: DataFrame, links: DataFrame, node: str, va
     while True:
         by_value = pairs.join(labels, node).groupBy(value).agg(F.min("component").alias("_value_label"))
         offered = pairs.join(by_value, value).groupBy(node).agg(F.min("_value_label").alias("_offered"))
+        stepped = labels.join(offered, node, "left").select(
+            F.col(node),
+            F.col("component").alias("_before"),
+            F.least(F.col("component"), F.coalesce(F.col("_offered"), F.col("component"))).alias("component"),
+        )
+        parents = stepped.select(F.col(node).alias("component"), F.col("component").alias("_parent"))
         updated = (
-            labels.join(offered, node, "left")
+            stepped.join(parents, "component", "left")
             .select(
                 F.col(node),
-                F.least(F.col("component"), F.coalesce(F.col("_offered"), F.col("component"))).alias("component"),
-                (F.col("_offered") < F.col("component")).alias("_changed"),
+                F.least(F.col("component"), F.coalesce(F.col("_parent"), F.col("component"))).alias("component"),
+                F.col("_before"),
             )
+            .withColumn("_changed", F.col("component") < F.col("_before"))
+            .drop("_before")
             .checkpoint(eager=True)
         )
         changed = updated.filter(F.col("_changed")).limit(1).count()
