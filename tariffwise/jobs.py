@@ -14,7 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffwise.config import DEFAULT_AS_OF
-from tariffwise.plans import analytics, builds, diagnostics, entities, forecast, launches, models, pages, reports, revisions, staging
+from tariffwise.plans import (
+    analytics,
+    builds,
+    diagnostics,
+    entities,
+    forecast,
+    launches,
+    models,
+    pages,
+    reports,
+    revisions,
+    staging,
+)
 from tariffwise.session import run_dir, warehouse_dir
 from tariffwise.sinks.tables import export_csv, replace_table
 from tariffwise.sources.tables import scan_table, table_path
