@@ -46,3 +46,15 @@ def test_rate_quantiles_are_ranks_within_one_percent(spark, data_root, dataset):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9, (r, q)
+
+
+def test_group_without_numbers_counts_zero(spark):
+    from tariffwise.plans import analytics
+
+    # Made-up rows: one group has only missing numbers, one has a null state.
+    df = spark.createDataFrame(
+        [(2020, "ME", None), (2020, "ME", None), (2020, None, 5), (2021, "NH", 7), (2021, "NH", 7)],
+        "year bigint, state string, utility_number bigint",
+    )
+    got = sorted((r.year, r.state or "", r.approx_suppliers) for r in analytics.approx_distinct_suppliers(df).collect())
+    assert got == [(2020, "", 1.0), (2020, "ME", 0.0), (2021, "NH", 1.0)]
