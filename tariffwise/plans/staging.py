@@ -80,7 +80,10 @@ def sales_data_rows(rows: DataFrame, layout: SalesSheetLayout = SalesSheetLayout
     keep (the year test), cells18 (cells after the layout's column change).
     """
     body = rows.filter((F.col("sheet_no") == layout.sheet_no) & (F.col("row_no") >= layout.first_data_row))
-    headers = _sales_headers(rows, layout).select("path", "short_form_at")
+    # Only layouts with an extra column need the workbook's header, so the header side holds
+    # one small row per such workbook; one scan of the rows, joined to it (usually broadcast).
+    needs_header = F.coalesce(file_year("path", layout).isin(*layout.short_form_years), F.lit(False))
+    headers = _sales_headers(rows.filter(needs_header), layout).select("path", "short_form_at")
     with_header = body.join(headers, "path", "left")
     fy = file_year("path", layout)
     kind = layout_of(fy, layout)
