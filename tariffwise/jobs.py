@@ -491,3 +491,9 @@ def excess_cost_by_supplier_and_grid_operator(spark: SparkSession, tables_dir: s
 
 def supplier_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.supplier_price_spread(_comparison(spark, tables_dir))
+
+
+def benchmark_weight_sensitivity(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The yearly benchmark beside the same rule weighted by all small-class load."""
+    weighted = models.monthly_rates_weighted(_changes(spark, tables_dir), as_of)
+    return analytics.benchmark_weight_sensitivity(weighted, _load(spark, tables_dir))

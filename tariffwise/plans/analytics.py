@@ -229,3 +229,34 @@ def supplier_price_spread(comparison: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.max("benchmark").alias("benchmark"),
     )
+
+
+def benchmark_weight_sensitivity(monthly_weighted: DataFrame, load: DataFrame) -> DataFrame:
+    """The yearly benchmark under its own rule (weights: small-class competitive load) beside the
+    same rule weighted by all small-class load, and their difference.
+
+    Load is summed per (district, month) for both weights in one pass before it meets the
+    rate months; ``monthly_weighted`` may carry a ``_copies`` count per rate row.
+    """
+    small = F.col("customer_class") == "SMALL"
+    totals = (
+        load.filter(F.col("date").isNotNull())
+        .groupBy("utility", month_start("date").alias("month"))
+        .agg(
+            F.sum(F.when(small, F.col("cep_load_mwh") * 1000.0)).alias("_cep"),
+            F.sum(F.when(small, F.col("total_class_load_mwh") * 1000.0)).alias("_total"),
+        )
+    )
+    copies = F.col("_copies") if "_copies" in monthly_weighted.columns else F.lit(1)
+    pairs = monthly_weighted.join(totals, ["utility", "month"], "inner").select(
+        "month",
+        "grid_operator",
+        "std_offer_rate",
+        (F.col("_cep") * copies).alias("_cep"),
+        (F.col("_total") * copies).alias("_total"),
+    )
+    grouped = pairs.groupBy(calendar_year("month").alias("year"), "grid_operator").agg(
+        weighted_mean("std_offer_rate", "_cep").alias("weighted_standard_offer"),
+        weighted_mean("std_offer_rate", "_total").alias("total_load_weighted"),
+    )
+    return grouped.withColumn("difference", F.col("total_load_weighted") - F.col("weighted_standard_offer"))

@@ -1,0 +1,18 @@
+-- requires: comparison_models
+, total_weighted AS (
+    SELECT r.month, r.grid_operator, r.utility, r.std_offer_rate,
+           sum(CASE WHEN l.customer_class = 'SMALL' THEN l.total_class_load_mwh * 1000 END) AS small_total_kwh
+    FROM monthly_rates r
+    JOIN district_load l
+      ON r.utility = l.utility AND r.month = CAST(date_trunc('month', l.date) AS DATE)
+    GROUP BY r.month, r.grid_operator, r.utility, r.std_offer_rate
+), by_total AS (
+    SELECT CAST(year(month) AS BIGINT) AS year, grid_operator,
+           sum(CASE WHEN std_offer_rate IS NOT NULL AND small_total_kwh IS NOT NULL
+                    THEN small_total_kwh * std_offer_rate END)
+               / NULLIF(sum(small_total_kwh), 0) AS total_load_weighted
+    FROM total_weighted GROUP BY 1, 2
+)
+SELECT b.year, b.grid_operator, b.weighted_standard_offer, t.total_load_weighted,
+       t.total_load_weighted - b.weighted_standard_offer AS difference
+FROM annual_benchmark b JOIN by_total t USING (year, grid_operator)
