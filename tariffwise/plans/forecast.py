@@ -24,7 +24,7 @@ from tariffwise.config import DistrictGrid
 from tariffwise.functions.dates import month_start
 from tariffwise.functions.numbers import safe_ratio
 from tariffwise.operators.measures import weighted_mean
-from tariffwise.plans.models import monthly_rates
+from tariffwise.plans.models import monthly_rates_weighted
 
 PROFILE_YEARS = 3
 METHOD = "seasonal mean x level ratio"
@@ -116,11 +116,13 @@ def benchmark_forecast(
         until_month=dt.date(target_year, 12, 1),
         history_until=dt.date(target_year - 1, 12, 31),
     )
-    rates = monthly_rates(changes, dt.date(target_year, 12, 31), grid).filter(
+    rates = monthly_rates_weighted(changes, dt.date(target_year, 12, 31), grid).filter(
         F.col("month") >= F.lit(dt.date(target_year, 1, 1))
     )
-    joined = rates.join(weights, ["utility", "month"], "inner")
+    joined = rates.join(weights, ["utility", "month"], "inner").withColumn(
+        "_weight", F.col("forecast_small_kwh") * F.col("_copies")
+    )
     return joined.groupBy(F.lit(target_year).cast("bigint").alias("year"), "grid_operator").agg(
-        weighted_mean("std_offer_rate", "forecast_small_kwh").alias("predicted_weighted_standard_offer"),
-        F.count(F.lit(1)).alias("rate_months"),
+        weighted_mean("std_offer_rate", "_weight").alias("predicted_weighted_standard_offer"),
+        F.sum("_copies").alias("rate_months"),
     )

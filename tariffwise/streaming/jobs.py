@@ -26,6 +26,7 @@ from tariffwise.functions.dates import calendar_year, month_start
 from tariffwise.functions.numbers import safe_ratio
 from tariffwise.operators.measures import clean_sum
 from tariffwise.plans import pages, staging
+from tariffwise.plans.models import monthly_rates_weighted
 from tariffwise.plans.revisions import BatchedTable
 from tariffwise.sinks.tables import replace_table
 
@@ -137,12 +138,14 @@ def benchmark_parts(load: DataFrame, monthly: DataFrame) -> DataFrame:
 
     Summing pair by pair gives the same numerator and weight as summing small-class load per
     (month, district, rate) first, so the stream needs state for one row per year and grid operator.
+    ``monthly`` may be in weighted form (a ``_copies`` count per rate row).
     """
     pairs = load.filter(F.col("date").isNotNull()).withColumn("month", month_start("date")).join(
         monthly, ["utility", "month"], "inner"
     )
     small = (F.col("customer_class") == "SMALL") & F.col("cep_load_mwh").isNotNull()
-    kwh = F.col("cep_load_mwh") * 1000.0
+    copies = F.col("_copies") if "_copies" in monthly.columns else F.lit(1)
+    kwh = F.col("cep_load_mwh") * 1000.0 * copies
     return pairs.groupBy(calendar_year("month").alias("year"), F.col("grid_operator")).agg(
         F.sum(F.when(small & F.col("std_offer_rate").isNotNull(), kwh * F.col("std_offer_rate"))).alias("_weighted"),
         F.sum(F.when(small, kwh)).alias("_weight"),
@@ -153,9 +156,7 @@ def load_benchmark_stream(
     load_stream: DataFrame, changes: DataFrame, output_dir: str, checkpoint: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> StreamingQuery:
     """Yearly load-weighted default rate kept current while monthly load rows stream in."""
-    from tariffwise.plans.models import monthly_rates
-
-    parts = benchmark_parts(load_stream, monthly_rates(changes, as_of))
+    parts = benchmark_parts(load_stream, monthly_rates_weighted(changes, as_of))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         replace_table(
