@@ -497,3 +497,8 @@ def benchmark_weight_sensitivity(spark: SparkSession, tables_dir: str, as_of: dt
     """The yearly benchmark beside the same rule weighted by all small-class load."""
     weighted = models.monthly_rates_weighted(_changes(spark, tables_dir), as_of)
     return analytics.benchmark_weight_sensitivity(weighted, _load(spark, tables_dir))
+
+
+def supplier_entries_and_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Competitive suppliers that started or stopped selling to households, per year."""
+    return analytics.supplier_entries_and_exits(_suppliers(spark, tables_dir))

@@ -260,3 +260,34 @@ def benchmark_weight_sensitivity(monthly_weighted: DataFrame, load: DataFrame) -
         weighted_mean("std_offer_rate", "_total").alias("total_load_weighted"),
     )
     return grouped.withColumn("difference", F.col("total_load_weighted") - F.col("weighted_standard_offer"))
+
+
+def supplier_entries_and_exits(suppliers: DataFrame) -> DataFrame:
+    """Suppliers that started or stopped selling to households, per year.
+
+    An entry in year y: kWh rows in y and none in y - 1, counted only when y - 1 is a year of
+    the data. An exit in year y: rows in y - 1 and none in y, counted only when y is a year of
+    the data. sales_kwh is the supplier's kWh in y for an entry and in y - 1 for an exit.
+    Names are compared exactly; all operations are joins on (name, year) and on the years present.
+    """
+    per_year = suppliers.groupBy("utility_name", "year").agg(F.sum("sales_kwh").alias("sales_kwh"))
+    years = per_year.select("year").distinct()
+    current = per_year.withColumn("_here", F.lit(True))
+    previous = per_year.select(
+        "utility_name",
+        (F.col("year") + 1).alias("year"),
+        F.col("sales_kwh").alias("_prev_kwh"),
+        F.lit(True).alias("_before"),
+    )
+    both = current.join(previous, ["utility_name", "year"], "full_outer")
+    entries = (
+        both.filter(F.col("_here") & F.col("_before").isNull())
+        .join(years.select((F.col("year") + 1).alias("year")), "year", "left_semi")
+        .select("year", "utility_name", F.lit("entry").alias("event"), "sales_kwh")
+    )
+    exits = (
+        both.filter(F.col("_before") & F.col("_here").isNull())
+        .join(years, "year", "left_semi")
+        .select("year", "utility_name", F.lit("exit").alias("event"), F.col("_prev_kwh").alias("sales_kwh"))
+    )
+    return entries.unionByName(exits)

@@ -1,0 +1,15 @@
+-- requires: comparison_models
+, per_year AS (
+    SELECT utility_name, year, sum(sales_kwh) AS sales_kwh FROM supplier_sales GROUP BY 1, 2
+), years AS (
+    SELECT DISTINCT year FROM per_year
+)
+SELECT c.year, c.utility_name, 'entry' AS event, c.sales_kwh
+FROM per_year c
+WHERE c.year - 1 IN (SELECT year FROM years)
+  AND NOT EXISTS (SELECT 1 FROM per_year p WHERE p.utility_name = c.utility_name AND p.year = c.year - 1)
+UNION ALL
+SELECT p.year + 1 AS year, p.utility_name, 'exit' AS event, p.sales_kwh
+FROM per_year p
+WHERE p.year + 1 IN (SELECT year FROM years)
+  AND NOT EXISTS (SELECT 1 FROM per_year c WHERE c.utility_name = p.utility_name AND c.year = p.year + 1)
