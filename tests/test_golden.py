@@ -164,3 +164,23 @@ def test_same_date_changes_do_not_depend_on_partitioning(spark):
     # Ordered by rate with nulls last, only the null-rate row spans January and February.
     jan = [r for r in models.monthly_rates(one, d("2020-04-30")).collect() if r.month == d("2020-01-01")]
     assert [r.std_offer_rate for r in jan] == [None]
+
+
+def test_entries_and_exits_at_the_edges(spark):
+    from tariffwise.plans import analytics
+
+    # Made-up suppliers: A sells throughout, B enters in 2021, C leaves after 2021, D has no kWh figure.
+    rows = [
+        (2020, "A", 1.0), (2021, "A", 1.0), (2022, "A", 1.0),
+        (2021, "B", 2.0), (2022, "B", 2.0),
+        (2020, "C", 3.0), (2021, "C", 3.0),
+        (2021, "D", None),
+    ]
+    suppliers = spark.createDataFrame(rows, "year bigint, utility_name string, sales_kwh double")
+    got = sorted(tuple(r) for r in analytics.supplier_entries_and_exits(suppliers).collect())
+    assert got == [
+        (2021, "B", "entry", 2.0),
+        (2021, "D", "entry", None),
+        (2022, "C", "exit", 3.0),
+        (2022, "D", "exit", None),
+    ]
