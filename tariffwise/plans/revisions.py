@@ -1,13 +1,14 @@
 """Late revisions of staged sales: keeping a current table by key, measuring revisions, and
 keeping the stored comparison current as sales loads land.
 
-Batch jobs store every landed batch in a table partitioned by (year, batch); a batch is
-written with dynamic partition overwrite, so writing it again replaces exactly its own
-rows. The declared sales key contains the year, so a batch can only change the years it
-carries: only those year partitions of the result are recomputed, from all landed rows of
-those years, and replaced. Each finished batch is appended to a small progress table;
-a restarted run skips finished batches. Every step is idempotent, so a retry after a stop
-at any point gives the same tables.
+Batch jobs store every landed batch in a table partitioned by (group, batch), where the group
+is the year for sales rows (the declared sales key contains the year) or the workbook path
+for sheet rows. A batch is written with dynamic partition overwrite, so writing it again
+replaces exactly its own rows. A batch can only change the groups it carries: only those
+partitions of the result are recomputed, from all landed rows of those groups up to that
+batch, and replaced. Each finished batch is appended to a small progress table; a restarted
+run skips finished batches. Every step is idempotent, so a retry after a stop at any point
+gives the same tables.
 """
 
 from __future__ import annotations
