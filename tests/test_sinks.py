@@ -38,3 +38,24 @@ def test_json_export_keeps_nulls_and_replaces_earlier_export(spark):
     records = [json.loads(line) for p in glob.glob(os.path.join(folder, "*.json")) for line in open(p)]
     assert len(records) == 2 and all(len(r) == 9 for r in records)
     assert any(r["customers"] is None and r["res_cost_variance"] is None for r in records)
+
+
+def test_build_models_rerun_replaces_tables_and_view_reads_comparison(spark, data_root):
+    from tariffwise.plans import models
+    from tests.helpers import assert_same_rows
+
+    tables = os.path.join(data_root, "sf0.001")
+    sales = spark.read.parquet(f"{tables}/retail_sales.parquet")
+    changes = spark.read.parquet(f"{tables}/rate_changes.parquet")
+    load = spark.read.parquet(f"{tables}/district_load.parquet")
+    target = tempfile.mkdtemp()
+    first = builds.build_models(sales, changes, load, target)
+    second = builds.build_models(sales, changes, load, target)
+    assert first.counts == second.counts
+    assert [name for name, _ in second.counts] == [
+        "maine_eia", "monthly_standard_offer", "monthly_load_and_rate_class", "weighted_standard_offer", "v_rate_comparison"
+    ]
+    expected = models.comparison_from_inputs(sales, changes, load)
+    assert_same_rows(spark.table("v_rate_comparison").toPandas(), expected.toPandas())
+    stored = spark.read.parquet(os.path.join(target, "monthly_standard_offer")).count()
+    assert stored == dict(second.counts)["monthly_standard_offer"] == models.monthly_rates(changes).count()
