@@ -62,6 +62,7 @@ def test_second_staging_run_changes_nothing(spark, data_root):
         target,
     )
     first = builds.refresh_staged_tables(*args)
+    assert any(name.startswith("year=") for name in os.listdir(os.path.join(target, "eia_df")))
     snapshot = first.sales.toPandas()
     second = builds.refresh_staged_tables(*args)
     assert first.counts == second.counts
