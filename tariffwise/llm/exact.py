@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from tariffwise.llm.storage import stored
 from tariffwise.session import run_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Space reserved ahead would outweigh the state itself where each of many partitions holds little.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SALTS = 16
 
 
@@ -37,8 +40,9 @@ def digest_state(spark: SparkSession, landed: str, schema: str) -> DataFrame:
     """Stream the landed (digest, id, locator) rows into keyed state and return the state:
     (digest, keep, copies)."""
     state = run_dir(spark, "digest-state")
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arriving = spark.readStream.schema(schema).parquet(landed)
         keyed = arriving.groupBy("digest").agg(
@@ -54,10 +58,11 @@ def digest_state(spark: SparkSession, landed: str, schema: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     held = spark.read.format("statestore").option("path", state).load()
     keep, copies = (f"value.`{name}`" for name in held.schema["value"].dataType.names)
     return held.select(F.col("key.digest").alias("digest"), F.col(keep).alias("keep"), F.col(copies).alias("copies"))
