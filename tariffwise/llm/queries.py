@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwise.llm import exact, sharding, simhash
+from tariffwise.llm import exact, licenses, quality, secrets, sharding, simhash, urls
 from tariffwise.sources.tables import scan_table
 
 SHARDS = 8
+ACCEPTED_QUALITY = 0.3
+
+#: Sites that are known to be wanted or unwanted.
+URL_RULES = (
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +43,59 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likely secrets: counts by kind, their places, and a digest of the general kinds' places."""
+    documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = documents.select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
+    base = F.filter("found", lambda s: s.kind.isin([rule.kind for rule in secrets.BASE_RULES]))
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licences: places of phrases that name one, and labels found by quoted text as well."""
+    found = licenses.licensed_documents(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_named").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's host, path, the rule that fits its URL and the verdict, learned where no rule fits."""
+    return urls.judged_urls(scan_table(spark, tables_dir, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def held_out_documents(doc_id: str = "doc_id") -> Column:
+    """One document in five, by its id, is kept out of training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, learned from labelled documents that aren't held out."""
+    documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    score = quality.quality_score(F.col("text"), quality_model(documents, scan_table(spark, tables_dir, "labels")), ACCEPTED_QUALITY)
+    return documents.select("doc_id", held_out_documents().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int")
+    )
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel | None:
+    known = labels.select("doc_id", F.col("quality").alias("label")).filter(~held_out_documents())
+    return quality.fit_quality_model(documents.select("doc_id", "text").join(known, "doc_id"), "text", "label")
