@@ -115,3 +115,17 @@ def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFram
         (F.col("locator") == F.col("keep.locator")).alias("kept"),
         "digest",
     )
+
+
+def distinct_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents less those whose text equals that of one with a smaller id; all their columns stay.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    groups = duplicate_groups(documents, id_column, text_column).withColumnRenamed(id_column, "id")
+    gone = groups.filter(~F.col("keep_id").eqNullSafe(F.col("id"))).select(F.col("id").alias("gone_id"), F.col("digest").alias("gone_digest"))
+    rows = documents.select(
+        F.struct("*").alias("document"), F.col(id_column).alias("id"), sha256(normalized(F.col(text_column))).alias("digest")
+    )
+    same = (F.col("digest") == F.col("gone_digest")) & F.col("id").eqNullSafe(F.col("gone_id"))
+    return rows.join(gone, same, "left_anti").dropDuplicates(["id", "digest"]).select("document.*")

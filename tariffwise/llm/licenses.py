@@ -9,17 +9,16 @@ words stand where it has them and its mandatory phrase is there too. Naming phra
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of lower-cased text: digits, a-z and everything outside ASCII.
-WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+from tariffwise.llm.words import word_frequencies, words_of
+
 RARE_WORDS = 12
 LEAST_SHARE = 0.6
 
@@ -71,27 +70,6 @@ TEMPLATES = (
 )
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall((text or "").encode().lower())
-
-
-def word_frequencies(documents: DataFrame, text_column: str, words: Sequence[bytes]) -> tuple[dict[bytes, int], int]:
-    """Number of documents that hold each of the given words, and of all documents."""
-    wanted = frozenset(words)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(wanted.intersection(words_of(text)))
-                seen[b""] += 1
-        yield pd.DataFrame({"word": [w.decode() for w in seen], "documents": list(seen.values())})
-
-    counts = documents.select(F.col(text_column).alias("text")).mapInPandas(count, "word string, documents long")
-    found = {row["word"].encode(): row["n"] for row in counts.groupBy("word").agg(F.sum("documents").alias("n")).collect()}
-    return found, found.pop(b"", 0)
-
-
 class LicenseIndex:
     """Positional postings of the templates' rare words and of the naming phrases."""
 

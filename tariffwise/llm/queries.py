@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwise.llm import exact, licenses, quality, secrets, sharding, simhash, urls
+from tariffwise.llm import bpe, decontaminate, exact, licenses, lines, quality, secrets, sharding, simhash, urls
 from tariffwise.sources.tables import scan_table
 
 SHARDS = 8
+VOCABULARY = "word_bpe_49k.json"
 ACCEPTED_QUALITY = 0.3
 
 #: Sites that are known to be wanted or unwanted.
@@ -99,3 +102,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel | None:
     known = labels.select("doc_id", F.col("quality").alias("label")).filter(~held_out_documents())
     return quality.fit_quality_model(documents.select("doc_id", "text").join(known, "doc_id"), "text", "label")
+
+
+def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of lines, and the places of those that occur earlier in the corpus, word edits included."""
+    found = lines.repeated_lines(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return found.withColumn("n_dropped", F.size("dropped"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's benchmark passages, copied or paraphrased."""
+    documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = decontaminate.leaked_items(documents, scan_table(spark, tables_dir, "benchmark"))
+    return documents.select("doc_id", found.alias("items")).withColumn("contaminated", F.size("items") > 0)
+
+
+def vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its token ids and of the text decoded from them."""
+    documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    codec = bpe.BpeCodec.fit(documents, "text", vocabulary_path())
+    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded")).select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )

@@ -153,3 +153,14 @@ def near_duplicate_groups(
     return rows.join(classes, "fp").select(
         F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int) -> DataFrame:
+    """The documents less those that near copies link to one with a smaller id; all their columns stay.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    groups = near_duplicate_groups(documents, id_column, text_column, **settings)
+    gone = groups.filter(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("id")).distinct()
+    rows = documents.select(F.struct("*").alias("document"), F.col(id_column).alias("id"))
+    return rows.join(gone, "id", "left_anti").select("document.*")
