@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffwise.llm.storage import stored
+from tariffwise.llm.sharding import numbered
+from tariffwise.llm.storage import bound_batches, stored
 
 LEAST_WORDS = 8
 
@@ -95,20 +96,21 @@ def _texts(text: Column, least_words: int) -> Column:
 
 
 def _keys_of(lines: DataFrame) -> DataFrame:
-    """(digest, first, key, kind) rows: kind 0 for a whole line, 1 for it less a word, 2 with the word's place."""
+    """(number, key, kind) rows: kind 0 for a whole line, 1 for it less a word, 2 with the word's place."""
 
     @F.pandas_udf("struct<whole:long,without:array<long>,placed:array<long>>")
     def keys(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([deletion_keys(t) for t in texts], columns=["whole", "without", "placed"])
 
-    found = lines.select("digest", "first", keys("line").alias("keys"))
+    # Stored, since each kind reads it again.
+    found = stored(lines.select("number", keys("line").alias("keys")), "deletion-keys")
     kinds = (F.array("keys.whole"), F.col("keys.without"), F.col("keys.placed"))
-    parts = [found.select("digest", "first", F.explode(k).alias("key"), F.lit(i).alias("kind")) for i, k in enumerate(kinds)]
+    parts = [found.select("number", F.explode(k).alias("key"), F.lit(i).alias("kind")) for i, k in enumerate(kinds)]
     return parts[0].union(parts[1]).union(parts[2])
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
-    """Digests of the distinct lines (digest, first, line) that have an earlier near copy."""
+    """Digests of the distinct lines (number, digest, line) that have a near copy of a smaller number."""
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -116,17 +118,12 @@ def _near_copies(lines: DataFrame) -> DataFrame:
 
     keys = _keys_of(lines)
     # Whole lines (0) meet lines less a word (1), and lines less the word at one place (2) their like.
-    earliest = keys.groupBy("key", "kind").agg(F.min(F.struct("first", "digest")).alias("earliest"))
+    earliest = keys.groupBy("key", "kind").agg(F.min("number").alias("earliest"))
     meets = earliest.withColumn("kind", F.when(F.col("kind") == 2, 2).otherwise(1 - F.col("kind")))
-    pairs = (
-        keys.join(meets, ["key", "kind"])
-        .filter(F.col("earliest.first") < F.col("first"))
-        .select("digest", F.col("earliest.digest").alias("other"))
-        .distinct()
-    )
-    text = lines.select("digest", "line")
-    other = text.select(F.col("digest").alias("other"), F.col("line").alias("other_line"))
-    return pairs.join(text, "digest").join(other, "other").filter(verified("line", "other_line")).select("digest").distinct()
+    pairs = keys.join(meets, ["key", "kind"]).filter("earliest < number").select("number", "earliest").distinct()
+    other = lines.select(F.col("number").alias("earliest"), F.col("line").alias("other_line"))
+    both = pairs.join(lines, "number").join(other, "earliest")
+    return both.filter(verified("line", "other_line")).select("digest").distinct()
 
 
 def repeated_lines(
@@ -139,6 +136,7 @@ def repeated_lines(
     are: headings, lists and blank lines repeat by nature. Rows that are equal in id and text are
     treated alike. A null text has no lines, an empty one has one. Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     ids = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
     count = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
     marked = stored(ids.select("id", "version", count.alias("n_lines"), _marks(F.col("text"), least_words).alias("marks")), "line-marks")
@@ -153,7 +151,8 @@ def repeated_lines(
     texts = ids.select("id", "version", F.explode(_texts(F.col("text"), least_words)).alias("found"))
     texts = texts.select(F.struct("id", "version", "found.place").alias("here"), "found.line").withColumn("at", F.xxhash64("here"))
     near_lines = wanted.join(texts, "at").filter(F.col("here").eqNullSafe(F.col("first"))).dropDuplicates(["digest"])
-    near = stored(_near_copies(stored(near_lines.select("digest", "first", "line"), "near-lines")), "near-copies")
+    ordered = numbered(near_lines.select("first", "digest", "line"), ["first"], "number")
+    near = stored(_near_copies(ordered.select("number", "digest", "line")), "near-copies")
 
     stays = lines.join(near, "digest", "left_anti").select("first.*")
     kept = stays.groupBy(F.xxhash64("id", "version").alias("row"), "id", "version").agg(F.collect_set("place").alias("kept"))
