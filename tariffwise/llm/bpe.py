@@ -12,16 +12,16 @@ pre-tokenization pattern and special tokens that are recognised in the raw text.
 
 from __future__ import annotations
 
-import heapq
 import json
 import mmap
+import re
 import sys
 import unicodedata
 import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,15 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tariffwise.llm.storage import bound_batches, stored
 from tariffwise.session import warehouse_dir
 
 LEXICON_WORDS = 50_000
-#: Words counted or remembered by one task before it passes them on or starts anew.
-MOST_WORDS = 400_000
-WORD_END = "</w>"
-#: Characters that every Unicode version since 2020 treats alike: alphabets up to Armenian, common
-#: punctuation, East Asian scripts and emoji.
-SETTLED = regex.compile("[\0-\u0557\u2000-\u206f\u3000-\u9ffc\uac00-\ud7a3\U0001f300-\U0001f9ff]*")
+#: Words counted or remembered by one Python worker.
+MOST_WORDS = 200_000
+#: Latin, Greek and Cyrillic letters and common punctuation, which every Unicode version since 2020 treats alike.
+SETTLED = [*range(0x530), *range(0x1E00, 0x1F00), *range(0x2000, 0x2070)]
 
 
 def byte_symbols() -> list[str]:
@@ -50,7 +49,7 @@ def byte_symbols() -> list[str]:
 
 
 class Vocabulary:
-    """Tokens, merge ranks and word pattern of a vocabulary file."""
+    """Tokens, merges and word pattern of a vocabulary file."""
 
     def __init__(self, definition: str) -> None:
         read = json.loads(definition)
@@ -58,12 +57,15 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
         self.ids.update(self.special)
         self.tokens = {i: t.encode() for t, i in self.ids.items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in read["model"]["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.symbols = byte_symbols()
         self._byte_of = {symbol: byte for byte, symbol in enumerate(self.symbols)}
-        self._definition = definition
-        self.word = regex.compile(read["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._library = Tokenizer.from_str(definition)
+        # The standard library's expressions are fast but know no Unicode classes, so these are written out.
+        pattern = read["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        settled = "".join(map(chr, SETTLED))
+        for name in (r"\p{L}", r"\p{N}", r"\s"):
+            pattern = pattern.replace(name, re.escape("".join(regex.findall(name, settled))))
+        self.word, self.settled = re.compile(pattern), re.compile("[" + re.escape(settled) + "]*")
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def words(self, text: str | None) -> list[str]:
@@ -77,16 +79,11 @@ class Vocabulary:
         return found
 
     def _plain_words(self, text: str) -> list[str]:
-        if not text.isascii():
-            if not SETTLED.fullmatch(text):
-                return self._words_by_library(text)
-            # Lower case is taken letter by letter, so a sigma that ends a word is like any other.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.word.findall(text.lower())
-
-    @cached_property
-    def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        if text.isascii():
+            return self.word.findall(text.lower())
+        # Lower case is taken letter by letter, so a sigma that ends a word is like any other.
+        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self.word.findall(lowered) if self.settled.fullmatch(lowered) else self._words_by_library(text)
 
     def _words_by_library(self, text: str) -> list[str]:
         """Words as the tokenizers library parts them, whose character tables may be older than Python's."""
@@ -94,27 +91,10 @@ class Vocabulary:
         return [bytes(map(self._byte_of.__getitem__, piece)).decode() for piece, _ in pieces]
 
     def merged(self, word: str) -> list[int]:
-        """Token ids of one word: the pair of lowest rank is merged first, the leftmost of equal ones."""
+        """Token ids of one word, by the vocabulary's merges."""
         if word in self.special:
             return [self.special[word]]
-        parts: list[str | None] = [self.symbols[b] for b in word.encode()]
-        parts[-1] += WORD_END
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        pairs = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
-        heapq.heapify(pairs)
-        while pairs:
-            _, i, pair = heapq.heappop(pairs)
-            j = after[i]
-            if parts[i] != pair[0] or j >= len(parts) or parts[j] != pair[1]:
-                continue  # one of the two has been merged meanwhile
-            parts[i], parts[j] = pair[0] + pair[1], None
-            after[i] = after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right < len(parts) and (near := (parts[left], parts[right])) in self.ranks:
-                    heapq.heappush(pairs, (self.ranks[near], left, near))
-        return [self.ids[p] for p in parts if p is not None]
+        return [t.id for t in self._library.model.tokenize("".join([self.symbols[b] for b in word.encode()]))]
 
 
 @lru_cache(maxsize=2)
@@ -226,15 +206,21 @@ class _Encoded(dict):
         self._vocabulary, self._lexicon = vocabulary, lexicon
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
         ids = self._lexicon.ids(word)
-        found = self[word] = np.array(self._vocabulary.merged(word) if ids is None else ids, dtype="<u4").tobytes()
+        found = np.array(self._vocabulary.merged(word) if ids is None else ids, dtype="<u4").tobytes()
+        if len(self) < MOST_WORDS:  # frequent words come early, so those are the ones that stay
+            self[word] = found
         return found
 
 
+@lru_cache(maxsize=1)
+def _encoded(definition: str, lexicon_file: str) -> _Encoded:
+    """One memory of words for all tasks of a Python worker."""
+    return _Encoded(vocabulary_of(definition), Lexicon(SparkFiles.get(lexicon_file)))
+
+
 def frequent_words(documents: DataFrame, text_column: str, definition: str, most: int) -> list[str]:
-    """The most frequent words over all documents, at most ``most``; equally frequent ones by name."""
+    """The most frequent words over all documents, at most ``most``; about equally frequent ones are taken together."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, seen = vocabulary_of(definition), Counter()
@@ -249,8 +235,16 @@ def frequent_words(documents: DataFrame, text_column: str, definition: str, most
 
     # Longer words would fill the lexicon with few entries.
     counts = documents.select(F.col(text_column).alias("text")).mapInPandas(count, "word string, n long").filter("length(word) <= 64")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("size", F.floor(8 * F.log2("n")))
+    totals = stored(totals.filter("n > 1"), "word-counts")
+    # Whole classes of frequency are taken, so no task sends the driver words that it won't use.
+    taken, least = 0, None
+    for row in totals.groupBy("size").count().orderBy(F.desc("size")).toLocalIterator():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["size"]
+    return [row["word"] for row in totals.filter(F.col("size") >= least).select("word").collect()] if least is not None else []
 
 
 def publish(spark: SparkSession, content: bytes, purpose: str) -> str:
@@ -279,6 +273,7 @@ class BpeCodec:
             raise RuntimeError("lexicon files are little-endian")
         with open(vocabulary_path, encoding="utf-8") as file:
             definition = file.read()
+        bound_batches(documents.sparkSession)
         vocabulary = vocabulary_of(definition)
         entries = {w: vocabulary.merged(w) for w in frequent_words(documents, text_column, definition, words)}
         return cls(definition, publish(documents.sparkSession, compile_lexicon(entries), "bpe-lexicon"))
@@ -290,7 +285,7 @@ class BpeCodec:
         @F.pandas_udf("binary")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             vocabulary = vocabulary_of(definition)
-            encoded = _Encoded(vocabulary, Lexicon(SparkFiles.get(lexicon_file)))
+            encoded = _encoded(definition, lexicon_file)
             for texts in batches:
                 yield pd.Series([b"".join(map(encoded.__getitem__, vocabulary.words(t))) for t in texts], dtype=object)
 
