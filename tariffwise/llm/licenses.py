@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffwise.llm.storage import bound_batches
 from tariffwise.llm.words import word_frequencies, words_of
 
 RARE_WORDS = 12
@@ -153,6 +154,7 @@ def licensed_documents(
     words that stand in place. A null or empty text has no words, null places, no labels and score
     0. Repeated rows stay repeated, other columns are ignored, an empty table gives an empty result.
     """
+    bound_batches(documents.sparkSession)
     every = {w for t in templates for w in words_of(t.text + " " + t.phrase)} | {w for p in phrases for w in words_of(p)}
     frequency, _ = word_frequencies(documents, text_column, sorted(every))
     found = license_column(F.col("text"), LicenseIndex(templates, phrases, frequency))

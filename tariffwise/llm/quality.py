@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffwise.llm.storage import bound_batches, hashed_sample
+
 PAIRS = 40_000
 STEPS = 300
 LABELLED_ROWS = 20_000
@@ -95,14 +97,19 @@ def features_column(text: Column) -> Column:
     return of(text)
 
 
-def fit_quality_model(labelled: DataFrame, text_column: str, label_column: str, max_rows: int = LABELLED_ROWS) -> QualityModel | None:
-    """Fit on labelled documents, at most max_rows of them, chosen by a hash of the text.
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_rows: int = LABELLED_ROWS
+) -> QualityModel | None:
+    """Fit on labels (id, label), about max_rows of them at most, chosen by a hash of the id.
 
-    Rows with a null label are left out.
+    Labels that are null or have no document are left out.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).filter("label IS NOT NULL")
-    chosen = rows.orderBy(F.xxhash64("text"), "label").limit(max_rows)
-    found = chosen.select(features_column(F.col("text")).alias("features"), "label").toPandas()
+    bound_batches(documents.sparkSession)
+    known = hashed_sample(labels.toDF("id", "label").dropna(), ["id"], max_rows)
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # The sample has a fixed bound, so texts need no shuffle to meet their labels.
+    chosen = texts.join(F.broadcast(known), "id")
+    found = chosen.select(features_column(F.col("text")).alias("features"), "label", "id").toPandas().sort_values("id")
     if found.empty:
         return None
     return fit_preferences(np.array(found["features"].tolist(), dtype=float), found["label"].to_numpy() == 1)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffwise.llm import bpe, decontaminate, exact, licenses, lines, quality, secrets, sharding, simhash, urls
+from tariffwise.llm.storage import bound_batches
 from tariffwise.sources.tables import scan_table
 
 SHARDS = 8
@@ -50,6 +51,7 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's likely secrets: counts by kind, their places, and a digest of the general kinds' places."""
+    bound_batches(spark)
     documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
     found = documents.select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -101,7 +103,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel | None:
     known = labels.select("doc_id", F.col("quality").alias("label")).filter(~held_out_documents())
-    return quality.fit_quality_model(documents.select("doc_id", "text").join(known, "doc_id"), "text", "label")
+    return quality.fit_quality_model(documents, known)
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

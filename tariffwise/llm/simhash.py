@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffwise.llm.storage import stored
+from tariffwise.llm.storage import bound_batches, stored
 from tariffwise.operators.graph import components_by_shared_value
 
 SEED = 42
@@ -138,6 +138,7 @@ def near_duplicate_groups(
     """
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must be 0 to {BYTES - 1}")
+    bound_batches(documents.sparkSession)
     rows = stored(
         documents.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fp")),
         "simhash-fingerprints",
@@ -150,6 +151,8 @@ def near_duplicate_groups(
     linked = fingerprints.join(components, "fp")
     joined = linked.join(linked.groupBy("component").agg(F.min("first").alias("smallest")), "component").select("fp", "smallest")
     classes = fingerprints.join(joined, "fp", "left").select("fp", F.coalesce("smallest", "first").alias("component_id"))
+    # Stored, so that the join below deals out both sides itself and can split a frequent fingerprint.
+    classes = stored(classes, "simhash-classes")
     return rows.join(classes, "fp").select(
         F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id"
     )

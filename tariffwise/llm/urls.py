@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffwise.llm.storage import hashed_sample
+
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 STEPS = 200
@@ -109,7 +111,7 @@ def judged_urls(
     """One row per page: (id, host, path, rule, verdict, blocked_score).
 
     labelled has the columns url and blocked (boolean); without it, the pages that a rule judges
-    serve as labels. At most max_labelled of them are used, chosen by a hash of the URL. A null URL
+    serve as labels. About max_labelled of them at most are used, chosen by a hash of the URL. A null URL
     or one without ``://`` has an empty host and path and is judged like any other. With labels of
     one kind only, that kind is the verdict; without labels, allow. An empty table gives an empty
     result; other columns are ignored.
@@ -120,7 +122,7 @@ def judged_urls(
         known = ruled.filter("found IS NOT NULL").select("host", "path", (F.col("found.verdict") == "block").alias("blocked"))
     else:
         known = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "blocked").filter("blocked IS NOT NULL")
-    sample = known.orderBy(F.xxhash64("host", "path"), "host", "path", "blocked").limit(max_labelled).toPandas()
+    sample = hashed_sample(known.distinct(), ["host", "path"], max_labelled).toPandas().sort_values(["host", "path", "blocked"])
     weights = fit_url_weights(list(zip(sample["host"], sample["path"])), sample["blocked"].to_numpy(dtype=bool))
     scored = ruled.withColumn("blocked_score", blocked_probability(F.col("host"), F.col("path"), weights))
     learned = F.when(F.col("blocked_score") > 0.5, "block").otherwise("allow")
