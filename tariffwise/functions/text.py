@@ -47,11 +47,10 @@ def map_values(c, mapping: Sequence[tuple[str, str]], default: str | None) -> Co
 
 
 def normalize_name(c) -> Column:
-    """Supplier name for matching: non-breaking spaces to spaces, periods and commas removed,
-    white space collapsed and trimmed, upper case. Null stays null."""
-    text = F.regexp_replace(_col(c), "\u00a0", " ")
-    text = F.regexp_replace(text, r"[.,]", "")
-    text = F.regexp_replace(text, r"\s+", " ")
+    """Supplier name for matching: periods and commas removed, white space (any Unicode space)
+    collapsed and trimmed, upper case. Null stays null."""
+    text = F.regexp_replace(_col(c), r"[.,]", "")
+    text = F.regexp_replace(text, r"(?U)\s+", " ")
     text = F.regexp_replace(text, r"^ | $", "")
     return F.upper(text)
 

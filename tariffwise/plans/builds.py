@@ -25,7 +25,6 @@ from tariffwise.sinks.tables import (
     export_json,
     publish_view,
     read_json_records,
-    replace_partitions,
     replace_table,
 )
 
@@ -127,8 +126,9 @@ def refresh_and_compare(
 
 def snapshot_comparison(comparison: DataFrame, snapshots_dir: str, snapshot_date: dt.date) -> DataFrame:
     """Store the comparison as the snapshot of one date, replacing only that date's earlier snapshot."""
-    tagged = comparison.select(F.lit(snapshot_date).cast("date").alias("snapshot_date"), *models.COMPARISON_COLUMNS)
-    replace_partitions(tagged, snapshots_dir, ["snapshot_date"])
+    # The date's own folder is written, so an empty comparison replaces an earlier snapshot as well.
+    rows = comparison.select(*models.COMPARISON_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{snapshots_dir}/snapshot_date={snapshot_date.isoformat()}")
     spark = comparison.sparkSession
     stored = spark.read.schema(f"{COMPARISON_SCHEMA}, snapshot_date date").parquet(snapshots_dir)
     return stored.filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date")).select(

@@ -71,7 +71,7 @@ def rate_tables_from_pages(pages: DataFrame, rules: RatePageRules = RatePageRule
     date_header = F.get(F.filter(headers, lambda h: h.contains(marker)), 0)
     as_of_text = F.when(
         date_header.contains(f"{marker} "),
-        clean_text(F.regexp_replace(F.regexp_extract(date_header, f"{marker} (.*)", 1), r"\*", "")),
+        clean_text(F.regexp_replace(F.regexp_extract(date_header, f"(?s){marker} (.*)", 1), r"\*", "")),
     )
     rate_column = F.array_max(
         F.transform(headers, lambda h, i: F.when(h.rlike(f"(?i)({rules.rate_header_pattern})"), i))

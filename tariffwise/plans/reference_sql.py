@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each job returns, kept beside the jobs as tests.
 
 A file in ``sql/`` whose first line is ``-- requires: NAME`` continues the WITH clause of the
-shared fragment ``sql/parts/NAME.sql`` (for example the five models as one chain of common
-table expressions). A later line ``-- include: OTHER`` appends another fragment to the same
+shared fragment ``sql/parts/NAME.sql``. A later line ``-- include: OTHER`` appends another fragment to the same
 WITH clause; a common table expression named like a table shadows that table, which lets the
 models read staged rows instead of the stored tables.
 """

@@ -5,10 +5,9 @@ Batch jobs store every landed batch in a table partitioned by (group, batch), wh
 is the year for sales rows (the declared sales key contains the year) or the workbook path
 for sheet rows. A batch is written with dynamic partition overwrite, so writing it again
 replaces exactly its own rows. A batch can only change the groups it carries: only those
-partitions of the result are recomputed, from all landed rows of those groups up to that
-batch, and replaced. Each finished batch is appended to a small progress table; a restarted
-run skips finished batches. Every step is idempotent, so a retry after a stop at any point
-gives the same tables.
+partitions of the result are recomputed, from all landed rows of those groups, and replaced.
+The result therefore depends on what has landed and not on the order or the number of
+merges: a retried earlier batch changes nothing, and a late one is merged like any other.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from tariffwise.config import SalesKey
 from tariffwise.functions.numbers import nan_to_null
 from tariffwise.operators.measures import with_group_values
 from tariffwise.plans.diagnostics import SALES_COLUMNS
-from tariffwise.sinks.tables import append_rows, replace_partitions
+from tariffwise.sinks.tables import replace_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -100,16 +99,6 @@ class BatchedTable:
     def current_path(self) -> str:
         return f"{self.root}/current"
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.root}/progress"
-
-    def finished_batches(self) -> set[int]:
-        done = _read_or_none(self.spark, self.progress_path, f"{BATCH_COLUMN} bigint")
-        if done is None:
-            return set()
-        return {r[0] for r in done.distinct().collect()}
-
     def land(self, rows: DataFrame, batch_of: Column) -> None:
         """Store rows under their batch; writing a batch again replaces exactly its own rows."""
         landed = rows.withColumn(BATCH_COLUMN, batch_of.cast("bigint"))
@@ -122,26 +111,15 @@ class BatchedTable:
         reader = self.spark.read if self._landed_schema is None else self.spark.read.schema(self._landed_schema)
         return reader.parquet(self.landed_path)
 
-    def landed_batches(self) -> list[int]:
-        """Batch ids present in the landed rows, in order (read from partition values)."""
-        return [r[0] for r in self.landed().select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
-
-    def refresh(self, batch_id: int) -> None:
-        """Replace the result partitions of the groups batch_id touches, from landed batches up to it."""
-        landed = self.landed()
-        touched = landed.filter(F.col(BATCH_COLUMN) == batch_id).select(self.group).distinct()
-        rows = (
-            landed.filter(F.col(BATCH_COLUMN) <= batch_id)
-            .join(touched, self.group, "left_semi")
-            .drop(BATCH_COLUMN)
-        )
+    def refresh(self, groups: DataFrame) -> None:
+        """Replace the result partitions of the given groups, from all their landed rows."""
+        rows = self.landed().join(groups.select(self.group).distinct(), self.group, "left_semi").drop(BATCH_COLUMN)
         replace_partitions(self.rebuild(rows), self.current_path, [self.result_group])
-        append_rows(self.spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} bigint"), self.progress_path)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch and replace the result partitions of the groups it touches."""
         self.land(batch, F.lit(batch_id))
-        self.refresh(batch_id)
+        self.refresh(batch)
 
     def current(self) -> DataFrame:
         stored = _read_or_none(self.spark, self.current_path, self.result_schema)
@@ -150,19 +128,10 @@ class BatchedTable:
         return stored.select(*self.result_columns)
 
 
-def batch_ids(sales: DataFrame, batch_of: Column) -> list[int]:
-    """The landing batches present in the rows, in landing order (one value per batch, not per row)."""
-    return [r[0] for r in sales.select(batch_of.alias("b")).distinct().orderBy("b").collect()]
-
-
 def run_in_batches(table: BatchedTable, sales: DataFrame, batch_of: Column) -> DataFrame:
-    """Land all rows under their batches in one pass, then refresh the result batch by batch in
-    landing order, skipping batches a previous run finished."""
+    """Land all rows under their batches in one pass, then recompute each touched group once."""
     table.land(sales, batch_of)
-    done = table.finished_batches()
-    for b in table.landed_batches():
-        if b not in done:
-            table.refresh(b)
+    table.refresh(sales)
     return table.current()
 
 
@@ -173,7 +142,6 @@ def landing_year(c: str = "loaded_at") -> Column:
 
 __all__ = [
     "BatchedTable",
-    "batch_ids",
     "landing_year",
     "latest_load_per_key",
     "revision_impact",

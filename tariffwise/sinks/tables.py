@@ -14,7 +14,8 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the declared schema an empty table, which has no files where it is partitioned, reads as empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -39,12 +39,12 @@ VOID_ELEMENTS = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "tables", "text", "slot", "rows")
+    __slots__ = ("tag", "tables", "start", "slot", "rows")
 
     def __init__(self, tag: str, tables: tuple[int, ...]):
         self.tag = tag
         self.tables = tables
-        self.text: list[str] = []
+        self.start = 0
         self.slot: list[tuple[list, int]] = []
         self.rows: list = []
 
@@ -62,7 +62,7 @@ class _PageParser(HTMLParser):
         self.first_table_done = False
         self.first_table_child = -1
         self.last_child_was_text = False
-        self.capture: list[_Element] = []
+        self.texts: list[str] = []
         self.open_rows: list[_Element] = []
         self.rows: list[tuple] = []
 
@@ -116,7 +116,7 @@ class _PageParser(HTMLParser):
             element.tables = tuple(self.open_tables)
             self.open_tables.append(len(self.tables) - 1)
         elif tag in ("th", "td", "p"):
-            self.capture.append(element)
+            element.start = len(self.texts)
             if tag == "th":
                 for t in element.tables:
                     headers = self.tables[t]["headers"]
@@ -148,8 +148,14 @@ class _PageParser(HTMLParser):
 
     def handle_data(self, data):
         self._new_child(True)
-        for element in self.capture:
-            element.text.append(data)
+        self.texts.append(data)
+
+    def parse_marked_section(self, i, report=1):
+        """A section with an unknown keyword is read as a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_comment(self, data):
         self._new_child(False)
@@ -161,14 +167,13 @@ class _PageParser(HTMLParser):
                 self.first_table_done = True
             self.tables[table_no]["closed"] = True
         elif element.tag in ("th", "td", "p"):
-            self.capture.remove(element)
-            text = "".join(element.text)
-            for target, index in element.slot:
-                target[index] = text
-            if element.tag == "p":
-                for t in element.tables:
-                    if self.tables[t]["first_p"] is element:
-                        self.tables[t]["first_p"] = text
+            heads = [self.tables[t] for t in element.tables if self.tables[t]["first_p"] is element]
+            if element.slot or heads:  # no other element's text is asked for
+                text = "".join(self.texts[element.start:])
+                for target, index in element.slot:
+                    target[index] = text
+                for table in heads:
+                    table["first_p"] = text
         elif element.tag == "tr":
             self.open_rows.remove(element)
             for t in element.tables:
@@ -189,10 +194,12 @@ def parse_page(html: str | None) -> _PageParser:
     return parser
 
 
-def _first_p_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return "".join(value.text)
+def absolute_url(base: str | None, href: str | None) -> str | None:
+    """The link's address seen from its page; null for a missing or malformed href."""
+    try:
+        return urljoin(base or "", href) if href is not None else None
+    except ValueError:
+        return None
 
 
 def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,8 +207,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for page_id, base, html in zip(batch["page_id"], batch["url"], batch["html"]):
             for position, (href, cls, title, entity, node, attrs) in enumerate(parse_page(html).anchors):
-                url = urljoin(base or "", href) if href is not None else None
-                out.append((page_id, position, href, url, cls, title, entity, node, attrs))
+                out.append((page_id, position, href, absolute_url(base, href), cls, title, entity, node, attrs))
         yield pd.DataFrame(
             out,
             columns=[
@@ -220,7 +226,7 @@ def _table_row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                 table = parsed.tables[table_no]
                 headers = ["" if h is None else h for h in table["headers"]]
                 out.append(
-                    (page_id, table_no, _first_p_text(table["first_p"]), headers, tr_no, ["" if c is None else c for c in cells])
+                    (page_id, table_no, table["first_p"], headers, tr_no, ["" if c is None else c for c in cells])
                 )
         yield pd.DataFrame(out, columns=["page_id", "table_no", "first_p", "headers", "tr_no", "cells"]).astype(
             {"page_id": "int64", "table_no": "int32", "tr_no": "int32"}
