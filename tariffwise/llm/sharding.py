@@ -36,11 +36,16 @@ def _permute_once(rows: DataFrame, column: str, n: int, side: int, seed: int) ->
 def walk_length(spark: SparkSession, n: int, side: int, seed: int) -> int:
     """How often the longest walk over numbers beyond n - 1 applies the network before it is in range.
 
-    There are fewer than 2 * side such numbers, about twice the square root of n.
+    There are fewer than 2 * side such numbers, about twice the square root of n. Some may form cycles
+    of their own, which no row ever enters; once only those are left, no further step changes their count.
     """
     beyond, steps = spark.range(n, side * side).toDF("number"), 0
-    while not beyond.isEmpty():
+    left = side * side - n
+    while left:
         beyond = stored(_permute_once(beyond, "number", n, side, seed).filter(F.col("number") >= n), "cycle-walk")
+        before, left = left, beyond.count()
+        if left == before:
+            break
         steps += 1
     return steps
 
