@@ -260,6 +260,17 @@ def publish(spark: SparkSession, content: bytes, purpose: str) -> str:
     return name
 
 
+def _ids_of(texts: pd.Series, definition: str, lexicon_file: str) -> pd.Series:
+    vocabulary, encoded = vocabulary_of(definition), _encoded(definition, lexicon_file)
+    return pd.Series([b"".join(map(encoded.__getitem__, vocabulary.words(t))) for t in texts], dtype=object)
+
+
+def _texts_of(ids: pd.Series, definition: str) -> pd.Series:
+    tokens = vocabulary_of(definition).tokens
+    each = (np.frombuffer(found or b"", dtype="<u4").tolist() for found in ids)
+    return pd.Series([b" ".join(map(tokens.__getitem__, found)).decode() for found in each], dtype=object)
+
+
 class BpeCodec:
     """Encoder and decoder for one vocabulary and one compiled lexicon."""
 
@@ -283,11 +294,8 @@ class BpeCodec:
         definition, lexicon_file = self.definition, self.lexicon_file
 
         @F.pandas_udf("binary")
-        def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            vocabulary = vocabulary_of(definition)
-            encoded = _encoded(definition, lexicon_file)
-            for texts in batches:
-                yield pd.Series([b"".join(map(encoded.__getitem__, vocabulary.words(t))) for t in texts], dtype=object)
+        def of(texts: pd.Series) -> pd.Series:
+            return _ids_of(texts, definition, lexicon_file)
 
         return of(text)
 
@@ -296,10 +304,21 @@ class BpeCodec:
         definition = self.definition
 
         @F.pandas_udf("string")
-        def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = vocabulary_of(definition).tokens
-            for rows in batches:
-                each = (np.frombuffer(r or b"", dtype="<u4").tolist() for r in rows)
-                yield pd.Series([b" ".join(map(tokens.__getitem__, found)).decode() for found in each], dtype=object)
+        def of(ids: pd.Series) -> pd.Series:
+            return _texts_of(ids, definition)
 
         return of(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the ids that encode gives and the text that decode makes of them.
+
+        One Python worker does both; apart, each would hold its own vocabulary at the same time.
+        """
+        definition, lexicon_file = self.definition, self.lexicon_file
+
+        @F.pandas_udf("ids binary, decoded string")
+        def of(texts: pd.Series) -> pd.DataFrame:
+            ids = _ids_of(texts, definition, lexicon_file)
+            return pd.DataFrame({"ids": ids, "decoded": _texts_of(ids, definition)})
+
+        return of(text)

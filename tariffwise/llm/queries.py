@@ -127,8 +127,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text decoded from them."""
     documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
     codec = bpe.BpeCodec.fit(documents, "text", vocabulary_path())
-    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded")).select(
+    return documents.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*").select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
