@@ -19,11 +19,15 @@ WAREHOUSE_CONF = "spark.tariffwise.warehouse"
 
 
 def local_session(app_name: str = "tariffwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
+    """A local session configured the way the jobs expect."""
+    return session_on(f"local[{cores}]", {"spark.sql.shuffle.partitions": str(shuffle_partitions)}, app_name)
+
+
+def session_on(master: str, settings: dict[str, str], app_name: str = "tariffwise") -> SparkSession:
+    """A session on any master (UTC, adaptive execution, no UI); the caller's settings come first."""
+    builder = (
+        SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,8 +36,10 @@ def local_session(app_name: str = "tariffwise", cores: str = "*", shuffle_partit
         # Pages and workbooks can be large; smaller Arrow batches bound Python worker memory.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    for name, value in settings.items():
+        builder = builder.config(name, value)
+    return builder.getOrCreate()
 
 
 def _is_local(spark: SparkSession) -> bool:
