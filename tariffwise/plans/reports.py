@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tariffwise.functions.labels import money_label, range_label
 from tariffwise.functions.numbers import safe_ratio
+from tariffwise.operators.measures import with_group_values
 from tariffwise.operators.ranking import global_positions, order_by_list
 
 ABOVE = "Above standard offer"
@@ -199,5 +200,5 @@ def order_by_measures(trend: DataFrame) -> DataFrame:
 def supplier_kwh_share(comparison: DataFrame) -> DataFrame:
     """Each supplier's share of the year's compared kWh."""
     per_supplier = comparison.groupBy("year", "utility_name").agg(F.sum("sales_kwh").alias("sales_kwh"))
-    year_total = F.sum("sales_kwh").over(Window.partitionBy("year"))
-    return per_supplier.withColumn("kwh_share", safe_ratio(F.col("sales_kwh"), year_total))
+    with_total = with_group_values(per_supplier, ["year"], F.sum("sales_kwh").alias("year_kwh"))
+    return with_total.withColumn("kwh_share", safe_ratio(F.col("sales_kwh"), F.col("year_kwh"))).drop("year_kwh")

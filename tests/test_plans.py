@@ -29,3 +29,8 @@ def test_segment_filters_are_pushed_to_the_scan(spark, data_root):
 def test_benchmark_is_broadcast_to_supplier_rows(spark, data_root):
     plan = _plan(jobs.rate_comparison(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_no_window_holds_a_years_suppliers(spark, data_root):
+    plan = _plan(jobs.supplier_kwh_share(spark, os.path.join(data_root, "sf0.001")))
+    assert "windowspecdefinition(year" not in plan
