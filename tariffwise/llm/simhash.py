@@ -29,6 +29,7 @@ from tariffwise.operators.graph import components_by_shared_value
 SEED = 42
 BLOCK = 1024
 BYTES = 8
+SALTS = 16
 
 #: For each byte value its 8 bits, highest first, as counters of 8 bits in one 64-bit word.
 _SPREAD = np.array([sum((b >> (7 - i) & 1) << 8 * i for i in range(8)) for b in range(256)], dtype=np.uint64)
@@ -148,8 +149,11 @@ def near_duplicate_groups(
     nodes = links.select("fp").union(links.select(F.col("root").alias("fp"))).distinct()
     pairs = links.union(links.select("root", "root")).distinct()
     components = components_by_shared_value(nodes, pairs, "fp", "root")
-    linked = fingerprints.join(components, "fp")
-    joined = linked.join(linked.groupBy("component").agg(F.min("first").alias("smallest")), "component").select("fp", "smallest")
+    # Salts spread the members of a large component over tasks.
+    linked = fingerprints.join(components, "fp").withColumn("salt", F.pmod(F.xxhash64("fp"), F.lit(SALTS)).cast("int"))
+    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    smallest = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = linked.join(smallest, ["component", "salt"]).select("fp", "smallest")
     classes = fingerprints.join(joined, "fp", "left").select("fp", F.coalesce("smallest", "first").alias("component_id"))
     # Stored, so that the join below deals out both sides itself and can split a frequent fingerprint.
     classes = stored(classes, "simhash-classes")
