@@ -20,6 +20,7 @@ from tariffwise.plans import (
     diagnostics,
     entities,
     forecast,
+    landing,
     launches,
     models,
     pages,
@@ -297,6 +298,11 @@ def build_models(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
     return builds.build_models_report(result)
 
 
+def stage_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages sales, customers and load from downloaded files; returns what each workbook gave, damaged ones included."""
+    return landing.stage_landed_files(scan_table(spark, tables_dir, "landed_files"), f"{warehouse_dir(spark)}/landing")
+
+
 def refresh_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrites the four staged tables from landed sheet rows and the rate schedule; returns rows written."""
     staged = builds.refresh_staged_tables(

@@ -3,8 +3,9 @@
 Executors read each workbook with ``zipfile`` and ``xml.etree`` and yield one row per sheet
 row: ``(path, sheet, sheet_no, row_no, cells)``. Cells are text as stored: shared and inline
 strings, numbers as written, cached values of formulas, booleans as TRUE/FALSE. Blank cells
-are null and every row of a sheet is padded to the sheet's width, so cell positions never
-shift. Only the requested sheets are parsed; rows are yielded in bounded batches.
+are null and every row is padded to the width that its sheet declares, so cell positions never
+shift. Only the requested sheets are parsed, row by row, and rows are yielded in bounded batches.
+A workbook that can't be read gives one row with the error instead of failing the job.
 """
 
 from __future__ import annotations
@@ -14,18 +15,26 @@ import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-SHEET_ROW_SCHEMA = "path string, sheet string, sheet_no int, row_no bigint, cells array<string>"
+SHEET_ROW_SCHEMA = "path string, sheet string, sheet_no int, row_no bigint, cells array<string>, error string"
+#: What reading a damaged archive or workbook raises.
+UNREADABLE = (
+    zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, ET.ParseError,
+    OSError, EOFError, ValueError, LookupError, RuntimeError,
+)
 ROWS_PER_BATCH = 5000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_DIMENSION = re.compile(rb"<(?:\w+:)?dimension\s[^>]*?ref=[\"']([A-Z0-9:]+)")
 
 
 def column_index(letters: str) -> int:
@@ -40,11 +49,24 @@ def _text(element) -> str:
     return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
 
 
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Elements of one kind in document order, each forgotten once the next is asked for."""
+    with book.open(part) as stream:
+        parents = []
+        for event, element in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == tag:
+                yield element
+                if parents:
+                    parents[-1].clear()
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-    return [_text(si) for si in root.iter(f"{_MAIN}si")]
+    part = "xl/sharedStrings.xml"
+    return [_text(si) for si in _elements(book, part, f"{_MAIN}si")] if part in book.namelist() else []
 
 
 def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -83,7 +105,14 @@ def _width(dimension: str | None) -> int | None:
     return column_index(m.group(1)) + 1 if m else None
 
 
-def read_sheet_rows(content: bytes, wanted: set[str] | None, first_only: bool) -> Iterator[tuple[str, int, int, list]]:
+def _declared_width(book: zipfile.ZipFile, part: str) -> int:
+    """Width by the sheet's dimension, which stands ahead of its rows if it is stated at all; else 0."""
+    with book.open(part) as stream:
+        found = _DIMENSION.search(stream.read(1 << 16))
+    return _width(found.group(1).decode()) or 0 if found else 0
+
+
+def read_sheet_rows(content: bytes, wanted: Collection[str] | None, first_only: bool) -> Iterator[tuple[str, int, int, list]]:
     """(sheet, sheet_no, row_no, cells) for the wanted sheets of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
@@ -92,69 +121,55 @@ def read_sheet_rows(content: bytes, wanted: set[str] | None, first_only: bool) -
                 break
             if wanted is not None and name not in wanted:
                 continue
-            root = ET.fromstring(book.read(part))
-            dim = root.find(f"{_MAIN}dimension")
-            rows: list[tuple[int, dict[int, str]]] = []
-            width = _width(dim.get("ref") if dim is not None else None) or 0
-            next_row = 0
-            for row in root.iter(f"{_MAIN}row"):
+            width, next_row = _declared_width(book, part), 0
+            for row in _elements(book, part, f"{_MAIN}row"):
                 r = row.get("r")
                 row_no = int(r) - 1 if r else next_row
                 next_row = row_no + 1
-                values: dict[int, str] = {}
-                next_col = 0
+                cells: list[str | None] = []
                 for cell in row.iter(f"{_MAIN}c"):
-                    ref = cell.get("r")
-                    m = _CELL_REF.match(ref) if ref else None
-                    col = column_index(m.group(1)) if m else next_col
-                    next_col = col + 1
-                    v = _cell_value(cell, shared)
-                    if v is not None:
-                        values[col] = v
-                    width = max(width, col + 1)
-                rows.append((row_no, values))
-            for row_no, values in rows:
-                yield name, sheet_no, row_no, [values.get(i) for i in range(width)]
-
-
-def decode_workbooks(
-    files: DataFrame,
-    sheets: Sequence[str] | None = None,
-    first_only: bool = False,
-    max_columns: int | None = None,
-) -> DataFrame:
+                    m = _CELL_REF.match(cell.get("r", ""))
+                    col = column_index(m.group(1)) if m else len(cells)
+                    cells += [None] * (col - len(cells))
+                    cells.append(_cell_value(cell, shared))
+                yield name, sheet_no, row_no, cells + [None] * (width - len(cells))
+
+
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, first_only: bool = False) -> DataFrame:
     """Sheet rows of every workbook in a (path, content) frame: the first sheet, or the named sheets.
 
-    ``max_columns`` keeps only the leading columns (19 is A:S, 37 is A:AK).
+    A workbook that turns out to be damaged ends with a row that holds only its path and the error.
     """
     wanted = set(sheets) if sheets is not None else None
-    columns = ["path", "sheet", "sheet_no", "row_no", "cells"]
+    columns = ["path", "sheet", "sheet_no", "row_no", "cells", "error"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                out = []
-                for sheet, sheet_no, row_no, cells in read_sheet_rows(content, wanted, first_only):
-                    out.append((path, sheet, sheet_no, row_no, cells if max_columns is None else cells[:max_columns]))
-                    if len(out) >= ROWS_PER_BATCH:
-                        yield pd.DataFrame(out, columns=columns)
-                        out = []
-                if out:
+                rows = sheet_rows_or_error(content, wanted, first_only)
+                while out := [(path, *row) for row in islice(rows, ROWS_PER_BATCH)]:
                     yield pd.DataFrame(out, columns=columns)
 
     return files.select("path", "content").mapInPandas(run, SHEET_ROW_SCHEMA)
 
 
-# Widest layouts read: 19 columns (A:S) of the sales sheet, 37 (A:AK) of the migration sheets.
-SALES_COLUMNS = 19
-MIGRATION_COLUMNS = 37
+def sheet_rows_or_error(content: bytes | None, wanted: Collection[str] | None, first_only: bool) -> Iterator[tuple]:
+    """Rows of read_sheet_rows with a null error, or with the error alone where reading stops."""
+    try:
+        for row in read_sheet_rows(content or b"", wanted, first_only):
+            yield *row, None
+    except UNREADABLE as exc:
+        yield None, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+MIGRATION_SHEETS = ("Customers", "Load")
 
 
 def decode_sales_workbooks(files: DataFrame) -> DataFrame:
-    """First sheet of every yearly sales workbook, columns A:S."""
-    return decode_workbooks(files, first_only=True, max_columns=SALES_COLUMNS)
+    """First sheet of every yearly sales workbook."""
+    return decode_workbooks(files, first_only=True)
 
 
 def decode_migration_workbooks(files: DataFrame) -> DataFrame:
-    """The Customers and Load sheets of every migration workbook, decoded once, columns A:AK."""
-    return decode_workbooks(files, sheets=("Customers", "Load"), max_columns=MIGRATION_COLUMNS)
+    """The Customers and Load sheets of every migration workbook, decoded once."""
+    return decode_workbooks(files, sheets=MIGRATION_SHEETS)
