@@ -121,6 +121,19 @@ class RatePageRules:
     end_year: int = 2023
 
 
+@dataclass(frozen=True)
+class PublishedDistricts:
+    """Delivery districts by text in the names that rate pages give them, in any case; the first match counts."""
+
+    names: tuple[tuple[str, str], ...] = (
+        ("Central Maine Power", "CENTRAL MAINE POWER CO."),
+        ("Bangor", "BANGOR HYDRO DISTRICT"),
+        ("BHD", "BANGOR HYDRO DISTRICT"),
+        ("Maine Public", "MAINE PUBLIC SERVICE"),
+        ("MPS", "MAINE PUBLIC SERVICE"),
+    )
+
+
 @dataclass(frozen=True)
 class LaunchLogRules:
     """Category reduction for the launch event log."""

@@ -298,6 +298,14 @@ def build_models(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
     return builds.build_models_report(result)
 
 
+def republish_corrected_comparison(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Publishes the comparison by name, corrects the sales beneath it and returns how each year moved."""
+    return builds.republish_corrected_comparison(
+        _sales(spark, tables_dir), _changes(spark, tables_dir), _load(spark, tables_dir),
+        f"{warehouse_dir(spark)}/republished", as_of,
+    )
+
+
 def stage_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages sales, customers and load from downloaded files; returns what each workbook gave, damaged ones included."""
     return landing.stage_landed_files(scan_table(spark, tables_dir, "landed_files"), f"{warehouse_dir(spark)}/landing")
@@ -437,6 +445,28 @@ def supplier_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def supplier_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entities.supplier_name_history(
+        scan_table(spark, tables_dir, "retail_sales", ["utility_number", "utility_name", "year"])
+    )
+
+
+def headline_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return revisions.headline_history(_sales(spark, tables_dir), _benchmark(spark, tables_dir, as_of))
+
+
+def choice_premium_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.choice_premium_by_state(_sales(spark, tables_dir))
+
+
+def migration_during_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.migration_during_rates(_changes(spark, tables_dir), _customers(spark, tables_dir))
+
+
+def rate_schedule_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.rate_schedule_audit(scraped_rates(spark, tables_dir), _changes(spark, tables_dir), as_of)
+
+
 # Streams: each call runs a new, restartable stream over the table to its end.
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tariffwise.config import DistrictGrid, SupplierSegment
 from tariffwise.functions.dates import calendar_year, month_start
 from tariffwise.functions.numbers import nan_to_null, safe_ratio
-from tariffwise.functions.text import map_values
+from tariffwise.functions.text import contains_ignore_case, map_values
 from tariffwise.operators.intervals import asof_lookup
 from tariffwise.operators.measures import clean_sum, weighted_mean
 from tariffwise.operators.ranking import top_k_per_group
@@ -291,3 +291,63 @@ def supplier_entries_and_exits(suppliers: DataFrame) -> DataFrame:
         .select("year", "utility_name", F.lit("exit").alias("event"), F.col("_prev_kwh").alias("sales_kwh"))
     )
     return entries.unionByName(exits)
+
+
+def choice_premium_by_state(sales: DataFrame) -> DataFrame:
+    """What households with a competitive supplier paid per year and state beyond the utilities' bundled price.
+
+    Energy from a retail marketer plus delivery is set against bundled service. Years and states
+    that lack one of the three have no row.
+    """
+    revenue, kwh = nan_to_null(F.col("revenue")), nan_to_null(F.col("sales_kwh"))
+    infinite = F.lit(float("inf"))
+    priced = sales.filter(
+        (F.col("customer_type") == "RESIDENTIAL")
+        & F.col("state").isNotNull()
+        & (revenue > 0) & (revenue < infinite) & (kwh > 0) & (kwh < infinite)
+    )
+    parts = {
+        "energy": (F.col("service_type") == "Energy") & contains_ignore_case("ownership", "retail"),
+        "delivery": F.col("service_type") == "Delivery",
+        "bundled": F.col("service_type") == "Bundled",
+    }
+    sums = [F.sum(F.when(test, F.col(c))).alias(f"{part}_{c}") for part, test in parts.items() for c in ("revenue", "sales_kwh")]
+    rate = {part: F.col(f"{part}_revenue") / F.col(f"{part}_sales_kwh") for part in parts}
+    found = priced.groupBy("year", "state").agg(*sums).dropna()
+    return found.select(
+        "year",
+        "state",
+        *[rate[part].alias(f"{part}_rate") for part in parts],
+        F.col("energy_sales_kwh").alias("choice_kwh"),
+        ((rate["energy"] + rate["delivery"] - rate["bundled"]) * F.col("energy_sales_kwh")).alias("excess_cost"),
+    )
+
+
+def migration_during_rates(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each change of a district's default rate, the share of small customers with a competitive
+    supplier just before it and just before the next change.
+
+    Of several rates on one date the largest counts; a date with the rate of the one before is no
+    change. After the last change, the district's latest month counts.
+    """
+    # Windows hold one row per day of a district at most.
+    in_order = Window.partitionBy("utility").orderBy("start_date")
+    dated = changes.dropna(subset=["utility", "start_date", "std_offer_rate"]).groupBy("utility", "start_date")
+    dated = dated.agg(F.max("std_offer_rate").alias("new_rate")).withColumn("old_rate", F.lag("new_rate").over(in_order))
+    changed = dated.filter("old_rate <> new_rate").withColumn("next_change", F.lead("start_date").over(in_order))
+
+    shares = customer_migration_share(customers).filter("customer_class = 'SMALL'").select("utility", "month", "cep_share")
+    latest = shares.groupBy("utility").agg(F.max("month").alias("latest_month"))
+    month_before = lambda c: F.add_months(month_start(c), -1)
+    spans = changed.join(latest, "utility", "left").select(
+        "utility", "start_date", "old_rate", "new_rate",
+        month_before("start_date").alias("before"),
+        F.coalesce(month_before("next_change"), F.col("latest_month")).alias("after"),
+    )
+    for side in ("before", "after"):
+        there = shares.select("utility", F.col("month").alias(side), F.col("cep_share").alias(f"share_{side}"))
+        spans = spans.join(there, ["utility", side], "left")
+    return spans.select(
+        "utility", "start_date", "old_rate", "new_rate", "share_before", "share_after",
+        (F.col("share_after") - F.col("share_before")).alias("moved"),
+    )

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tariffwise.config import DEFAULT_AS_OF
 from tariffwise.plans import models, staging
+from tariffwise.plans.revisions import latest_load_per_key
 from tariffwise.sinks.tables import (
     export_json,
+    publish_table,
     publish_view,
     read_json_records,
     replace_table,
@@ -33,6 +35,12 @@ COMPARISON_SCHEMA = (
     "sales_kwh double, kwh_rate double, weighted_standard_offer double, res_cost_variance double"
 )
 COMPARISON_VIEW = "v_rate_comparison"
+#: The comparison over the published tables, so that it follows any of them that is replaced.
+COMPARISON_QUERY = """
+SELECT year, utility_name, grid_operator, revenue, customers, sales_kwh, kwh_rate, weighted_standard_offer,
+       (kwh_rate - weighted_standard_offer) * sales_kwh AS res_cost_variance
+FROM maine_eia JOIN weighted_standard_offer USING (grid_operator, year)
+"""
 
 
 @dataclass(frozen=True)
@@ -55,16 +63,18 @@ def build_models(
     as_of: dt.date = DEFAULT_AS_OF,
     view_name: str = COMPARISON_VIEW,
 ) -> BuildResult:
-    """Write the four model tables under target_dir, replacing earlier contents, and publish the view."""
+    """Write the four model tables under target_dir, replacing earlier contents, and publish them and
+    the comparison view by name, so that other sessions can read them."""
     spark = sales.sparkSession
-    path = {name: f"{target_dir}/{name}" for name in (
-        "maine_eia", "monthly_standard_offer", "monthly_load_and_rate_class", "weighted_standard_offer"
-    )}
-    suppliers = replace_table(models.supplier_sales(sales), path["maine_eia"])
-    monthly = replace_table(models.monthly_rates(changes, as_of), path["monthly_standard_offer"])
-    load_rates = replace_table(models.monthly_load_rates(monthly, load), path["monthly_load_and_rate_class"])
-    benchmark = replace_table(models.annual_benchmark(load_rates), path["weighted_standard_offer"])
-    comparison = publish_view(models.rate_comparison(suppliers, benchmark), view_name)
+
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        return publish_table(df, f"{target_dir}/{name}", name)
+
+    suppliers = publish(models.supplier_sales(sales), "maine_eia")
+    monthly = publish(models.monthly_rates(changes, as_of), "monthly_standard_offer")
+    load_rates = publish(models.monthly_load_rates(monthly, load), "monthly_load_and_rate_class")
+    benchmark = publish(models.annual_benchmark(load_rates), "weighted_standard_offer")
+    comparison = publish_view(spark, view_name, COMPARISON_QUERY)
     counts = [
         ("maine_eia", suppliers.count()),
         ("monthly_standard_offer", monthly.count()),
@@ -75,6 +85,32 @@ def build_models(
     return BuildResult(counts, comparison)
 
 
+def _yearly_figures(spark: SparkSession, path: str, prefix: str) -> DataFrame:
+    """Rows and excess cost per year, as another session that knows only the view's name reads them."""
+    years = spark.newSession().table(COMPARISON_VIEW).groupBy("year")
+    figures = years.agg(F.count("*").alias(f"{prefix}_rows"), F.sum("res_cost_variance").alias(f"{prefix}_variance"))
+    figures.write.mode("overwrite").parquet(path)
+    return spark.read.schema(figures.schema).parquet(path)
+
+
+def republish_corrected_comparison(
+    sales: DataFrame, changes: DataFrame, load: DataFrame, target_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the models, then count revised sales by their latest load only, and compare the years.
+
+    Only the table of supplier sales is replaced; the published view follows it.
+    """
+    spark = sales.sparkSession
+    build_models(sales, changes, load, target_dir, as_of)
+    published = _yearly_figures(spark, f"{target_dir}/published_years", "published")
+    publish_table(models.supplier_sales(latest_load_per_key(sales)), f"{target_dir}/maine_eia", "maine_eia")
+    corrected = _yearly_figures(spark, f"{target_dir}/corrected_years", "corrected")
+    rows = lambda prefix: F.coalesce(f"{prefix}_rows", F.lit(0)).cast("bigint").alias(f"{prefix}_rows")
+    return published.join(corrected, "year", "full").select(
+        "year", rows("published"), "published_variance", rows("corrected"), "corrected_variance"
+    )
+
+
 def build_models_report(result: BuildResult) -> DataFrame:
     return _counts_frame(result.comparison.sparkSession, result.counts, "model")
 
@@ -150,6 +186,7 @@ __all__ = [
     "export_comparison_json",
     "refresh_and_compare",
     "refresh_staged_tables",
+    "republish_corrected_comparison",
     "snapshot_comparison",
     "staged_tables_report",
 ]

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffwise.config import DEFAULT_AS_OF, SalesKey
+from tariffwise.config import DEFAULT_AS_OF, PublishedDistricts, SalesKey
 from tariffwise.functions.dates import month_start
+from tariffwise.functions.text import contains_ignore_case
 from tariffwise.operators.measures import with_group_values
-
+from tariffwise.plans import models
 
 SALES_COLUMNS = (
     "year",
@@ -163,3 +164,32 @@ def sales_null_profile(sales: DataFrame) -> DataFrame:
     )
 
 
+
+
+def rate_schedule_audit(
+    published: DataFrame, changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF, districts: PublishedDistricts = PublishedDistricts()
+) -> DataFrame:
+    """Published default rates per district and date beside the scheduled rate in effect, and how far it is off.
+
+    Pages name districts in their own ways and cut rates to a tenth of a cent, so a scheduled rate
+    less than 0.001 above the highest published one agrees with it.
+    """
+    district = F.coalesce(*[F.when(contains_ignore_case("utility", text), F.lit(name)) for text, name in districts.names])
+    ranges = (
+        published.filter("std_offer_rate IS NOT NULL")
+        .withColumn("district", district)
+        .filter("district IS NOT NULL")
+        .groupBy("district", "start_date")
+        .agg(F.min("std_offer_rate").alias("published_low"), F.max("std_offer_rate").alias("published_high"))
+    )
+    held = models.rate_intervals_weighted(changes, as_of).select(
+        F.col("utility").alias("district"), F.col("start_date").alias("since"), "end_date", F.col("std_offer_rate").alias("scheduled_rate")
+    )
+    p, h = ranges.alias("p"), held.alias("h")
+    includes = (F.col("p.district") == F.col("h.district")) & F.col("p.start_date").between(F.col("h.since"), F.col("h.end_date"))
+    scheduled = F.col("scheduled_rate")
+    off_by = F.greatest(F.col("published_low") - scheduled, scheduled - F.col("published_high"), F.lit(0.0))
+    return p.join(h, includes, "left").select(
+        "p.district", "p.start_date", "published_low", "published_high", "scheduled_rate",
+        F.when(scheduled.isNotNull(), F.round(off_by, 6)).alias("off_by"),
+    )

@@ -15,6 +15,7 @@ to the supplier rows, which are never shuffled for the join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,11 +64,13 @@ def exclude_names(
     return df.filter(keep & ~starts_with_any(name, prefixes))
 
 
-def supplier_sales(sales: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
+def supplier_sales(
+    sales: DataFrame, segment: SupplierSegment = SupplierSegment(), carried: Sequence[str] = ()
+) -> DataFrame:
     """Residential energy sales of competitive suppliers in the segment, with each row's unit price.
 
     Standard offer providers are removed by name. Nothing is aggregated; a missing balancing
-    authority counts as the default grid operator.
+    authority counts as the default grid operator. ``carried`` columns are passed on as they are.
     """
     kept = exclude_names(
         select_segment(sales, segment), "utility_name", segment.excluded_contains, segment.excluded_prefixes
@@ -82,16 +85,18 @@ def supplier_sales(sales: DataFrame, segment: SupplierSegment = SupplierSegment(
         sales_col.alias("sales_kwh"),
         nan_to_null(F.col("customers")).alias("customers"),
         safe_ratio(revenue_col, sales_col).alias("kwh_rate"),
+        *carried,
     )
 
 
 def rate_validity_intervals(changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each rate change with the date range it holds: to the day before the district's next change,
     or to ``as_of`` for the last one."""
-    return replicate(_weighted_intervals(changes, as_of)).select("utility", "start_date", "end_date", "std_offer_rate")
+    return replicate(rate_intervals_weighted(changes, as_of)).select("utility", "start_date", "end_date", "std_offer_rate")
 
 
-def _weighted_intervals(changes: DataFrame, as_of: dt.date) -> DataFrame:
+def rate_intervals_weighted(changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """rate_validity_intervals in weighted form: each distinct row once, with its number of copies in ``_copies``."""
     return weighted_validity_intervals(
         changes.select("start_date", "utility", "std_offer_rate"), ["utility"], "start_date", "std_offer_rate", as_of
     )
@@ -111,7 +116,7 @@ def monthly_rates_weighted(
     changes: DataFrame, as_of: dt.date = DEFAULT_AS_OF, grid: DistrictGrid = DistrictGrid()
 ) -> DataFrame:
     """monthly_rates in weighted form: each distinct row once, with its number of copies in ``_copies``."""
-    intervals = _weighted_intervals(changes, as_of)
+    intervals = rate_intervals_weighted(changes, as_of)
     return expand_months(intervals, "start_date", "end_date").select(
         "utility",
         map_values("utility", grid.operators, grid.default).alias("grid_operator"),
@@ -161,7 +166,7 @@ def annual_benchmark(load_rates: DataFrame) -> DataFrame:
     ).agg(weighted_mean("std_offer_rate", "small_load_daily_kwh").alias("weighted_standard_offer"))
 
 
-def rate_comparison(suppliers: DataFrame, benchmark: DataFrame) -> DataFrame:
+def rate_comparison(suppliers: DataFrame, benchmark: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each supplier sales row against its year's benchmark: excess cost in dollars.
 
     Inner join: rows whose (year, grid operator) has no benchmark row drop out. The
@@ -178,6 +183,7 @@ def rate_comparison(suppliers: DataFrame, benchmark: DataFrame) -> DataFrame:
         "kwh_rate",
         "weighted_standard_offer",
         cost_variance("kwh_rate", "weighted_standard_offer", "sales_kwh").alias("res_cost_variance"),
+        *carried,
     )
 
 

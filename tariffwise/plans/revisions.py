@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffwise.config import SalesKey
+from tariffwise.config import SalesKey, SupplierSegment
 from tariffwise.functions.numbers import nan_to_null
 from tariffwise.operators.measures import with_group_values
+from tariffwise.plans import models
 from tariffwise.plans.diagnostics import SALES_COLUMNS
 from tariffwise.sinks.tables import replace_partitions
 
@@ -56,6 +57,46 @@ def revision_impact(sales: DataFrame, key: Sequence[str] = SalesKey().columns) -
     )
 
 
+def headline_history(
+    sales: DataFrame,
+    benchmark: DataFrame,
+    segment: SupplierSegment = SupplierSegment(),
+    key: Sequence[str] = SalesKey().columns,
+) -> DataFrame:
+    """Per year of landing: the excess cost that the sales landed by its end added up to.
+
+    A row counts from the year in which it landed until its key's next later load. The excess cost
+    is summed by that span first, so what is repeated for each year is a small table.
+    """
+    rows = sales.select(*SALES_COLUMNS).filter("loaded_at IS NOT NULL").withColumn("load_year", F.year("loaded_at"))
+    years = rows.select("load_year").distinct()
+    # These columns are part of the key, so a key's loads stay or go together.
+    compared = rows.filter(
+        (F.col("state") == segment.state)
+        & (F.col("customer_type") == segment.customer_type)
+        & (F.col("service_type") == segment.service_type)
+    )
+    latest = with_group_values(compared, [*key, "load_year"], F.max("loaded_at").alias("_latest"))
+    latest = latest.filter(F.col("loaded_at") == F.col("_latest")).drop("_latest").distinct()
+    spans = with_group_values(latest, key, F.collect_set("load_year").alias("_loads"))
+    later = F.array_min(F.filter("_loads", lambda year: year > F.col("load_year")))
+    spans = spans.withColumn("next_load", later).drop("_loads")
+
+    carried = ["load_year", "next_load"]
+    costs = models.rate_comparison(models.supplier_sales(spans, segment, carried), benchmark, carried)
+    by_span = costs.groupBy(F.col("load_year").alias("from"), F.col("next_load").alias("until")).agg(
+        F.count("*").alias("n"), F.sum("res_cost_variance").alias("variance"), F.min("year").alias("low"), F.max("year").alias("high")
+    )
+    last = years.agg(F.max("load_year")).first()[0]
+    held = by_span.select("*", F.explode(F.sequence("from", F.coalesce(F.col("until") - 1, F.lit(last)))).alias("load_year"))
+    return years.join(held, "load_year", "left").groupBy("load_year").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("compared_rows"),
+        F.sum("variance").alias("total_variance"),
+        F.min("low").alias("min_year"),
+        F.max("high").alias("max_year"),
+    )
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
@@ -142,6 +183,7 @@ def landing_year(c: str = "loaded_at") -> Column:
 
 __all__ = [
     "BatchedTable",
+    "headline_history",
     "landing_year",
     "latest_load_per_key",
     "revision_impact",

@@ -35,10 +35,24 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a plan under a name; it is evaluated whenever the view is read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace the stored table at path and have every session find it in the catalog by name.
+
+    A table that already has the name keeps its files and points to the path from now on.
+    """
+    stored, spark = replace_table(df, path), df.sparkSession
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path, "parquet", stored.schema)
+    spark.catalog.refreshTable(name)
+    return stored
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a query over named tables; every session can read it, and each read evaluates it anew."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def export_json(df: DataFrame, path: str) -> None:
