@@ -1,6 +1,6 @@
 """Survey archives to workbook members.
 
-Each archive is one row ``(path, content)``; executors open it with ``zipfile`` and yield one
+Each archive is one row ``(path, content)``; executors open it and yield one
 row per member whose file name matches the pattern, in any subfolder of the archive. An
 archive that cannot be read yields a single row with the error and no content, so one bad
 download is reported instead of failing the job. An archive is one task; members are yielded
@@ -10,14 +10,14 @@ one is reported with an error row rather than silently skipped.
 
 from __future__ import annotations
 
-import io
 import re
-import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tariffwise.sources.workbooks import UNREADABLE, open_zip
+
 MEMBER_SCHEMA = "archive string, member string, content binary, error string"
 # Yearly sales workbooks inside the survey archives.
 SALES_MEMBER_PATTERN = r"Sales_Ult_Cust_[0-9]{4}\.xls"
@@ -31,7 +31,7 @@ def _members(batches: Iterator[pd.DataFrame], pattern: str, max_bytes: int) -> I
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                with open_zip(content) as archive:
                     for info in archive.infolist():
                         name = info.filename.rsplit("/", 1)[-1]
                         if info.is_dir() or not matcher.search(name):
@@ -40,7 +40,7 @@ def _members(batches: Iterator[pd.DataFrame], pattern: str, max_bytes: int) -> I
                             yield pd.DataFrame([(path, info.filename, None, "member too large")], columns=columns)
                             continue
                         yield pd.DataFrame([(path, info.filename, archive.read(info), None)], columns=columns)
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, RuntimeError, NotImplementedError) as exc:
+            except UNREADABLE as exc:
                 yield pd.DataFrame([(path, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
 
 

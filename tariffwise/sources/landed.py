@@ -6,9 +6,7 @@ cell of its own, and files that can't be read are reported as rows.
 
 from __future__ import annotations
 
-import io
 import re
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -16,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tariffwise.sources.archives import SALES_MEMBER_PATTERN
-from tariffwise.sources.workbooks import MIGRATION_SHEETS, ROWS_PER_BATCH, UNREADABLE, sheet_rows_or_error
+from tariffwise.sources.workbooks import MIGRATION_SHEETS, ROWS_PER_BATCH, UNREADABLE, open_zip, sheet_rows_or_error
 
 SALES, MIGRATION = "sales", "migration"
 COLUMNS = ["path", "workbook", "kind", "sheet", "sheet_no", "row_no", "cells", "error"]
@@ -30,7 +28,7 @@ def _workbooks(path: str, content: bytes | None) -> Iterator[tuple[str, str, Cal
     if not path.endswith(".zip"):
         yield path, MIGRATION, lambda: content
         return
-    with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+    with open_zip(content) as archive:
         for member in archive.infolist():
             if re.search(SALES_MEMBER_PATTERN, member.filename.rsplit("/", 1)[-1]):
                 yield member.filename, SALES, lambda: archive.read(member)

@@ -37,6 +37,18 @@ _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _DIMENSION = re.compile(rb"<(?:\w+:)?dimension\s[^>]*?ref=[\"']([A-Z0-9:]+)")
 
 
+def open_zip(content: bytes | None) -> zipfile.ZipFile:
+    """Open an archive or workbook; BadZipFile if it is damaged.
+
+    An archive that is cut short behind a member that is an archive itself, as workbooks are, would
+    open as that member. Its contents then don't begin where the file does.
+    """
+    opened = zipfile.ZipFile(io.BytesIO(content or b""))
+    if min((member.header_offset for member in opened.infolist()), default=0) > 0:
+        raise zipfile.BadZipFile("File is cut short")
+    return opened
+
+
 def column_index(letters: str) -> int:
     """0-based column of a cell reference's letters: A is 0, Z is 25, AA is 26."""
     n = 0
@@ -112,9 +124,9 @@ def _declared_width(book: zipfile.ZipFile, part: str) -> int:
     return _width(found.group(1).decode()) or 0 if found else 0
 
 
-def read_sheet_rows(content: bytes, wanted: Collection[str] | None, first_only: bool) -> Iterator[tuple[str, int, int, list]]:
+def read_sheet_rows(content: bytes | None, wanted: Collection[str] | None, first_only: bool) -> Iterator[tuple[str, int, int, list]]:
     """(sheet, sheet_no, row_no, cells) for the wanted sheets of one workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
+    with open_zip(content) as book:
         shared = _shared_strings(book)
         for sheet_no, (name, part) in enumerate(_sheets(book)):
             if first_only and sheet_no > 0:
@@ -156,7 +168,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None, firs
 def sheet_rows_or_error(content: bytes | None, wanted: Collection[str] | None, first_only: bool) -> Iterator[tuple]:
     """Rows of read_sheet_rows with a null error, or with the error alone where reading stops."""
     try:
-        for row in read_sheet_rows(content or b"", wanted, first_only):
+        for row in read_sheet_rows(content, wanted, first_only):
             yield *row, None
     except UNREADABLE as exc:
         yield None, None, None, None, f"{type(exc).__name__}: {exc}"
