@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tariffwise.session import checkpoint_dir
 
+SALTS = 16
+
 
 def components_by_shared_value(nodes: DataFrame, links: DataFrame, node: str, value: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -35,9 +37,13 @@ def components_by_shared_value(nodes: DataFrame, links: DataFrame, node: str, va
             F.col("component").alias("_before"),
             F.least(F.col("component"), F.coalesce(F.col("_offered"), F.col("component"))).alias("component"),
         )
+        # Labels that have a smaller label themselves; salts spread the nodes of a large component.
         parents = stepped.select(F.col(node).alias("component"), F.col("component").alias("_parent"))
+        moved = stepped.select("component").distinct().join(parents, "component").filter("_parent < component")
+        moved = moved.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         updated = (
-            stepped.join(parents, "component", "left")
+            stepped.withColumn("_salt", F.pmod(F.hash(node), F.lit(SALTS)))
+            .join(moved, ["component", "_salt"], "left")
             .select(
                 F.col(node),
                 F.least(F.col("component"), F.coalesce(F.col("_parent"), F.col("component"))).alias("component"),
