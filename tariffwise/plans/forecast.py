@@ -1,7 +1,7 @@
 """Forecasts for a year whose load is not yet known.
 
 Load: per district, each future month's small-class competitive load is the mean of the same
-calendar month over the last three years of history, scaled by how the last twelve months
+calendar month over the whole history, each year counting half as much as the one after it, scaled by how the last twelve months
 compare with the twelve before (a seasonal profile times a level ratio). Restated and
 repeated rows of a month are averaged first, so a restatement does not count twice.
 
@@ -26,7 +26,7 @@ from tariffwise.functions.numbers import safe_ratio
 from tariffwise.operators.measures import weighted_mean
 from tariffwise.plans.models import monthly_rates_weighted
 
-PROFILE_YEARS = 3
+YEAR_WEIGHT = 0.5
 METHOD = "seasonal mean x level ratio"
 
 
@@ -58,9 +58,9 @@ def load_forecast(
         "age", F.months_between("last_month", "month").cast("int")
     )
     profile = (
-        h.filter(F.col("age") < 12 * PROFILE_YEARS)
+        h.withColumn("_weight", F.pow(F.lit(YEAR_WEIGHT), F.floor(F.col("age") / 12)))
         .groupBy("utility", F.month("month").alias("calendar_month"))
-        .agg(F.avg("kwh").alias("seasonal_kwh"), F.count(F.lit(1)).alias("history_months"))
+        .agg(weighted_mean("kwh", "_weight").alias("seasonal_kwh"), F.count(F.lit(1)).alias("history_months"))
     )
     level = h.groupBy("utility").agg(
         safe_ratio(

@@ -21,6 +21,20 @@ def test_benchmark_forecast_is_close_on_held_out_years(spark, data_root):
             assert abs(r.predicted_weighted_standard_offer / r.weighted_standard_offer - 1) < 0.05, (year, r)
 
 
+def test_benchmark_forecast_without_the_years_own_changes(spark, data_root):
+    """Rates and load both end with the year before; the last rate carried forward misses by about a tenth."""
+    tables = os.path.join(data_root, "sf0.1")
+    load = spark.read.parquet(f"{tables}/district_load.parquet")
+    changes = spark.read.parquet(f"{tables}/rate_changes.parquet")
+    actual = models.annual_benchmark(models.monthly_load_rates(models.monthly_rates(changes), load))
+    for year in (2022, 2023, 2024):
+        known = changes.filter(F.col("start_date") < F.lit(dt.date(year, 1, 1)))
+        pairs = forecast.benchmark_forecast(known, load, year).join(actual, ["year", "grid_operator"]).collect()
+        assert pairs, year
+        for r in pairs:
+            assert abs(r.predicted_weighted_standard_offer / r.weighted_standard_offer - 1) < 0.12, (year, r)
+
+
 def test_load_forecast_beats_last_year_on_held_out_months(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     load = spark.read.parquet(f"{tables}/district_load.parquet")
