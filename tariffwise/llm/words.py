@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,15 +19,22 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode().lower())
 
 
-def word_frequencies(documents: DataFrame, text_column: str, words: Collection[bytes]) -> tuple[dict[bytes, int], int]:
-    """Number of documents that hold each of the given words, and of all documents."""
+def caseless_words_of(text: str | None) -> list[bytes]:
+    """The text's words in UTF-8, the same for upper and lower case of any alphabet; none for null."""
+    return words_of((text or "").casefold())
+
+
+def word_frequencies(
+    documents: DataFrame, text_column: str, words: Collection[bytes], split: Callable[[str | None], list[bytes]] = words_of
+) -> tuple[dict[bytes, int], int]:
+    """Number of documents that hold each of the given words, as split finds them, and of all documents."""
     wanted = frozenset(words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(wanted.intersection(words_of(text)))
+                seen.update(wanted.intersection(split(text)))
                 seen[b""] += 1
         if seen:
             yield pd.DataFrame({"word": [w.decode() for w in seen], "documents": list(seen.values())})
