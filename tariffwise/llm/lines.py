@@ -1,4 +1,4 @@
-"""Repeated lines, found through deletion neighbourhoods.
+"""Repeated lines: equal ones found by digest, near copies through deletion neighbourhoods.
 
 Two lines are near copies if one word inserted, deleted or replaced turns one into the other. Each
 line emits a key for each way to leave out one word. Lines of equal length that are equal without
@@ -12,6 +12,7 @@ the second half is the same.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,18 @@ from tariffwise.llm.storage import bound_batches, stored
 
 LEAST_WORDS = 8
 
+#: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
+def words_of_line(line: str) -> list[bytes]:
+    """Words between white space; in scripts written without it, each character counts as a word."""
+    return (line if line.isascii() else _UNSPACED.sub(r" \1 ", line)).encode().split()
+
+
 def _prefix_sums(words: list[bytes]) -> np.ndarray:
     """Polynomial hashes of the first 0, 1, ... words, as 64-bit numbers that wrap around."""
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)
@@ -38,7 +47,7 @@ def _prefix_sums(words: list[bytes]) -> np.ndarray:
 
 def half_keys(line: str) -> list[int]:
     """Keys of the line's halves, for partners of the same length and with one word more or less."""
-    words = line.encode().split()
+    words = words_of_line(line)
     count, found = len(words), []
     for shorter in (count - 1, count):
         head, tail = words[: shorter // 2], words[count - (shorter - shorter // 2) :]
@@ -49,7 +58,7 @@ def half_keys(line: str) -> list[int]:
 
 def deletion_keys(line: str) -> tuple[int, list[int], list[int]]:
     """Key of the whole line; keys of it without each word; the same with the word's place."""
-    words = line.encode().split()
+    words = words_of_line(line)
     sums = _prefix_sums(words)
     without = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(_INVERSE)
     places = np.arange(1, len(words) + 1, dtype=np.uint64) + np.uint64(len(words) << 32)
@@ -59,29 +68,29 @@ def deletion_keys(line: str) -> tuple[int, list[int], list[int]]:
 
 def one_word_apart(a: str, b: str) -> bool:
     """Whether the word edit distance of two lines is at most one."""
-    shorter, longer = sorted((a.split(), b.split()), key=len)
+    shorter, longer = sorted((words_of_line(a), words_of_line(b)), key=len)
     same = next((i for i, (x, y) in enumerate(zip(shorter, longer)) if x != y), len(shorter))
     if len(shorter) == len(longer):
         return shorter[same + 1 :] == longer[same + 1 :]
     return len(longer) == len(shorter) + 1 and shorter[same:] == longer[same + 1 :]
 
 
-def long_lines(text: str | None, least_words: int) -> Iterator[tuple[int, str]]:
-    """(place, line) of the lines with enough words, white space at their ends left out."""
+def filled_lines(text: str | None, least_words: int) -> Iterator[tuple[int, str, bool]]:
+    """(place, line, whether it has enough words) of the lines that aren't blank, white space at their ends left out."""
     for place, line in enumerate((text or "").split("\n")):
-        if len(line.encode().split()) >= least_words:
-            yield place, line.strip()
+        if line := line.strip():
+            yield place, line, len(words_of_line(line)) >= least_words
 
 
 MARKS = "array<struct<place:int,digest:binary,halves:array<long>>>"
 
 
 def _marks(text: Column, least_words: int) -> Column:
-    """Place, digest and half keys of each long line."""
+    """Place and digest of each line that isn't blank, and half keys of those with enough words."""
 
     @F.pandas_udf(MARKS)
     def of(texts: pd.Series) -> pd.Series:
-        found = ([(i, xxhash.xxh3_128_digest(line), half_keys(line)) for i, line in long_lines(t, least_words)] for t in texts)
+        found = ([(i, xxhash.xxh3_128_digest(line), half_keys(line) if long else []) for i, line, long in filled_lines(t, least_words)] for t in texts)
         return pd.Series([[{"place": i, "digest": d, "halves": h} for i, d, h in marks] for marks in found], dtype=object)
 
     return of(text)
@@ -90,7 +99,7 @@ def _marks(text: Column, least_words: int) -> Column:
 def _texts(text: Column, least_words: int) -> Column:
     @F.pandas_udf("array<struct<place:int,line:string>>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"place": i, "line": line} for i, line in long_lines(t, least_words)] for t in texts], dtype=object)
+        return pd.Series([[{"place": i, "line": line} for i, line, long in filled_lines(t, least_words) if long] for t in texts], dtype=object)
 
     return of(text)
 
@@ -132,8 +141,8 @@ def repeated_lines(
     """One row per document: (id, n_lines, dropped), dropped being the places of its repeated lines, from 0.
 
     A line is repeated if an equal one, white space at its ends aside, or a near copy occurs earlier,
-    by document id and then by place; null ids come first. Lines of fewer than least_words words never
-    are: headings, lists and blank lines repeat by nature. Rows that are equal in id and text are
+    by document id and then by place; null ids come first. Blank lines never are. Lines of fewer than
+    least_words words have no near copies, as one word is much of them; their equals are found. Rows that are equal in id and text are
     treated alike. A null text has no lines, an empty one has one. Other columns are ignored.
     """
     bound_batches(documents.sparkSession)

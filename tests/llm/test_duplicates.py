@@ -68,7 +68,14 @@ def test_repeated_lines(spark):
     ]
     documents = odd_documents(spark, texts)
     rows = {r["doc_id"]: (r["n_lines"], r["dropped"]) for r in lines.repeated_lines(documents).collect()}
-    assert rows == {0: (3, []), 1: (3, [0, 2]), 2: (1, [0]), 3: (1, []), 4: (2, [0, 1]), 5: (0, []), 6: (1, [])}
+    assert rows == {0: (3, []), 1: (3, [0, 1, 2]), 2: (1, [0]), 3: (1, []), 4: (2, [0, 1]), 5: (0, []), 6: (1, [])}
     left = documents.filter("doc_id = 1").select(lines.without_lines(F.col("text"), F.array(F.lit(0), F.lit(2))))
     assert left.first()[0] == "short"
     assert lines.repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_repeated_short_and_unspaced_lines(spark):
+    chinese, thai = "今天的天气很好我们去公园散步", "วันนี้อากาศดีมาก"
+    texts = [f"Contents\n\n{chinese}\n{thai}", f"Contents \n\n \n{chinese.replace('好', '冷')}\n{thai}", "Content\n散步\n公园"]
+    rows = {r["doc_id"]: r["dropped"] for r in lines.repeated_lines(odd_documents(spark, texts)).collect()}
+    assert rows == {0: [], 1: [0, 3, 4], 2: []}
