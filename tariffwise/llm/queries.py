@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwise.llm import bpe, decontaminate, exact, licenses, lines, quality, secrets, sharding, simhash, urls
+from tariffwise.llm import alignment, bpe, decontaminate, exact, jaccard, licenses, lines, quality, secrets, sharding, simhash, urls, whitening
 from tariffwise.llm.storage import bound_batches
 from tariffwise.sources.tables import scan_table
 
 SHARDS = 8
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+WHITENED_COMPONENTS = 16
 ACCEPTED_QUALITY = 0.3
 
 #: Sites that are known to be wanted or unwanted.
@@ -119,8 +121,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", found.alias("items")).withColumn("contaminated", F.size("items") > 0)
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +135,39 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's leading whitened components, with its distance from the mean and figures of the fit."""
+    embeddings = scan_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    vectors = embeddings.select("vec_id", whitening.grid_vector(F.col("embedding")).alias("x")).filter("x IS NOT NULL")
+    fit = whitening.fit_whitening(vectors, "x", WHITENED_COMPONENTS)
+    if fit is None:
+        columns = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return vectors.select("vec_id", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in columns.split(", ")))
+    # Null if a sum of squares is more than a long number holds.
+    from_mean = F.zip_with("x", F.lit(fit.sums), lambda x, total: x * fit.count - total)
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(fit.whitened(F.col("x"))).alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()), F.col("at")).alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's tokens by two tokenizers: how many, their groups, and how common their links are in the corpus."""
+    documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    aligned = alignment.aligned_texts(documents, "doc_id", "text", *map(vocabulary_path, ALIGNED_VOCABULARIES))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of word trigrams and the smallest document that links of nearly equal trigram sets reach."""
+    return jaccard.similar_documents(scan_table(spark, tables_dir, "documents", ["doc_id", "text"])).withColumnRenamed("n_ngrams", "n_shingles")
