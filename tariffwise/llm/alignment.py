@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tariffwise.llm.storage import bound_batches, stored
 
 PIECE = 1 << 16
-WORDS_KEPT = 500_000
-LONGEST_KEPT = 40
+#: Encoded words are forgotten when they have more characters than this together.
+CHARACTERS_KEPT = 3_000_000
 #: Pairs of ids that tasks hold with their counts; the others are joined.
 FREQUENT_PAIRS = 1 << 18
 
@@ -35,6 +35,22 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
+class _Ids:
+    """Lists of ids, one after another."""
+
+    def __init__(self, lists: list[list[int]]) -> None:
+        self.flat = np.fromiter(chain.from_iterable(lists), dtype=np.int32)
+        self.ends = np.cumsum([0, *map(len, lists)])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the ids' values in each list."""
+        return np.diff(np.append(0, np.cumsum(values[self.flat]))[self.ends])
+
+    def parts(self) -> Iterator[bytes]:
+        content, ends = self.flat.tobytes(), (4 * self.ends).tolist()
+        return (content[i:k] for i, k in pairwise(ends))
+
+
 class TokenPair(dict):
     """Token ids of words by a byte-level BPE vocabulary (A) and a SentencePiece model (B).
 
@@ -60,10 +76,8 @@ class TokenPair(dict):
     @cached_property
     def a_lengths(self) -> np.ndarray:
         """Bytes of each A token: a character of a byte-level entry stands for a byte."""
-        entries = self.models[0].get_vocab()
-        lengths = np.zeros(max(entries.values()) + 1, dtype=np.int64)
-        lengths[list(entries.values())] = [len(entry) for entry in entries]
-        return lengths
+        entries = {i: len(entry) for entry, i in self.models[0].get_vocab().items()}
+        return np.array([entries.get(i, 0) for i in range(max(entries) + 1)])
 
     @cached_property
     def b_bytes(self) -> list[bytes]:
@@ -80,24 +94,28 @@ class TokenPair(dict):
         """Whether no token reaches over a space between words."""
         return not any(b" " in b.lstrip(b" ") for b in self.b_bytes)
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        content = (" " + word).encode()
-        a = np.array(self.models[0].encode(" " + word, add_special_tokens=False).ids, dtype=np.int32)
-        b = self.models[1].encode(word)
-        same = self.a_lengths[a].sum() == len(content) and b"".join(self.b_bytes[i] for i in b) == content
-        found = (a.tobytes(), np.array(b, dtype=np.int32).tobytes()) if same else None
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = found
-        return found
-
-    def encoded(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids of a space and the text in A and in B; none for a text whose bytes differ from those of its tokens."""
-        words = list(map(self.__getitem__, BETWEEN_WORDS.split(text) if self.parted else [text])) if text else []
-        if None in words:
-            return b"", b""
-        return b"".join([w[0] for w in words]), b"".join([w[1] for w in words])
+    def learn(self, words: set[str]) -> None:
+        """Encode those of the words that aren't known yet."""
+        if sum(map(len, self)) > CHARACTERS_KEPT:
+            self.clear()
+        new = list(words - self.keys())
+        contents = [(" " + w).encode() for w in new]
+        length = np.array([len(c) for c in contents], dtype=np.int64)
+        a = _Ids([e.ids for e in self.models[0].encode_batch_fast([" " + w for w in new], add_special_tokens=False)])
+        b = _Ids(self.models[1].encode(new, num_threads=1))
+        same = (a.sums(self.a_lengths) == length) & (b.sums(self.b_lengths) == length)
+        if not same.all() or b"".join(map(self.b_bytes.__getitem__, b.flat.tolist())) != b"".join(contents):
+            same &= [b"".join([self.b_bytes[i] for i in np.frombuffer(ids, np.int32)]) == c for ids, c in zip(b.parts(), contents)]
+        self.update(zip(new, zip(a.parts(), b.parts())))
+        self.update((new[i], None) for i in np.flatnonzero(~same))
+
+    def encoded(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Ids of a space and each text in A and in B; none for a text whose bytes differ from those of its tokens."""
+        split = BETWEEN_WORDS.split if self.parted else lambda text: [text]
+        parts = [split(text) if text else [] for text in texts]
+        self.learn(set().union(*parts))
+        found = [list(map(self.__getitem__, part)) for part in parts]
+        return [(b"", b"") if None in ids else (b"".join([w[0] for w in ids]), b"".join([w[1] for w in ids])) for ids in found]
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, piece: int) -> Iterator[tuple[int, int]]:
@@ -120,9 +138,9 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarr
     """
     parts = []
     for (i, j), (next_i, next_j) in pairwise(merge_path(a, b, piece)):
-        ends = np.unique(np.concatenate([a[i:next_i], b[j:next_j]]))
+        ends = np.sort(np.concatenate([a[i:next_i], b[j:next_j]]), kind="stable")  # merges the two
         # An end that both have can fall to two pieces; the first one has the overlap.
-        ends = ends[ends > max(a[i - 1] if i else 0, b[j - 1] if j else 0)]
+        ends = ends[np.diff(ends, prepend=max(a[i - 1] if i else 0, b[j - 1] if j else 0)) > 0]
         at_a, at_b = i + np.searchsorted(a[i:next_i], ends), j + np.searchsorted(b[j:next_j], ends)
         parts.append((at_a, at_b, a[at_a] == b[at_b]))
     if not parts:
@@ -136,11 +154,11 @@ class Aligner:
     def __init__(self, tokens: TokenPair, piece: int = PIECE) -> None:
         self.tokens, self.piece = tokens, piece
         # Each id as it is written in groups: with more tokens of its list behind it, and as the last.
-        a, b = range(len(tokens.a_lengths)), range(len(tokens.b_lengths))
+        a, b = range(len(tokens.a_lengths)), range(len(tokens.b_bytes))
         self.written = [f"{i}{mark}" for ids, marks in ((a, ",|"), (b, ",;")) for i in ids for mark in marks]
 
     def align(self, texts: list[str | None]) -> pa.RecordBatch:
-        encoded = [self.tokens.encoded(text) for text in texts]
+        encoded = self.tokens.encoded(texts)
         (a, a_text), (b, b_text) = (self._joined([e[side] for e in encoded]) for side in (0, 1))
         a_ends, b_ends = np.cumsum(self.tokens.a_lengths[a]), np.cumsum(self.tokens.b_lengths[b])
         at_a, at_b, cut = overlaps(a_ends, b_ends, self.piece)
