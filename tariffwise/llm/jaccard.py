@@ -10,7 +10,7 @@ Documents with the same set are one node of the search. Candidates that share a
 compared by a second, short sketch, which rules out nearly all false ones, and then by their sets.
 Of a group of near copies not every pair is verified, since only the connected components are asked for:
 
-1. each node is verified against the first node that it shares a sketch word with;
+1. each node is verified against the first node of a posting, if near enough by the short sketch;
 2. each node still apart from others of its group is verified against the first that is near enough
    by the short sketch;
 3. every pair that is near enough and still apart is verified.
@@ -20,7 +20,7 @@ The last step covers all pairs that the others left open, so no link between com
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,7 @@ from tariffwise.operators.graph import components_by_shared_value
 
 BLOCK = 1024
 SHORT_SKETCH = 1024
-SKETCHED = "n_ngrams long, digest binary, keys array<long>, short binary"
+SKETCHED = "n_ngrams long, digest binary, keys array<long>, short array<long>"
 
 
 def ngram_hashes(text: str | None, words: int = 3) -> np.ndarray:
@@ -93,7 +93,7 @@ def _sketched(text: Column, words: int, bands: SizeBands) -> Column:
     def sketch(text: str | None) -> dict:
         hashes = ngram_hashes(text, words)
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        return {"n_ngrams": len(hashes), "digest": digest, "keys": bands.sketch_keys(hashes), "short": parity(hashes, SHORT_SKETCH).tobytes()}
+        return {"n_ngrams": len(hashes), "digest": digest, "keys": bands.sketch_keys(hashes), "short": parity(hashes, SHORT_SKETCH).view(np.int64)}
 
     @F.pandas_udf(SKETCHED)
     def of(texts: pd.Series) -> pd.DataFrame:
@@ -121,14 +121,13 @@ def similar_documents(
         raise ValueError("percent must be 1 to 100")
     bound_batches(documents.sparkSession)
     bands = SizeBands(percent)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = texts.select("id", _sketched(F.col("text"), words, bands).alias("s")).select("id", "s.*")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("place"))
+    rows = texts.select("id", "place", _sketched(F.col("text"), words, bands).alias("s")).select("id", "place", "s.*")
     rows = stored(rows.withColumn("node", F.monotonically_increasing_id()), "jaccard-sketches")
     sets = rows.filter("n_ngrams > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("node").alias("node"))
-    sets = stored(sets, "jaccard-sets")
-    near = _postings(rows.join(sets.select("node"), "node", "left_semi"))
-    contents = _contents(texts, rows, near, words)
-    components = _components(near, contents, bands, block)
+    sets = stored(sets, "jaccard-nodes")
+    nodes = rows.join(sets.select("node"), "node", "left_semi")
+    components = _components(_postings(nodes), lambda pairs: _verified(pairs, nodes, texts, words, percent), bands, block)
     linked = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     # Stored, so that the join below deals out both sides itself and can split a frequent set.
@@ -143,47 +142,49 @@ def _postings(nodes: DataFrame) -> DataFrame:
     Of sketch words that the same nodes share, one is kept.
     """
     keys = nodes.select("node", F.explode("keys").alias("posting"))
-    shared = keys.groupBy("posting").agg(
-        F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("all")
-    )
-    shared = shared.filter("members > 1").groupBy("members", "first", "last", "all").agg(F.min("posting").alias("posting"))
-    members = keys.join(shared.select("posting", "members", "first"), "posting")
-    return stored(members.join(nodes.select("node", F.col("n_ngrams").alias("size"), "short"), "node"), "jaccard-postings")
+    shared = keys.groupBy("posting").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    members = stored(keys.join(shared, "posting"), "jaccard-shared")
+    same = members.groupBy("posting", "first", "last").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    kept = same.groupBy("members", "first", "last", "all").agg(F.min("posting").alias("posting")).select("posting", "members")
+    sketches = nodes.select("node", F.col("n_ngrams").alias("size"), "short")
+    return stored(members.drop("last").join(kept, "posting").join(sketches, "node"), "jaccard-postings")
 
 
-def _contents(texts: DataFrame, rows: DataFrame, near: DataFrame, words: int) -> DataFrame:
-    """(node, hashes) of the nodes in postings; their texts are read again, as few documents have near copies."""
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (node, other) whose sets are linked.
 
+    Sets aren't kept, since few documents have near copies: those asked for are made again from their texts.
+    """
     @F.pandas_udf("struct<digest:binary,hashes:array<long>>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
         found = [ngram_hashes(t, words) for t in texts]
         return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(h.tobytes()) for h in found], "hashes": [h.view(np.int64) for h in found]})
 
-    wanted = stored(rows.join(near.select("node").distinct(), "node", "left_semi").select("node", "id", "digest"), "jaccard-wanted")
-    again = texts.join(wanted.select(F.col("id").alias("same")).distinct(), F.col("id").eqNullSafe(F.col("same")), "left_semi")
-    found = again.select(hashed("text").alias("h")).select("h.*").join(wanted.select("node", "digest"), "digest")
-    return stored(found.dropDuplicates(["node"]).select("node", "hashes"), "jaccard-contents")
+    pairs = stored(pairs, "jaccard-pairs")
+    asked = pairs.select("node").union(pairs.select("other")).distinct()
+    asked = stored(nodes.join(asked, "node", "left_semi").select("node", "place", "digest"), "jaccard-asked")
+    again = texts.join(asked.select("place").distinct(), "place", "left_semi").select(hashed("text").alias("h")).select("h.*")
+    sets = stored(again.dropDuplicates(["digest"]).join(asked.select("node", "digest"), "digest").select("node", "hashes"), "jaccard-sets")
+    others = sets.select(F.col("node").alias("other"), F.col("hashes").alias("theirs"))
+    common = F.size(F.array_intersect("hashes", "theirs"))
+    linked = 100 * common >= percent * (F.size("hashes") + F.size("theirs") - common)
+    return stored(pairs.join(sets, "node").join(others, "other").filter(linked).select("node", "other"), "jaccard-links")
 
 
-def _components(near: DataFrame, contents: DataFrame, bands: SizeBands, block: int) -> DataFrame:
+def _components(near: DataFrame, verified: Callable[[DataFrame], DataFrame], bands: SizeBands, block: int) -> DataFrame:
     """(node, component) of the nodes in postings."""
     nodes = near.select("node").distinct()
-    links = _verified(near.filter("node <> first").groupBy("node").agg(F.min("first").alias("other")), contents, bands)
+    firsts = near.filter("node = first").select("first", F.col("size").alias("their_size"), F.col("short").alias("theirs")).distinct()
+    differing = F.aggregate(F.zip_with("short", "theirs", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    few = differing * (100 + bands.percent) <= (F.col("size") + F.col("their_size")) * (100 - bands.percent)
+    pairs = near.filter("node <> first").join(firsts, "first").filter(few).groupBy("node").agg(F.min("first").alias("other"))
+    links = verified(pairs)
     for every in (False, True):
         components = components_by_shared_value(nodes, links.union(links.select("other", "other")).distinct(), "node", "other")
-        open_pairs = _near_and_apart(near.join(components, "node"), bands, block, every)
-        links = stored(links.union(_verified(open_pairs, contents, bands)), "jaccard-links")
+        links = stored(links.union(verified(_near_and_apart(near.join(components, "node"), bands, block, every))), "jaccard-links")
     return components_by_shared_value(nodes, links.union(links.select("other", "other")).distinct(), "node", "other")
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, bands: SizeBands) -> DataFrame:
-    """The pairs (node, other) whose sets are linked."""
-    others = contents.select(F.col("node").alias("other"), F.col("hashes").alias("theirs"))
-    common = F.size(F.array_intersect("hashes", "theirs"))
-    linked = 100 * common >= bands.percent * (F.size("hashes") + F.size("theirs") - common)
-    return stored(pairs.join(contents, "node").join(others, "other").filter(linked).select("node", "other"), "jaccard-links")
-
-
 def _near_and_apart(members: DataFrame, bands: SizeBands, block: int, every: bool) -> DataFrame:
     """Pairs (node, other) of a posting that are near by their short sketches and in different components.
 
@@ -207,7 +208,7 @@ def _near_and_apart(members: DataFrame, bands: SizeBands, block: int, every: boo
         for batch in batches:
             for group in batch["members"]:
                 node, size, component = (np.array([m[c] for m in group], dtype=np.int64) for c in ("node", "size", "component"))
-                short = np.frombuffer(b"".join([m["short"] for m in group]), dtype=np.uint64).reshape(len(group), -1)
+                short = np.stack([m["short"] for m in group]).view(np.uint64)
                 is_left = np.array([m["apart"] for m in group], dtype=bool)
                 order = np.flatnonzero(~is_left)
                 order = order[np.argsort(node[order])]
