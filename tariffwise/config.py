@@ -136,8 +136,11 @@ class PublishedDistricts:
 
 @dataclass(frozen=True)
 class LaunchLogRules:
-    """Category reduction for the launch event log."""
+    """Category reduction for the launch event log, and where its text form has what."""
 
+    log_name: str = "/launchlog.tsv"
+    # Columns with the date, the state code and the vehicle's name.
+    log_columns: tuple[str, str, str] = ("Launch_Date", "LVState", "LV_Type")
     # State codes with a display name; every other code, and a missing one, is 'Other'.
     state_names: tuple[tuple[str, str], ...] = (
         ("US", "United States"),
