@@ -23,8 +23,8 @@ from tariffwise.config import DEFAULT_AS_OF
 from tariffwise.plans import models, staging
 from tariffwise.plans.revisions import latest_load_per_key
 from tariffwise.sinks.tables import (
+    Publication,
     export_json,
-    publish_table,
     publish_view,
     read_json_records,
     replace_table,
@@ -62,18 +62,20 @@ def build_models(
     target_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     view_name: str = COMPARISON_VIEW,
+    publication: Publication | None = None,
 ) -> BuildResult:
-    """Write the four model tables under target_dir, replacing earlier contents, and publish them and
-    the comparison view by name, so that other sessions can read them."""
-    spark = sales.sparkSession
-
-    def publish(df: DataFrame, name: str) -> DataFrame:
-        return publish_table(df, f"{target_dir}/{name}", name)
+    """Write the four model tables under target_dir and publish them and the comparison view by name,
+    in place of earlier ones, so that other sessions can read them.
 
-    suppliers = publish(models.supplier_sales(sales), "maine_eia")
-    monthly = publish(models.monthly_rates(changes, as_of), "monthly_standard_offer")
-    load_rates = publish(models.monthly_load_rates(monthly, load), "monthly_load_and_rate_class")
-    benchmark = publish(models.annual_benchmark(load_rates), "weighted_standard_offer")
+    With a publication, the tables join those already written to it, and all are published together.
+    """
+    spark = sales.sparkSession
+    publication = publication or Publication(spark, target_dir)
+    suppliers = publication.write(models.supplier_sales(sales), "maine_eia")
+    monthly = publication.write(models.monthly_rates(changes, as_of), "monthly_standard_offer")
+    load_rates = publication.write(models.monthly_load_rates(monthly, load), "monthly_load_and_rate_class")
+    benchmark = publication.write(models.annual_benchmark(load_rates), "weighted_standard_offer")
+    publication.publish()
     comparison = publish_view(spark, view_name, COMPARISON_QUERY)
     counts = [
         ("maine_eia", suppliers.count()),
@@ -103,7 +105,9 @@ def republish_corrected_comparison(
     spark = sales.sparkSession
     build_models(sales, changes, load, target_dir, as_of)
     published = _yearly_figures(spark, f"{target_dir}/published_years", "published")
-    publish_table(models.supplier_sales(latest_load_per_key(sales)), f"{target_dir}/maine_eia", "maine_eia")
+    correction = Publication(spark, target_dir)
+    correction.write(models.supplier_sales(latest_load_per_key(sales)), "maine_eia")
+    correction.publish()
     corrected = _yearly_figures(spark, f"{target_dir}/corrected_years", "corrected")
     rows = lambda prefix: F.coalesce(f"{prefix}_rows", F.lit(0)).cast("bigint").alias(f"{prefix}_rows")
     return published.join(corrected, "year", "full").select(

@@ -1,8 +1,10 @@
 """Table writers. Every write either replaces a table of this library as a whole, or replaces
-single partitions of it, so a rerun on the same input leaves the same contents."""
+single partitions of it, so a rerun on the same input leaves the same contents. Tables that
+others read by name are replaced through a Publication."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +37,39 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Replace the stored table at path and have every session find it in the catalog by name.
+class Publication:
+    """Tables that are written first and become readable by name together, at the end.
 
-    A table that already has the name keeps its files and points to the path from now on.
+    Every table goes to a new folder under ``root``, and publishing makes its name point there. So a
+    run that stops before it publishes leaves the earlier tables as they were, and whoever began to
+    read an earlier version can finish. Earlier versions stay on disk until their owner removes them.
     """
-    stored, spark = replace_table(df, path), df.sparkSession
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(name, path, "parquet", stored.schema)
-    spark.catalog.refreshTable(name)
-    return stored
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root, self.version = spark, root.rstrip("/"), f"version-{uuid.uuid4().hex[:12]}"
+        self.written: dict[str, DataFrame] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Store df as the coming version of the named table; returns a scan of what was stored."""
+        self.written[name] = self.keep(df, name)
+        return self.written[name]
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate table of the run, which gets no name in the catalog."""
+        df.write.parquet(self._path(name))
+        return self.spark.read.schema(df.schema).parquet(self._path(name))
+
+    def publish(self) -> None:
+        """Have every session of the catalog find the written versions by name."""
+        for name, stored in self.written.items():
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self._path(name)}'")
+            else:
+                self.spark.catalog.createTable(name, self._path(name), "parquet", stored.schema)
+            self.spark.catalog.refreshTable(name)
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}/{self.version}"
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:

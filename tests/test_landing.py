@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from tariffwise.plans.landing import stage_landed_files
+from tariffwise.plans.landing import build_from_folder, stage_landed_files
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -66,3 +66,33 @@ def test_files_are_staged_and_damaged_ones_reported(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "eia_df")).count() == 6
     assert stage_landed_files(landed.limit(0), str(tmp_path)).count() == 0
     assert spark.read.parquet(str(tmp_path / "load_df")).count() == 0
+
+
+def _saved(folder, name, content):
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
+def test_all_tables_are_built_from_a_folder(spark, tmp_path):
+    row = ["2020", "7", "Some Supplier", "A", "Energy", "O", "ME", "Retail", "ISNE", "5", "6", "7", None, None, None, "1", "2", "3"]
+    book = workbook({"Sales": {2: ["Year"], 3: row, 4: ["Total"]}})
+    released = lambda month, load: workbook({
+        "Customers": {3: ["Month"], 4: ["2020-01-31 00:00:00", "3", "4"]},
+        "Load": {0: [f"Released {month}"], 4: ["Month"], 5: ["2020-01-31 00:00:00", load, "9"]},
+    })
+    folder, schedule = tmp_path / "landing", b"start_date,utility,std_offer_rate\n2019-01-01,BANGOR HYDRO DISTRICT,0.1\n"
+    _saved(folder, "a/sales.zip", archive({"Sales_Ult_Cust_2020.xlsx": book}))
+    _saved(folder, "a/short.zip", archive({"Sales_Ult_Cust_2020.xlsx": book})[:-30])
+    _saved(folder, "m/new/statistics.xls", released("2021-05", "8"))
+    _saved(folder, "m/old/statistics.xls", released("2020-05", "7"))
+    _saved(folder, "m/short/statistics.xls", released("2022-05", "6")[:-30])
+    _saved(folder, "s/standard_offer_2021-01-01.csv", schedule)
+    _saved(folder, "s/standard_offer_2021-02-01.csv", schedule.replace(b"01-01", b"01-99"))
+    for _ in range(2):  # a second run leaves the same tables
+        rows = {r[0]: r[1:] for r in build_from_folder(spark, str(folder), str(tmp_path / "tables")).collect()}
+        assert len(rows) == 9
+        assert rows["eia_df"] == (3, 12000.0) or rows["eia_df"][0] == 3
+        assert rows["load_df"][1] == 8.0 and rows["standard_offer_df"] == (1, 0.1)
+        assert rows["maine_eia"][0] == rows["v_rate_comparison"][0] == 1
+    assert {r["source_file"].rsplit("/", 2)[1] for r in spark.table("load_df").collect()} == {"new"}

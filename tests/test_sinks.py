@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from tariffwise.plans import builds
+from tariffwise.sinks.tables import Publication
 
 SCHEMA = builds.COMPARISON_SCHEMA
 
@@ -57,5 +58,22 @@ def test_build_models_rerun_replaces_tables_and_view_reads_comparison(spark, dat
     ]
     expected = models.comparison_from_inputs(sales, changes, load)
     assert_same_rows(spark.table("v_rate_comparison").toPandas(), expected.toPandas())
-    stored = spark.read.parquet(os.path.join(target, "monthly_standard_offer")).count()
+    stored = spark.table("monthly_standard_offer").count()
     assert stored == dict(second.counts)["monthly_standard_offer"] == models.monthly_rates(changes).count()
+
+
+def test_published_tables_are_replaced_together_and_stay_readable(spark, tmp_path):
+    one = Publication(spark, str(tmp_path))
+    for name in ("made_up_a", "made_up_b"):
+        one.write(spark.range(3), name)
+    assert not spark.catalog.tableExists("made_up_a")  # nothing can be read before all is written
+    one.publish()
+    reader = spark.table("made_up_a")  # begins to read before the next run
+    reader.count()
+    two = Publication(spark, str(tmp_path))
+    two.write(spark.range(5), "made_up_a")  # this run stops halfway
+    assert spark.newSession().table("made_up_a").count() == 3
+    two.write(spark.range(5), "made_up_b")
+    two.publish()
+    assert [spark.newSession().table(name).count() for name in ("made_up_a", "made_up_b")] == [5, 5]
+    assert reader.count() == 3
