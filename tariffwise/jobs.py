@@ -26,6 +26,7 @@ from tariffwise.plans import (
     pages,
     reports,
     revisions,
+    schedules,
     staging,
 )
 from tariffwise.session import run_dir, warehouse_dir
@@ -388,6 +389,21 @@ def normalize_launch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LAUNCH_SCHEMA).option("header", "true").option("escape", '"').csv(path)
 
 
+def launch_log_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads launch logs saved as tab-separated text, writes their events as CSV and reports every line."""
+    lines = launches.launch_log_lines(scan_table(spark, tables_dir, "text_files"), scan_table(spark, tables_dir, "vehicle_families"))
+    path = run_dir(spark, "launch_log_lines")
+    lines.write.parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
+    export_csv(lines.filter("problem IS NULL").drop("problem"), f"{warehouse_dir(spark)}/exports/launch_events_csv")
+    return lines
+
+
+def rate_schedule_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between saved versions of the rate schedule, since a past rate that is edited moves every figure."""
+    return schedules.schedule_edits(scan_table(spark, tables_dir, "text_files"))
+
+
 # Revisions and incremental refresh
 
 SALES_SCHEMA = (
@@ -421,7 +437,8 @@ def incremental_comparison_refresh(
 ) -> DataFrame:
     """Keeps a stored comparison current while sales land one landing year at a time.
 
-    Rate changes and load are fixed, so the benchmark is computed once and stored with the run.
+    Rate changes and load are fixed, so the benchmark is computed once and stored with the run. Each
+    landed row is compared on its own, so a batch adds its rows and touches no others.
     """
     root = store_dir or run_dir(spark, "incremental_comparison_refresh")
     benchmark = replace_table(_benchmark(spark, tables_dir, as_of), f"{root}/benchmark")
@@ -429,7 +446,7 @@ def incremental_comparison_refresh(
     def rebuild(rows: DataFrame) -> DataFrame:
         return models.rate_comparison(models.supplier_sales(rows), benchmark)
 
-    table = revisions.BatchedTable(
+    table = revisions.AppendedTable(
         spark,
         root,
         rebuild,

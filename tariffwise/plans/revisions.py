@@ -27,6 +27,9 @@ from tariffwise.plans.diagnostics import SALES_COLUMNS
 from tariffwise.sinks.tables import replace_partitions
 
 BATCH_COLUMN = "batch_id"
+PROGRESS_SCHEMA = "batch bigint, content string"
+#: Number under which rows without a batch are stored.
+NO_BATCH = -1
 
 
 def latest_load_per_key(sales: DataFrame, key: Sequence[str] = SalesKey().columns) -> DataFrame:
@@ -162,6 +165,16 @@ class BatchedTable:
         self.land(batch, F.lit(batch_id))
         self.refresh(batch)
 
+    def merged_batches(self) -> dict[int | None, str]:
+        """What each batch held when it was merged, by its number."""
+        stored = _read_or_none(self.spark, f"{self.root}/progress/*", PROGRESS_SCHEMA)
+        return {row["batch"]: row["content"] for row in stored.collect()} if stored is not None else {}
+
+    def record(self, batch_id: int | None, content: str) -> None:
+        """Note that a batch is merged, in a folder of its own, which a retry replaces."""
+        done = self.spark.createDataFrame([(batch_id, content)], PROGRESS_SCHEMA)
+        done.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/{NO_BATCH if batch_id is None else batch_id}")
+
     def current(self) -> DataFrame:
         stored = _read_or_none(self.spark, self.current_path, self.result_schema)
         if stored is None:
@@ -169,10 +182,31 @@ class BatchedTable:
         return stored.select(*self.result_columns)
 
 
-def run_in_batches(table: BatchedTable, sales: DataFrame, batch_of: Column) -> DataFrame:
-    """Land all rows under their batches in one pass, then recompute each touched group once."""
-    table.land(sales, batch_of)
-    table.refresh(sales)
+class AppendedTable(BatchedTable):
+    """A stored result in which every landed row gives rows of its own, so a batch only adds its part.
+
+    Each batch has a partition. Merging it again replaces exactly that one, and no other is read.
+    """
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.rebuild(batch).write.mode("overwrite").parquet(f"{self.current_path}/{BATCH_COLUMN}={batch_id}")
+
+
+def run_in_batches(table: BatchedTable, rows: DataFrame, batch_of: Column) -> DataFrame:
+    """Merge the rows batch by batch, in order, and return the stored result.
+
+    A batch that was merged before is passed over if it still has the same rows. So a run that
+    stopped goes on where it was, and a row that lands late has its batch merged again.
+    """
+    batches = rows.withColumn(BATCH_COLUMN, batch_of.cast("bigint"))
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    landed = batches.groupBy(BATCH_COLUMN).agg(F.concat_ws(":", F.count("*"), digest).alias("content"))
+    merged = table.merged_batches()
+    for batch_id, content in landed.orderBy(BATCH_COLUMN).collect():
+        if merged.get(batch_id) != content:
+            own = batches.filter(F.col(BATCH_COLUMN).eqNullSafe(F.lit(batch_id))).drop(BATCH_COLUMN)
+            table.merge(own, NO_BATCH if batch_id is None else batch_id)
+            table.record(batch_id, content)
     return table.current()
 
 
@@ -182,6 +216,7 @@ def landing_year(c: str = "loaded_at") -> Column:
 
 
 __all__ = [
+    "AppendedTable",
     "BatchedTable",
     "headline_history",
     "landing_year",
