@@ -13,6 +13,7 @@ afterwards.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -32,9 +33,19 @@ CHARACTERS_KEPT = 3_000_000
 FREQUENT_PAIRS = 1 << 18
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Where byte-level BPE parts texts: English endings, letters, digits, other signs, white space.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = re.compile(r"<\|.+\|>")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, then those from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class _Ids:
     """Lists of ids, one after another."""
 
@@ -66,18 +77,22 @@ class TokenPair(dict):
 
     @cached_property
     def models(self) -> tuple:
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        a, b = Tokenizer.from_file(self.paths[0]), SentencePieceProcessor(model_file=self.paths[1])
-        a.encode_special_tokens = True
-        return a, b
+        with open(self.paths[0], encoding="utf-8") as file:
+            entries = json.load(file)["model"]["vocab"]
+        own = byte_alphabet()
+        # Entries with other characters are special tokens, whose strings are ordinary text here.
+        ranks = {bytes(own[c] for c in entry): i for entry, i in entries.items() if own.keys() >= set(entry) and not SPECIAL.fullmatch(entry)}
+        return tiktoken.Encoding("a", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=self.paths[1])
 
     @cached_property
     def a_lengths(self) -> np.ndarray:
-        """Bytes of each A token: a character of a byte-level entry stands for a byte."""
-        entries = {i: len(entry) for entry, i in self.models[0].get_vocab().items()}
-        return np.array([entries.get(i, 0) for i in range(max(entries) + 1)])
+        """Bytes of each A token."""
+        a = self.models[0]
+        lengths = {i: len(token) for i, token in ((a.encode_single_token(token), token) for token in a.token_byte_values())}
+        return np.array([lengths.get(i, 0) for i in range(max(lengths) + 1)])
 
     @cached_property
     def b_bytes(self) -> list[bytes]:
@@ -101,7 +116,8 @@ class TokenPair(dict):
         new = list(words - self.keys())
         contents = [(" " + w).encode() for w in new]
         length = np.array([len(c) for c in contents], dtype=np.int64)
-        a = _Ids([e.ids for e in self.models[0].encode_batch_fast([" " + w for w in new], add_special_tokens=False)])
+        encode = self.models[0].encode_ordinary
+        a = _Ids([encode(" " + w) for w in new])
         b = _Ids(self.models[1].encode(new, num_threads=1))
         same = (a.sums(self.a_lengths) == length) & (b.sums(self.b_lengths) == length)
         if not same.all() or b"".join(map(self.b_bytes.__getitem__, b.flat.tolist())) != b"".join(contents):

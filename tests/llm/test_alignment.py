@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tariffwise.llm import alignment
 from tests.llm.rows import odd_documents, sentences
@@ -30,8 +31,9 @@ def test_pieces_of_a_merge_give_all_overlaps(piece):
 
 def _walked(text, tokens):
     """Ids of both tokenizers for the whole text, groups and links, one token after another."""
-    a_model, b_model = tokens.models
-    a, b = a_model.encode(" " + text, add_special_tokens=False).ids, b_model.encode(text)
+    a_model = Tokenizer.from_file(tokens.paths[0])
+    a_model.encode_special_tokens = True
+    a, b = a_model.encode(" " + text, add_special_tokens=False).ids, tokens.models[1].encode(text)
     groups, links, i, j, a_end, b_end = [[[], []]], [], 0, 0, 0, 0
     while i < len(a) and j < len(b):
         links.append((a[i], b[j]))
