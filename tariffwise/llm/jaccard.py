@@ -163,7 +163,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     pairs = stored(pairs, "jaccard-pairs")
     asked = pairs.select("node").union(pairs.select("other")).distinct()
     asked = stored(nodes.join(asked, "node", "left_semi").select("node", "place", "digest"), "jaccard-asked")
-    again = texts.join(asked.select("place").distinct(), "place", "left_semi").select(hashed("text").alias("h")).select("h.*")
+    # Stored first, as Spark would otherwise make the sets of all texts and then drop most of them.
+    again = stored(texts.join(asked.select("place").distinct(), "place", "left_semi").select("text"), "jaccard-texts")
+    again = again.select(hashed("text").alias("h")).select("h.*")
     sets = stored(again.dropDuplicates(["digest"]).join(asked.select("node", "digest"), "digest").select("node", "hashes"), "jaccard-sets")
     others = sets.select(F.col("node").alias("other"), F.col("hashes").alias("theirs"))
     common = F.size(F.array_intersect("hashes", "theirs"))
