@@ -214,10 +214,13 @@ def _near_and_apart(members: DataFrame, bands: SizeBands, block: int, every: boo
                 is_left = np.array([m["apart"] for m in group], dtype=bool)
                 order = np.flatnonzero(~is_left)
                 order = order[np.argsort(node[order])]
+                pairs = [np.zeros((2, 0), dtype=np.int64)]
                 for i in np.flatnonzero(is_left):
                     differing = np.bitwise_count(short[order] ^ short[i]).sum(axis=1)
                     near = (differing <= bands.most_differing(size[order] + size[i])) & (component[order] != component[i])
                     found = node[order[near]][: None if every else 1]
-                    yield pd.DataFrame({"node": np.maximum(found, node[i]), "other": np.minimum(found, node[i])})
+                    pairs.append(np.stack([np.maximum(found, node[i]), np.minimum(found, node[i])]))
+                larger, smaller = np.concatenate(pairs, axis=1)
+                yield pd.DataFrame({"node": larger, "other": smaller})
 
     return groups.select("members").mapInPandas(compare, "node long, other long").distinct()
