@@ -64,22 +64,22 @@ def migration_file_link(pages: DataFrame) -> DataFrame:
 
 
 def rate_tables_from_pages(pages: DataFrame, rules: RatePageRules = RatePageRules()) -> DataFrame:
-    """Raw district rows of residential default-rate tables, with the table's effective-date text."""
+    """Raw district rows of residential default-rate tables, with the table's effective-date text.
+
+    A table whose first date header has no date text gives no rows, whatever later headers hold.
+    """
     rows = page_table_rows(pages)
     headers = F.col("headers")
     marker = rules.date_header
     date_header = F.get(F.filter(headers, lambda h: h.contains(marker)), 0)
-    as_of_text = F.when(
-        date_header.contains(f"{marker} "),
-        clean_text(F.regexp_replace(F.regexp_extract(date_header, f"(?s){marker} (.*)", 1), r"\*", "")),
-    )
+    as_of_text = clean_text(F.regexp_replace(F.regexp_extract(date_header, f"(?s){marker} (.*)", 1), r"\*", ""))
     rate_column = F.array_max(
         F.transform(headers, lambda h, i: F.when(h.rlike(f"(?i)({rules.rate_header_pattern})"), i))
     )
     prefixes = "|".join(rules.district_prefixes)
     district_row = F.exists("cells", lambda c: c.rlike(f"(?i)^({prefixes})"))
     qualified = rows.filter(
-        F.col("first_p").ilike(f"%{rules.title}%") & F.exists(headers, lambda h: h.contains(marker))
+        F.col("first_p").ilike(f"%{rules.title}%") & date_header.contains(f"{marker} ")
     ).withColumn("_rate_col", rate_column)
     return qualified.filter(F.col("_rate_col").isNotNull() & district_row).select(
         "page_id",

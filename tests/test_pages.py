@@ -134,3 +134,12 @@ def test_latest_page_per_url(spark):
     df = spark.createDataFrame(rows, "page_id bigint, url string, html string, fetched_at timestamp")
     got = sorted(tuple(r)[:3] for r in pages.latest_page_per_url(df).collect())
     assert got == [(3, "u1", "c"), (4, "u2", "d")]
+
+
+def test_tables_without_date_text_give_no_rows(page_frame):
+    table = """<table><tr><td><p>RESIDENTIAL ELECTRICITY RATES IN MAINE</p></td></tr>
+    <tr><th>District</th>{}<th>Supply Rate</th></tr><tr><td>Emera Maine</td><td></td><td>8.5</td><td>9.5</td></tr></table>"""
+    headers = ["<th>As of</th>", "<th>As of</th><th>As of 1/5/2024</th>", "<th>As of 1/5/2024</th>", "<th>As of 1/5/2024</th><th>As of</th>"]
+    df = page_frame([(i, BASE, table.format(h)) for i, h in enumerate(headers)])
+    got = sorted((r.page_id, r.as_of_text, r.rate_text) for r in pages.rate_tables_from_pages(df).collect())
+    assert got == [(2, "1/5/2024", "8.5"), (3, "1/5/2024", "9.5")]
