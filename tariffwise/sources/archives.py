@@ -1,11 +1,10 @@
 """Survey archives to workbook members.
 
-Each archive is one row ``(path, content)``; executors open it and yield one
-row per member whose file name matches the pattern, in any subfolder of the archive. An
-archive that cannot be read yields a single row with the error and no content, so one bad
-download is reported instead of failing the job. An archive is one task; members are yielded
-one at a time. A member must fit in one binary cell (Arrow arrays hold under 2 GiB); a larger
-one is reported with an error row rather than silently skipped.
+Each archive is one row ``(path, content)``. The task that opens it yields the members whose file
+name matches the pattern, in any subfolder of the archive, as numbered chunks of bounded size. So a
+member may be larger than a binary cell or a task's memory. What can't be read is reported instead of failing the job:
+a damaged member gives a row with its error, after the chunks read before the damage, and the
+archive's other members are still read; a damaged archive gives a single row without a member.
 """
 
 from __future__ import annotations
@@ -18,38 +17,41 @@ from pyspark.sql import DataFrame
 
 from tariffwise.sources.workbooks import UNREADABLE, open_zip
 
-MEMBER_SCHEMA = "archive string, member string, content binary, error string"
+COLUMNS = ["archive", "member", "chunk", "content", "error"]
+MEMBER_SCHEMA = "archive string, member string, chunk long, content binary, error string"
 # Yearly sales workbooks inside the survey archives.
 SALES_MEMBER_PATTERN = r"Sales_Ult_Cust_[0-9]{4}\.xls"
-# Largest decompressed member one binary cell can carry safely, in bytes.
-MAX_MEMBER_BYTES = 1024 * 1024 * 1024
-
-
-def _members(batches: Iterator[pd.DataFrame], pattern: str, max_bytes: int) -> Iterator[pd.DataFrame]:
-    matcher = re.compile(pattern)
-    columns = ["archive", "member", "content", "error"]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                with open_zip(content) as archive:
-                    for info in archive.infolist():
-                        name = info.filename.rsplit("/", 1)[-1]
-                        if info.is_dir() or not matcher.search(name):
-                            continue
-                        if info.file_size > max_bytes:
-                            yield pd.DataFrame([(path, info.filename, None, "member too large")], columns=columns)
-                            continue
-                        yield pd.DataFrame([(path, info.filename, archive.read(info), None)], columns=columns)
-            except UNREADABLE as exc:
-                yield pd.DataFrame([(path, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
-
-
-def unzip_members(
-    archives: DataFrame, pattern: str = SALES_MEMBER_PATTERN, max_bytes: int = MAX_MEMBER_BYTES
-) -> DataFrame:
-    """One row per matching archive member (archive, member, content), or one error row per bad archive."""
+CHUNK_BYTES = 64 * 1024 * 1024
+
+
+def _chunks(path: str, content: bytes | None, pattern: str, chunk_bytes: int) -> Iterator[tuple]:
+    try:
+        with open_zip(content) as archive:
+            for info in archive.infolist():
+                if info.is_dir() or not re.search(pattern, info.filename.rsplit("/", 1)[-1]):
+                    continue
+                try:
+                    with archive.open(info) as member:
+                        number, chunk = 0, member.read(chunk_bytes)
+                        while chunk or number == 0:  # an empty member has one empty chunk
+                            yield path, info.filename, number, chunk, None
+                            number, chunk = number + 1, member.read(chunk_bytes)
+                except UNREADABLE as exc:
+                    yield path, info.filename, None, None, f"{type(exc).__name__}: {exc}"
+    except UNREADABLE as exc:
+        yield path, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+def unzip_members(archives: DataFrame, pattern: str = SALES_MEMBER_PATTERN, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Chunks of the matching members of each archive, numbered from 0, and a row for each error.
+
+    A member's content is that of its chunks in order, if it has no row with an error.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _members(batches, pattern, max_bytes)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for row in _chunks(path, content, pattern, chunk_bytes):
+                    yield pd.DataFrame([row], columns=COLUMNS).astype({"chunk": "Int64"})
 
     return archives.select("path", "content").mapInPandas(run, MEMBER_SCHEMA)
