@@ -27,7 +27,6 @@ from tariffwise.sinks.tables import (
     export_json,
     publish_view,
     read_json_records,
-    replace_table,
 )
 
 COMPARISON_SCHEMA = (
@@ -129,15 +128,24 @@ class StagedTables:
 
 
 def refresh_staged_tables(
-    sales_rows: DataFrame, migration_rows: DataFrame, rate_schedule: DataFrame, target_dir: str
+    sales_rows: DataFrame,
+    migration_rows: DataFrame,
+    rate_schedule: DataFrame,
+    target_dir: str,
+    publication: Publication | None = None,
 ) -> StagedTables:
-    """Full refresh of the four staged tables; sales are stored partitioned by year. Nothing is deduplicated."""
-    sales = replace_table(staging.stage_sales(sales_rows), f"{target_dir}/eia_df", partition_by=["year"])
-    customers = replace_table(staging.stage_customers(migration_rows), f"{target_dir}/customers_df")
-    load = replace_table(staging.stage_load(migration_rows), f"{target_dir}/load_df")
-    schedule = replace_table(
-        rate_schedule.select("start_date", "utility", "std_offer_rate"), f"{target_dir}/standard_offer_df"
-    )
+    """Full refresh of the four staged tables; sales are stored partitioned by year. Nothing is deduplicated.
+
+    The tables are published by name once all four are written. With a publication, they are only
+    written, and whoever made it publishes them.
+    """
+    target = publication or Publication(sales_rows.sparkSession, target_dir)
+    sales = target.write(staging.stage_sales(sales_rows), "eia_df", ["year"])
+    customers = target.write(staging.stage_customers(migration_rows), "customers_df")
+    load = target.write(staging.stage_load(migration_rows), "load_df")
+    schedule = target.write(rate_schedule.select("start_date", "utility", "std_offer_rate"), "standard_offer_df")
+    if publication is None:
+        target.publish()
     counts = [
         ("eia_df", sales.count()),
         ("customers_df", customers.count()),
@@ -158,9 +166,13 @@ def refresh_and_compare(
     target_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Stage everything, then build every model from the staged tables; returns the comparison rows."""
-    staged = refresh_staged_tables(sales_rows, migration_rows, rate_schedule, f"{target_dir}/stage")
-    built = build_models(staged.sales, staged.rate_schedule, staged.load, f"{target_dir}/models", as_of)
+    """Stage everything, then build every model from the staged tables; returns the comparison rows.
+
+    Staged tables and models are published together, so a run that fails leaves the earlier ones.
+    """
+    publication = Publication(sales_rows.sparkSession, target_dir)
+    staged = refresh_staged_tables(sales_rows, migration_rows, rate_schedule, target_dir, publication)
+    built = build_models(staged.sales, staged.rate_schedule, staged.load, target_dir, as_of, publication=publication)
     return built.comparison
 
 

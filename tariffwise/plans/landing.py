@@ -13,7 +13,7 @@ from tariffwise.operators.measures import clean_sum
 from tariffwise.plans import staging
 from tariffwise.plans.builds import COMPARISON_VIEW, build_models
 from tariffwise.plans.schedules import latest_schedule
-from tariffwise.sinks.tables import Publication, replace_table
+from tariffwise.sinks.tables import Publication
 from tariffwise.sources.files import scan_files
 from tariffwise.sources.landed import MIGRATION, SALES, landed_sheet_rows
 
@@ -45,20 +45,21 @@ def _monthly(rows: DataFrame, layout: MigrationSheetLayout) -> DataFrame:
 
 
 def stage_landed_files(files: DataFrame, target_dir: str) -> DataFrame:
-    """Write eia_df, customers_df and load_df under target_dir, replacing earlier contents.
+    """Write eia_df, customers_df and load_df under target_dir and publish them by name, in place of earlier ones.
 
     Returns one row per workbook and table it feeds, with the rows staged from it and the sum of
     their main measure. Damaged files are reported as not readable and stage nothing, whatever
     could be read before the damage. Repeated keys stay. Each staged row names its source_file.
     """
-    decoded = replace_table(landed_sheet_rows(files), f"{target_dir}/sheet_rows")
-    books, sound = _workbooks_and_rows(decoded)
+    publication = Publication(files.sparkSession, target_dir)
+    books, sound = _workbooks_and_rows(publication.keep(landed_sheet_rows(files), "sheet_rows"))
     sales, migration = _rows_of(sound, SALES), _rows_of(sound, MIGRATION)
     staged = [
-        (SALES, "eia_df", "revenue", replace_table(staging.stage_sales(sales), f"{target_dir}/eia_df", ["year"])),
-        (MIGRATION, "customers_df", "cep_customers", replace_table(_monthly(migration, CUSTOMERS_SHEET), f"{target_dir}/customers_df")),
-        (MIGRATION, "load_df", "cep_load_mwh", replace_table(_monthly(migration, LOAD_SHEET), f"{target_dir}/load_df")),
+        (SALES, "eia_df", "revenue", publication.write(staging.stage_sales(sales), "eia_df", ["year"])),
+        (MIGRATION, "customers_df", "cep_customers", publication.write(_monthly(migration, CUSTOMERS_SHEET), "customers_df")),
+        (MIGRATION, "load_df", "cep_load_mwh", publication.write(_monthly(migration, LOAD_SHEET), "load_df")),
     ]
+    publication.publish()
     reports = []
     for kind, name, measure, table in staged:
         totals = table.groupBy("source_file").agg(F.count("*").alias("row_count"), clean_sum(measure).alias("control_total"))
@@ -90,7 +91,7 @@ def build_from_folder(spark: SparkSession, folder: str, target_dir: str, as_of:
     is_text = F.col("path").rlike(r"\.(csv|tsv)$")
     publication = Publication(spark, target_dir)
     books, sound = _workbooks_and_rows(publication.keep(landed_sheet_rows(files.filter(~is_text)), "sheet_rows"))
-    publication.write(staging.stage_sales(_rows_of(sound, SALES)), "eia_df")
+    publication.write(staging.stage_sales(_rows_of(sound, SALES)), "eia_df", ["year"])
     migration = _rows_of(sound, MIGRATION)
     readable = books.filter(f"readable AND kind = '{MIGRATION}'").select(F.col("source_file").alias("path"))
     releases = readable.join(staging.release_of_workbooks(migration), "path", "left")

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether the catalog lists the partitions of the tables that are created.
+LISTED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write df as the whole content of the Parquet table at path; returns a scan of what was stored."""
@@ -49,24 +52,53 @@ class Publication:
         self.spark, self.root, self.version = spark, root.rstrip("/"), f"version-{uuid.uuid4().hex[:12]}"
         self.written: dict[str, DataFrame] = {}
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.partitions: dict[str, list[str]] = {}
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store df as the coming version of the named table; returns a scan of what was stored."""
-        self.written[name] = self.keep(df, name)
+        self.partitions[name] = list(partition_by)
+        self.written[name] = self.keep(df, name, partition_by)
         return self.written[name]
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store an intermediate table of the run, which gets no name in the catalog."""
-        df.write.parquet(self._path(name))
-        return self.spark.read.schema(df.schema).parquet(self._path(name))
+        df.write.partitionBy(*partition_by).parquet(self._path(name))
+        return self.spark.read.schema(df.schema).parquet(self._path(name)).select(*df.columns)
 
     def publish(self) -> None:
-        """Have every session of the catalog find the written versions by name."""
+        """Have every session of the catalog find the written versions by name.
+
+        A name whose columns or partitions have changed is declared anew, and is missing for that
+        moment. Only tables over files outside the catalog's own folder are replaced like that.
+        """
         for name, stored in self.written.items():
+            partitions = self.partitions[name]
+            columns = [c for c in stored.schema if c.name not in partitions] + [stored.schema[c] for c in partitions]
+            layout = [(c.name, c.dataType.simpleString(), c.name in partitions) for c in columns]
             if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self._path(name)}'")
-            else:
-                self.spark.catalog.createTable(name, self._path(name), "parquet", stored.schema)
-            self.spark.catalog.refreshTable(name)
+                if layout == [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(name)]:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self._path(name)}'")
+                    self.spark.catalog.refreshTable(name)
+                    continue
+                if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is not a published table, so it is left as it is")
+                self.spark.sql(f"DROP TABLE {name}")
+            self._declare(name, layout)
+
+    def _declare(self, name: str, layout: list[tuple[str, str, bool]]) -> None:
+        """Create the name over its folder, whose partitions each reader finds for itself.
+
+        If the catalog listed them, they would go on pointing to the version they were found in.
+        """
+        columns = ", ".join(f"`{column}` {kind}" for column, kind, _ in layout)
+        parts = ", ".join(f"`{column}`" for column, _, is_partition in layout if is_partition)
+        partitioned = f"PARTITIONED BY ({parts})" if parts else ""
+        earlier = self.spark.conf.get(LISTED_PARTITIONS)
+        self.spark.conf.set(LISTED_PARTITIONS, "false")
+        try:
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION '{self._path(name)}'")
+        finally:
+            self.spark.conf.set(LISTED_PARTITIONS, earlier)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}/{self.version}"

@@ -63,9 +63,9 @@ def test_files_are_staged_and_damaged_ones_reported(spark, tmp_path):
     }
     for _ in range(2):  # a rerun leaves the same tables
         assert {tuple(r) for r in stage_landed_files(landed, str(tmp_path)).collect()} == expected
-        assert spark.read.parquet(str(tmp_path / "eia_df")).count() == 6
+        assert spark.newSession().table("eia_df").count() == 6
     assert stage_landed_files(landed.limit(0), str(tmp_path)).count() == 0
-    assert spark.read.parquet(str(tmp_path / "load_df")).count() == 0
+    assert spark.newSession().table("load_df").count() == 0
 
 
 def _saved(folder, name, content):

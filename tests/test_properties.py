@@ -1,6 +1,7 @@
 """Properties that must hold on any input: totals add up, shares sum to one, unpivots multiply
 rows exactly, results do not depend on partitioning, and reruns change nothing."""
 
+import glob
 import os
 import tempfile
 
@@ -62,11 +63,15 @@ def test_second_staging_run_changes_nothing(spark, data_root):
         target,
     )
     first = builds.refresh_staged_tables(*args)
-    assert any(name.startswith("year=") for name in os.listdir(os.path.join(target, "eia_df")))
+    assert glob.glob(os.path.join(target, "eia_df", "*", "year=*"))
     snapshot = first.sales.toPandas()
     second = builds.refresh_staged_tables(*args)
     assert first.counts == second.counts
     assert_same_rows(second.sales.select(*snapshot.columns).toPandas(), snapshot)
+    assert first.sales.count() == len(snapshot)  # who began with the first run's tables can finish
+    by_name = spark.newSession()
+    assert_same_rows(by_name.table("eia_df").select(*snapshot.columns).toPandas(), snapshot)
+    assert [(name, by_name.table(name).count()) for name, _ in second.counts] == second.counts
 
 
 rate = st.one_of(st.none(), st.floats(min_value=0.01, max_value=0.5, allow_nan=False))

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from tariffwise.plans import builds
 from tariffwise.sinks.tables import Publication
 
@@ -77,3 +79,26 @@ def test_published_tables_are_replaced_together_and_stay_readable(spark, tmp_pat
     two.publish()
     assert [spark.newSession().table(name).count() for name in ("made_up_a", "made_up_b")] == [5, 5]
     assert reader.count() == 3
+
+
+def test_partitioned_table_is_replaced_by_one_with_other_partitions(spark, tmp_path):
+    def publish(rows, partition_by):
+        run = Publication(spark, str(tmp_path))
+        run.write(spark.createDataFrame(rows, "year int, name string"), "made_up_years", partition_by)
+        run.publish()
+        return sorted((r.year, r.name) for r in spark.newSession().table("made_up_years").collect())
+
+    assert publish([(2020, "a"), (2021, None)], ["year"]) == [(2020, "a"), (2021, None)]
+    assert publish([(2021, "b"), (2022, "c")], ["year"]) == [(2021, "b"), (2022, "c")]
+    assert publish([], ["year"]) == []
+    assert publish([(2023, "d")], []) == [(2023, "d")]
+
+
+def test_publishing_leaves_tables_of_others_alone(spark, tmp_path):
+    spark.range(2).write.saveAsTable("made_up_owned")
+    run = Publication(spark, str(tmp_path))
+    run.write(spark.createDataFrame([("x",)], "name string"), "made_up_owned")
+    with pytest.raises(ValueError):
+        run.publish()
+    assert spark.table("made_up_owned").count() == 2
+    spark.sql("DROP TABLE made_up_owned")
