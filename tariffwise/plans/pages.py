@@ -68,7 +68,7 @@ def rate_tables_from_pages(pages: DataFrame, rules: RatePageRules = RatePageRule
 
     A table whose first date header has no date text gives no rows, whatever later headers hold.
     """
-    rows = page_table_rows(pages)
+    tables = page_table_rows(pages, rules.title, "|".join(rules.district_prefixes))
     headers = F.col("headers")
     marker = rules.date_header
     date_header = F.get(F.filter(headers, lambda h: h.contains(marker)), 0)
@@ -76,15 +76,13 @@ def rate_tables_from_pages(pages: DataFrame, rules: RatePageRules = RatePageRule
     rate_column = F.array_max(
         F.transform(headers, lambda h, i: F.when(h.rlike(f"(?i)({rules.rate_header_pattern})"), i))
     )
-    prefixes = "|".join(rules.district_prefixes)
-    district_row = F.exists("cells", lambda c: c.rlike(f"(?i)^({prefixes})"))
-    qualified = rows.filter(
-        F.col("first_p").ilike(f"%{rules.title}%") & date_header.contains(f"{marker} ")
-    ).withColumn("_rate_col", rate_column)
-    return qualified.filter(F.col("_rate_col").isNotNull() & district_row).select(
+    dated = tables.filter(date_header.contains(f"{marker} "))
+    rated = dated.select("page_id", "table_no", as_of_text.alias("as_of_text"), rate_column.alias("_rate_col"), "rows")
+    rows = rated.filter(F.col("_rate_col").isNotNull()).select("*", F.inline("rows"))
+    return rows.select(
         "page_id",
         "table_no",
-        as_of_text.alias("as_of_text"),
+        "as_of_text",
         clean_text(F.get(F.col("cells"), 0)).alias("utility"),
         clean_text(F.get(F.col("cells"), F.col("_rate_col"))).alias("rate_text"),
     )

@@ -9,8 +9,10 @@ never nest.
 * ``page_anchors``: one row per ``<a>`` with its attributes (common ones as columns, all of
   them as a map), absolute URL, and the index of the child node of the page's first
   ``<table>`` that contains it (text nodes count).
-* ``page_table_rows``: one row per ``<tr>`` of every table (nested rows included, as a
-  descendant search finds them), with the table's first ``<p>`` text and all its ``<th>`` texts.
+* ``page_table_rows``: the ``<tr>`` of tables (nested rows included, as a descendant search finds
+  them), with the table's first ``<p>`` text and all its ``<th>`` texts. Where tags aren't closed,
+  each row holds all cells after it and each cell all text after it. So the parser only notes where
+  they begin and end, and texts are cut out for the rows that were asked for.
 
 Pages are repartitioned by nothing: parsing is per row, so the scan's own partitions are
 used, and each Arrow batch is parsed page by page.
@@ -18,8 +20,11 @@ used, and each Arrow batch is parsed page by page.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -30,23 +35,42 @@ ANCHOR_SCHEMA = (
     "entity_type string, first_table_node int, attributes map<string,string>"
 )
 TABLE_ROW_SCHEMA = (
-    "page_id bigint, table_no int, first_p string, headers array<string>, tr_no int, cells array<string>"
+    "page_id bigint, table_no int, first_p string, headers array<string>, rows array<struct<tr_no:int,cells:array<string>>>"
 )
+# Table rows and characters of text that travel together.
+ROWS_TOGETHER = 500
+TEXT_TOGETHER = 4_000_000
+PARTS_PER_BATCH = 20
 
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen".split()
 )
 
 
-class _Element:
-    __slots__ = ("tag", "tables", "start", "slot", "rows")
+class _Span:
+    """Where an element's text, header cells, rows and cells begin and end among those of its page."""
 
-    def __init__(self, tag: str, tables: tuple[int, ...]):
-        self.tag = tag
-        self.tables = tables
-        self.start = 0
-        self.slot: list[tuple[list, int]] = []
-        self.rows: list = []
+    __slots__ = ("tag", "begin", "end", "first_p")
+
+    def __init__(self, tag: str, begin: tuple[int, int, int, int]):
+        self.tag, self.begin, self.end = tag, begin, begin
+        self.first_p: _Span | None = None
+
+    @property
+    def text(self) -> slice:
+        return slice(self.begin[0], self.end[0])
+
+    @property
+    def heads(self) -> slice:
+        return slice(self.begin[1], self.end[1])
+
+    @property
+    def rows(self) -> slice:
+        return slice(self.begin[2], self.end[2])
+
+    @property
+    def cells(self) -> slice:
+        return slice(self.begin[3], self.end[3])
 
 
 class _PageParser(HTMLParser):
@@ -54,17 +78,23 @@ class _PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[_Element] = []
+        self.stack: list[_Span] = []
         self.anchors: list[tuple] = []
-        self.tables: list[dict] = []
-        self.open_tables: list[int] = []
+        self.tables: list[_Span] = []
+        self.open_tables: list[_Span] = []
         self.first_table_depth: int | None = None
         self.first_table_done = False
         self.first_table_child = -1
         self.last_child_was_text = False
         self.texts: list[str] = []
-        self.open_rows: list[_Element] = []
-        self.rows: list[tuple] = []
+        self.length = 0
+        self.heads: list[_Span] = []
+        self.rows: list[_Span] = []
+        self.cells: list[_Span] = []
+
+    def _sizes(self) -> tuple[int, int, int, int]:
+        """Characters of text, header cells, rows and cells so far."""
+        return self.length, len(self.heads), len(self.rows), len(self.cells)
 
     # --- structure of the first table -------------------------------------------------
     def _at_first_table_level(self) -> bool:
@@ -108,30 +138,24 @@ class _PageParser(HTMLParser):
             )
         if tag in VOID_ELEMENTS:
             return
-        element = _Element(tag, tuple(self.open_tables))
+        element = _Span(tag, self._sizes())
         if tag == "table":
             if self.first_table_depth is None:
                 self.first_table_depth = len(self.stack)
-            self.tables.append({"first_p": None, "headers": [], "tr": 0})
-            element.tables = tuple(self.open_tables)
-            self.open_tables.append(len(self.tables) - 1)
-        elif tag in ("th", "td", "p"):
-            element.start = len(self.texts)
-            if tag == "th":
-                for t in element.tables:
-                    headers = self.tables[t]["headers"]
-                    headers.append(None)
-                    element.slot.append((headers, len(headers) - 1))
-            elif tag == "td":
-                for row in self.open_rows:
-                    row.rows.append(None)
-                    element.slot.append((row.rows, len(row.rows) - 1))
-            elif tag == "p":
-                for t in element.tables:
-                    if self.tables[t]["first_p"] is None:
-                        self.tables[t]["first_p"] = element
+            self.tables.append(element)
+            self.open_tables.append(element)
+        elif tag == "th":
+            self.heads.append(element)
         elif tag == "tr":
-            self.open_rows.append(element)
+            self.rows.append(element)
+        elif tag == "td":
+            self.cells.append(element)
+        elif tag == "p":
+            # Tables around one that has its first paragraph have theirs as well.
+            for table in reversed(self.open_tables):
+                if table.first_p is not None:
+                    break
+                table.first_p = element
         self.stack.append(element)
 
     def handle_startendtag(self, tag, attrs):
@@ -149,6 +173,7 @@ class _PageParser(HTMLParser):
     def handle_data(self, data):
         self._new_child(True)
         self.texts.append(data)
+        self.length += len(data)
 
     def parse_marked_section(self, i, report=1):
         """A section with an unknown keyword is read as a comment."""
@@ -160,26 +185,12 @@ class _PageParser(HTMLParser):
     def handle_comment(self, data):
         self._new_child(False)
 
-    def _close(self, element: _Element) -> None:
+    def _close(self, element: _Span) -> None:
+        element.end = self._sizes()
         if element.tag == "table":
-            table_no = self.open_tables.pop()
+            self.open_tables.pop()
             if self.first_table_depth is not None and len(self.stack) == self.first_table_depth:
                 self.first_table_done = True
-            self.tables[table_no]["closed"] = True
-        elif element.tag in ("th", "td", "p"):
-            heads = [self.tables[t] for t in element.tables if self.tables[t]["first_p"] is element]
-            if element.slot or heads:  # no other element's text is asked for
-                text = "".join(self.texts[element.start:])
-                for target, index in element.slot:
-                    target[index] = text
-                for table in heads:
-                    table["first_p"] = text
-        elif element.tag == "tr":
-            self.open_rows.remove(element)
-            for t in element.tables:
-                table = self.tables[t]
-                self.rows.append((t, table["tr"], element.rows))
-                table["tr"] += 1
 
     def finish(self) -> None:
         self.close()
@@ -217,20 +228,31 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ).astype({"first_table_node": "Int32", "position": "int32", "page_id": "int64"})
 
 
-def _table_row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            parsed = parse_page(html)
-            for table_no, tr_no, cells in parsed.rows:
-                table = parsed.tables[table_no]
-                headers = ["" if h is None else h for h in table["headers"]]
-                out.append(
-                    (page_id, table_no, table["first_p"], headers, tr_no, ["" if c is None else c for c in cells])
-                )
-        yield pd.DataFrame(out, columns=["page_id", "table_no", "first_p", "headers", "tr_no", "cells"]).astype(
-            {"page_id": "int64", "table_no": "int32", "tr_no": "int32"}
-        )
+def table_rows(html: str | None, title: str, row_start: str) -> Iterator[tuple[int, str, list[str], list[dict]]]:
+    """(table number, first paragraph, headers, some of its rows) of the tables and rows asked for."""
+    page = parse_page(html)
+    text = "".join(page.texts)
+    starts = re.compile(row_start, re.IGNORECASE)
+    wanted = [i for i, cell in enumerate(page.cells) if starts.match(text, cell.text.start, cell.text.stop)]
+    for number, table in enumerate(page.tables):
+        first_p = text[table.first_p.text] if table.first_p else None
+        if first_p is None or title.lower() not in first_p.lower():
+            continue
+        headers = [text[head.text] for head in page.heads[table.heads]]
+        rows, size = [], 0
+        for tr_no, row in enumerate(page.rows[table.rows]):
+            at = bisect_left(wanted, row.cells.start)
+            if at == len(wanted) or wanted[at] >= row.cells.stop:
+                continue
+            # No header stands above further cells.
+            cells = [text[cell.text] for cell in page.cells[row.cells.start : min(row.cells.stop, row.cells.start + max(1, len(headers)))]]
+            rows.append({"tr_no": tr_no, "cells": cells})
+            size += sum(map(len, cells))
+            if len(rows) == ROWS_TOGETHER or size > TEXT_TOGETHER:
+                yield number, first_p, headers, rows
+                rows, size = [], 0
+        if rows:
+            yield number, first_p, headers, rows
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
@@ -238,6 +260,18 @@ def page_anchors(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
 
 
-def page_table_rows(pages: DataFrame) -> DataFrame:
-    """One row per table row of every page, with the table's caption paragraph and header texts."""
-    return pages.select("page_id", "html").mapInPandas(_table_row_batches, TABLE_ROW_SCHEMA)
+def page_table_rows(pages: DataFrame, title: str, row_start: str) -> DataFrame:
+    """Rows of the tables whose first paragraph contains the title, with that paragraph and all header texts.
+
+    Only rows are given that have a cell whose text begins with the pattern ``row_start``; both tests
+    ignore case. A row's cells end where the table's headers do. Large tables are spread over several rows of the result.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pages_of_batch = zip(batch["page_id"], batch["html"])
+            parts = ((page_id, *part) for page_id, html in pages_of_batch for part in table_rows(html, title, row_start))
+            while out := list(islice(parts, PARTS_PER_BATCH)):
+                yield pd.DataFrame(out, columns=["page_id", "table_no", "first_p", "headers", "rows"])
+
+    return pages.select("page_id", "html").mapInPandas(run, TABLE_ROW_SCHEMA)

@@ -7,7 +7,7 @@ from tariffwise.functions.text import normalize_name
 from tariffwise.plans.builds import COMPARISON_SCHEMA, snapshot_comparison
 from tariffwise.plans.pages import page_anchor_inventory, rate_tables_from_pages
 from tariffwise.sinks.tables import replace_table
-from tariffwise.sources.html import absolute_url, parse_page
+from tariffwise.sources.html import absolute_url, parse_page, table_rows
 
 PAGE = """<![x bad section]><a href="http://[oops">broken</a><a href="/a">good</a>
 <table><tr><td><p>Residential Standard Offer Rates</p></td></tr>
@@ -30,8 +30,27 @@ def test_unclosed_paragraphs_parse_in_linear_time():
 
 
 def test_first_paragraph_of_a_table_is_read():
-    parsed = parse_page(PAGE)
-    assert parsed.tables[0]["first_p"] == "Residential Standard Offer Rates"
+    assert [first_p for _, first_p, _, _ in table_rows(PAGE, "standard OFFER", "versant")] == ["Residential Standard Offer Rates"]
+
+
+def test_open_rows_and_cells_parse_in_linear_time():
+    page = "<table><p>Rates</p><th>District<th>Rate" + "<tr><td>Some Power<td>1" * 20_000
+    began = time.process_time()
+    parsed = parse_page(page)
+    assert len(parsed.rows) == 20_000 and len(parsed.cells) == 40_000
+    assert not list(table_rows(page, "rates", "other"))
+    assert time.process_time() - began < 4
+    # Each open cell holds all text after it, so rows come in parts of bounded size.
+    parts = table_rows(page, "rates", "some power")
+    assert len(next(parts)[3]) < 100
+    began = time.process_time()
+    assert len(parse_page("<table><tr><td><p>x" * 20_000).tables) == 20_000
+    assert time.process_time() - began < 4
+
+
+def test_long_tables_come_in_parts():
+    page = "<table><p>Rates</p>" + "<tr><th>x</th><td>Some Power</td><td>1</td></tr>" * 1_200
+    assert [len(rows) for *_, rows in table_rows(page, "rates", "some")] == [500, 500, 200]
 
 
 def test_empty_tables_read_back_empty(spark, tmp_path):
