@@ -12,7 +12,6 @@ from tariffwise.functions.numbers import (
     whole_number,
 )
 from tariffwise.functions.text import (
-    as_of_text,
     clean_text,
     default_value,
     leading_rate,
@@ -22,7 +21,6 @@ from tariffwise.functions.text import (
 )
 
 __all__ = [
-    "as_of_text",
     "calendar_year",
     "clean_text",
     "cost_variance",

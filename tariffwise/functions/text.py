@@ -63,13 +63,6 @@ def clean_text(c, length: int | None = None) -> Column:
     return text
 
 
-def as_of_text(c, marker: str = "As of") -> Column:
-    """The text after 'As of ' in a header cell, asterisks removed and trimmed; null without it."""
-    found = F.regexp_extract(_col(c), f"{marker} (.*)", 1)
-    cleaned = F.trim(F.regexp_replace(found, r"\*", ""))
-    return F.when(_col(c).contains(f"{marker} "), cleaned)
-
-
 def leading_rate(c) -> Column:
     """Leading 'digits, point, one digit' of a rate cell in cents, as dollars: '16.63' gives 0.166."""
     head = F.regexp_extract(_col(c), r"^([0-9]+\.[0-9])", 1)

@@ -218,11 +218,12 @@ def sales_without_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_load_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.unmatched_load_months(_load(spark, tables_dir), _monthly(spark, tables_dir, DEFAULT_AS_OF))
+    monthly = models.monthly_rates_weighted(_changes(spark, tables_dir), DEFAULT_AS_OF)
+    return diagnostics.unmatched_load_months(_load(spark, tables_dir), monthly)
 
 
 def rate_change_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.rate_change_overlaps(_monthly(spark, tables_dir, DEFAULT_AS_OF))
+    return diagnostics.rate_change_overlaps(models.monthly_rates_weighted(_changes(spark, tables_dir), DEFAULT_AS_OF))
 
 
 def duplicate_sales_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

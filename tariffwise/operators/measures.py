@@ -28,21 +28,11 @@ def weighted_mean(rate: str, weight: str) -> Column:
     return safe_ratio(numerator, F.sum(F.col(weight)))
 
 
-def weighted_rate(df: DataFrame, keys: Sequence[str], rate: str, weight: str, out: str) -> DataFrame:
-    """Load-weighted mean of a rate per group."""
-    return df.groupBy(*keys).agg(weighted_mean(rate, weight).alias(out))
-
-
 def clean_sum(c: str) -> Column:
     """Sum ignoring nulls and NaN; null when nothing is left."""
     return F.sum(nan_to_null(F.col(c)))
 
 
-def share(part: Column, whole: Column) -> Column:
-    """part / whole, null when either is null or the whole is 0."""
-    return safe_ratio(part, whole)
-
-
 def with_group_values(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Attach per-group aggregates to every row of the group (nulls in keys equal to each other).
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tariffwise.config import DEFAULT_AS_OF, PublishedDistricts, SalesKey
 from tariffwise.functions.dates import month_start
 from tariffwise.functions.text import contains_ignore_case
+from tariffwise.operators.intervals import COPIES
 from tariffwise.operators.measures import with_group_values
 from tariffwise.plans import models
 
@@ -66,11 +67,14 @@ def unmatched_load_months(load: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def rate_change_overlaps(monthly: DataFrame) -> DataFrame:
-    """District months under more than one rate row, where the benchmark counts load more than once."""
+    """District months under more than one rate row, where the benchmark counts load more than once.
+
+    monthly holds each rate row once, with its number of copies.
+    """
     return (
         monthly.groupBy("utility", "month")
         .agg(
-            F.count(F.lit(1)).alias("rate_rows"),
+            F.sum(COPIES).alias("rate_rows"),
             F.countDistinct("std_offer_rate").alias("distinct_rates"),
             F.min("std_offer_rate").alias("min_rate"),
             F.max("std_offer_rate").alias("max_rate"),

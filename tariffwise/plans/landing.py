@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffwise.config import CUSTOMERS_SHEET, DEFAULT_AS_OF, LOAD_SHEET, MigrationSheetLayout
 from tariffwise.operators.measures import clean_sum
+from tariffwise.operators.reshape import union_frames
 from tariffwise.plans import staging
 from tariffwise.plans.builds import COMPARISON_VIEW, build_models
 from tariffwise.plans.schedules import latest_schedule
@@ -75,7 +75,7 @@ def stage_landed_files(files: DataFrame, target_dir: str) -> DataFrame:
                 "control_total",
             )
         )
-    return reduce(DataFrame.unionByName, reports)
+    return union_frames(reports)
 
 
 def build_from_folder(spark: SparkSession, folder: str, target_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

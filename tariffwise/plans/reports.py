@@ -121,31 +121,22 @@ def price_trends(comparison: DataFrame, supplier: str | None = None) -> DataFram
     )
 
 
-def largest_supplier(comparison: DataFrame) -> DataFrame:
-    """One-row frame: the supplier with the largest non-null kWh total, ties to the smallest name."""
-    totals = (
-        comparison.groupBy("utility_name")
-        .agg(F.sum("sales_kwh").alias("_kwh"))
-        .filter(F.col("_kwh").isNotNull())
-    )
-    return totals.orderBy(F.col("_kwh").desc(), F.col("utility_name").asc()).limit(1).select("utility_name")
-
-
 def supplier_rate_trend(comparison: DataFrame, supplier: str | None = None) -> DataFrame:
     """One supplier's yearly mean price beside the mean default rate over that supplier's own rows.
 
-    Without a name, the supplier with the most kWh is chosen inside the plan; the chosen
-    name is a one-row frame, broadcast to the comparison rows.
+    Without a name, the supplier with the most kWh is taken, ties to the smallest name. It is chosen
+    from the yearly figures of all suppliers, so the comparison is read once.
     """
-    if supplier is None:
-        chosen = largest_supplier(comparison)
-    else:
-        chosen = comparison.sparkSession.createDataFrame([(supplier,)], "utility_name string")
-    rows = comparison.join(F.broadcast(chosen), "utility_name", "left_semi")
-    yearly = rows.groupBy(F.col("year").cast("int").alias("year")).agg(
+    rows = comparison if supplier is None else comparison.filter(F.col("utility_name") == supplier)
+    yearly = rows.groupBy("utility_name", F.col("year").cast("int").alias("year")).agg(
         F.avg("weighted_standard_offer").alias("benchmark_mean"),
         F.avg("kwh_rate").alias("supplier_mean"),
+        F.sum("sales_kwh").alias("_kwh"),
     )
+    if supplier is None:
+        years = F.collect_list(F.struct("year", "benchmark_mean", "supplier_mean")).alias("_years")
+        suppliers = yearly.groupBy("utility_name").agg(F.sum("_kwh").alias("_kwh"), years).filter("_kwh IS NOT NULL")
+        yearly = suppliers.orderBy(F.desc("_kwh"), "utility_name").limit(1).select(F.inline("_years"))
     measures = F.array(
         F.struct(
             F.lit(TREND_MEASURES[0]).alias("measure"),

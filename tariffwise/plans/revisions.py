@@ -46,14 +46,14 @@ def latest_load_per_key(sales: DataFrame, key: Sequence[str] = SalesKey().column
 def revision_impact(sales: DataFrame, key: Sequence[str] = SalesKey().columns) -> DataFrame:
     """Per year: keys revised by a later load, and their revenue in the first and the latest load."""
     rows = sales.select(*SALES_COLUMNS).distinct()
-    marked = with_group_values(rows, key, F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
-    revised = marked.filter(F.col("_first") != F.col("_last"))
-    revenue = nan_to_null(F.col("revenue"))
-    keys = revised.groupBy(*key).agg(
-        F.sum(F.when(F.col("loaded_at") == F.col("_first"), revenue)).alias("_before"),
-        F.sum(F.when(F.col("loaded_at") == F.col("_last"), revenue)).alias("_after"),
+    loads = rows.groupBy(*key, "loaded_at").agg(F.sum(nan_to_null(F.col("revenue"))).alias("_revenue"))
+    keys = loads.groupBy(*key).agg(
+        F.min("loaded_at").alias("_first"),
+        F.max("loaded_at").alias("_last"),
+        F.min_by("_revenue", "loaded_at").alias("_before"),
+        F.max_by("_revenue", "loaded_at").alias("_after"),
     )
-    return keys.groupBy("year").agg(
+    return keys.filter("_first != _last").groupBy("year").agg(
         F.count(F.lit(1)).alias("revised_keys"),
         F.sum("_before").alias("revenue_before"),
         F.sum("_after").alias("revenue_after"),

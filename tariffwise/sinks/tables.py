@@ -33,13 +33,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 class Publication:
     """Tables that are written first and become readable by name together, at the end.
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tariffwise.plans import models, reports
+from tariffwise.plans import diagnostics, models, reports
 
 AS_OF = dt.date(2021, 2, 15)
 CMP, BHD, MPS = "CENTRAL MAINE POWER CO.", "BANGOR HYDRO DISTRICT", "MAINE PUBLIC SERVICE"
@@ -184,3 +184,30 @@ def test_entries_and_exits_at_the_edges(spark):
         (2022, "C", "exit", 3.0),
         (2022, "D", "exit", None),
     ]
+
+
+def test_trend_takes_the_largest_supplier_and_ties_go_to_the_smallest_name(spark):
+    rows = [
+        (2020, "B", 0.1, 0.2, 4.0), (2020, "B", 0.3, None, None), (2021, "B", None, 0.4, 6.0),
+        (2020, "C", 0.9, 0.9, 10.0), (2020, "D", 0.9, 0.9, None), (2021, "E", 0.9, 0.9, 9.0),
+    ]
+    c = spark.createDataFrame(rows, "year long, utility_name string, kwh_rate double, weighted_standard_offer double, sales_kwh double")
+    trend = {(r.year, r.sort_order): r.value for r in reports.supplier_rate_trend(c).collect()}
+    assert trend == {(2020, 1): approx(0.2), (2020, 2): approx(0.2), (2021, 1): approx(0.4), (2021, 2): None}
+    assert reports.supplier_rate_trend(c.limit(0)).count() == 0
+
+
+def test_months_that_the_benchmark_drops_or_counts_twice(spark):
+    # One change repeated, one in the middle of a month, and a null rate.
+    changes = [(d("2020-11-01"), CMP, 0.1)] * 3 + [(d("2020-12-15"), CMP, 0.2), (d("2021-01-01"), BHD, None), (d("2021-01-01"), BHD, 0.3)]
+    monthly = models.monthly_rates_weighted(spark.createDataFrame(changes, CHANGES_SCHEMA), AS_OF)
+    found = {(r.utility, r.month.isoformat()): tuple(r)[2:] for r in diagnostics.rate_change_overlaps(monthly).collect()}
+    plain = models.monthly_rates(spark.createDataFrame(changes, CHANGES_SCHEMA), AS_OF).collect()
+    for key in {(r.utility, r.month.isoformat()) for r in plain}:
+        rates = [r.std_offer_rate for r in plain if (r.utility, r.month.isoformat()) == key]
+        known = [r for r in rates if r is not None]
+        assert found.get(key) == ((len(rates), len(set(known)), min(known), max(known)) if len(rates) > 1 else None), key
+    assert found[CMP, "2020-12-01"][1:] == (2, 0.1, 0.2)
+    load = [(d("2020-10-31"), CMP, "SMALL", 5.0, 9.0), (d("2020-10-31"), CMP, "LARGE", 2.0, 9.0), (d("2020-12-31"), CMP, "SMALL", 7.0, 9.0), (None, CMP, "SMALL", 1.0, 1.0), (d("2021-01-31"), MPS, "SMALL", None, 1.0)]
+    missing = diagnostics.unmatched_load_months(spark.createDataFrame(load, LOAD_SCHEMA), monthly).collect()
+    assert {tuple(r) for r in missing} == {(CMP, d("2020-10-01"), 2, 7.0), (MPS, d("2021-01-01"), 1, None)}

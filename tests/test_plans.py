@@ -34,3 +34,9 @@ def test_benchmark_is_broadcast_to_supplier_rows(spark, data_root):
 def test_no_window_holds_a_years_suppliers(spark, data_root):
     plan = _plan(jobs.supplier_kwh_share(spark, os.path.join(data_root, "sf0.001")))
     assert "windowspecdefinition(year" not in plan
+
+
+def test_sales_are_read_once(spark, data_root):
+    for name in ("supplier_rate_trend", "revision_impact"):
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+        assert plan.count("retail_sales.parquet") == 1, name
