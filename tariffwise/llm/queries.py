@@ -117,8 +117,8 @@ def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's benchmark passages, copied or paraphrased."""
     documents = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    found = decontaminate.leaked_items(documents, scan_table(spark, tables_dir, "benchmark"))
-    return documents.select("doc_id", found.alias("items")).withColumn("contaminated", F.size("items") > 0)
+    found = decontaminate.with_leaked_items(documents, scan_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.col("leaked_items").alias("items")).withColumn("contaminated", F.size("items") > 0)
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:

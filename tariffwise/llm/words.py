@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 
@@ -10,13 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words of lower-cased text: digits, a-z and everything outside ASCII.
-WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Words hold digits, letters and everything outside ASCII. Each byte is kept, A-Z as a-z, or becomes a space between words.
+WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
 def words_of(text: str | None) -> list[bytes]:
     """The text's words in UTF-8, A-Z as a-z; none for null."""
-    return WORD.findall((text or "").encode().lower())
+    return (text or "").encode().translate(WORD_BYTES).split()
 
 
 def caseless_words_of(text: str | None) -> list[bytes]:
