@@ -217,6 +217,16 @@ def sales_without_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.sales_without_benchmark(_suppliers(spark, tables_dir), _benchmark(spark, tables_dir, DEFAULT_AS_OF))
 
 
+def comparison_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.comparison_funnel(_sales(spark, tables_dir), _benchmark(spark, tables_dir, as_of))
+
+
+def survey_against_state_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sales record counts by its latest load, and each month of load by its latest release."""
+    suppliers = models.supplier_sales(revisions.latest_load_per_key(_sales(spark, tables_dir)))
+    return diagnostics.survey_against_state_load(suppliers, latest_load_by_release(spark, tables_dir))
+
+
 def unmatched_load_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = models.monthly_rates_weighted(_changes(spark, tables_dir), DEFAULT_AS_OF)
     return diagnostics.unmatched_load_months(_load(spark, tables_dir), monthly)

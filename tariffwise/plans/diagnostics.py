@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffwise.config import DEFAULT_AS_OF, PublishedDistricts, SalesKey
-from tariffwise.functions.dates import month_start
-from tariffwise.functions.text import contains_ignore_case
+from tariffwise.config import DEFAULT_AS_OF, DistrictGrid, PublishedDistricts, SalesKey, SupplierSegment
+from tariffwise.functions.dates import calendar_year, month_start
+from tariffwise.functions.numbers import safe_ratio, scale_units
+from tariffwise.functions.text import contains_ignore_case, default_value, map_values
 from tariffwise.operators.intervals import COPIES
-from tariffwise.operators.measures import with_group_values
+from tariffwise.operators.measures import clean_sum, with_group_values
 from tariffwise.plans import models
 
 SALES_COLUMNS = (
@@ -44,6 +45,53 @@ def _rules(checks: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
+def comparison_funnel(sales: DataFrame, benchmark: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
+    """Per year, where the staged sales rows end up: compared, or left out by a rule, the first that they fail.
+
+    Rows that pass all rules of supplier_sales but find no benchmark count as 'no_benchmark'. Rows are
+    summed by year, outcome and grid operator first, so only those few sums meet the benchmark.
+    """
+    rules = models.segment_rules(segment) | {
+        "utility_name": models.name_kept("utility_name", segment.excluded_contains, segment.excluded_prefixes)
+    }
+    failed = F.coalesce(*(F.when(~F.coalesce(rule, F.lit(False)), name) for name, rule in rules.items()))
+    operator = F.when(failed.isNull(), default_value("ba_code", segment.default_grid_operator))
+    sums = sales.groupBy(F.col("year").cast("bigint").alias("year"), failed.alias("_failed"), operator.alias("grid_operator")).agg(
+        F.count("*").alias("_rows"), clean_sum("sales_kwh").alias("_kwh"), clean_sum("revenue").alias("_revenue")
+    )
+    known = benchmark.select("year", "grid_operator", F.lit("compared").alias("_compared"))
+    outcome = F.coalesce("_failed", "_compared", F.lit("no_benchmark"))
+    return sums.join(known, ["year", "grid_operator"], "left").groupBy("year", outcome.alias("outcome")).agg(
+        F.sum("_rows").alias("row_count"), F.sum("_kwh").alias("sales_kwh"), F.sum("_revenue").alias("revenue")
+    )
+
+
+def survey_against_state_load(
+    suppliers: DataFrame, latest_load: DataFrame, grid: DistrictGrid = DistrictGrid()
+) -> DataFrame:
+    """Household kWh that suppliers report beside the small-class load that the state reports for them.
+
+    One row per year and grid operator found on either side, with the number of months that have load.
+    The small class also holds small businesses, so a share above 1 means that the sources disagree.
+    """
+    survey = suppliers.groupBy("year", "grid_operator").agg(F.sum("sales_kwh").alias("survey_kwh"))
+    small = latest_load.filter("customer_class = 'SMALL'")
+    load = small.groupBy(
+        calendar_year("month").alias("year"), map_values("utility", grid.operators, grid.default).alias("grid_operator")
+    ).agg(
+        F.sum(scale_units("cep_load_mwh", 1000.0)).alias("load_kwh"),
+        F.countDistinct(F.when(F.col("cep_load_mwh").isNotNull(), F.col("month"))).alias("months"),
+    )
+    return survey.join(load, ["year", "grid_operator"], "full").select(
+        "year",
+        "grid_operator",
+        "survey_kwh",
+        "load_kwh",
+        F.coalesce("months", F.lit(0)).cast("bigint").alias("months"),
+        safe_ratio("survey_kwh", "load_kwh").alias("survey_share"),
+    )
+
+
 def sales_without_benchmark(suppliers: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Supplier sales that the comparison drops because their year and grid operator have no benchmark."""
     keys = benchmark.select("year", "grid_operator")

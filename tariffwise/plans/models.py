@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffwise.config import DEFAULT_AS_OF, DistrictGrid, SupplierSegment
@@ -40,28 +41,38 @@ COMPARISON_COLUMNS = (
 )
 
 
+def segment_rules(segment: SupplierSegment = SupplierSegment()) -> dict[str, Column]:
+    """What a row of the segment meets, by the column tested: exact state, customer type and service
+    type (these reach the Parquet scan as pushed filters), ownership containing the marketer text in
+    any case, positive revenue (NaN and null fail)."""
+    return {
+        "state": F.col("state") == segment.state,
+        "ownership": contains_ignore_case("ownership", segment.ownership_contains),
+        "customer_type": F.col("customer_type") == segment.customer_type,
+        "service_type": F.col("service_type") == segment.service_type,
+        "revenue": nan_to_null(F.col("revenue")) > 0,
+    }
+
+
 def select_segment(sales: DataFrame, segment: SupplierSegment = SupplierSegment()) -> DataFrame:
-    """Rows of the segment: exact state, customer type and service type (these reach the Parquet
-    scan as pushed filters), ownership containing the marketer text in any case, positive revenue
-    (NaN and null fail)."""
-    return sales.filter(
-        (F.col("state") == segment.state)
-        & (F.col("customer_type") == segment.customer_type)
-        & (F.col("service_type") == segment.service_type)
-        & contains_ignore_case("ownership", segment.ownership_contains)
-        & (nan_to_null(F.col("revenue")) > 0)
-    )
+    """Rows that meet all rules of the segment."""
+    return sales.filter(reduce(Column.__and__, segment_rules(segment).values()))
 
 
-def exclude_names(
-    df: DataFrame, column: str, contains: tuple[str, ...], prefixes: tuple[str, ...]
-) -> DataFrame:
-    """Drop rows whose name contains or starts with any listed text, ignoring case; null names go too."""
+def name_kept(column: str, contains: tuple[str, ...], prefixes: tuple[str, ...]) -> Column:
+    """Whether a name neither contains nor starts with any listed text, ignoring case; false for null."""
     name = F.col(column)
     keep = name.isNotNull()
     for text in contains:
         keep = keep & ~contains_ignore_case(name, text)
-    return df.filter(keep & ~starts_with_any(name, prefixes))
+    return keep & ~starts_with_any(name, prefixes)
+
+
+def exclude_names(
+    df: DataFrame, column: str, contains: tuple[str, ...], prefixes: tuple[str, ...]
+) -> DataFrame:
+    """Drop rows whose name contains or starts with any listed text, ignoring case; null names go too."""
+    return df.filter(name_kept(column, contains, prefixes))
 
 
 def supplier_sales(
