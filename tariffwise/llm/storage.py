@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwise.session import run_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write df once to a new folder and return a scan of it.
-
-    Later steps read the table instead of computing df again, and lost executors cost only the
-    tasks they were running. The folder lies in the session's shared working folder.
-    """
-    path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tariffwise.session import stored
 
+__all__ = ["bound_batches", "hashed_sample", "stored"]
 
 BATCH_ROWS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"

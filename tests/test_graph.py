@@ -45,6 +45,14 @@ def test_long_chain_converges_to_the_smallest_node(spark):
     assert set(run(spark, nodes, links).values()) == {1}
 
 
+def test_many_rounds_fit_the_driver(spark):
+    # One chain in random order takes many rounds, and size estimates that multiply from round to round end the job.
+    nodes = list(range(3000))
+    random.Random(1).shuffle(nodes)
+    links = [(n, str(k + side)) for k, n in enumerate(nodes) for side in (0, 1)]
+    assert set(run(spark, nodes, links).values()) == {0}
+
+
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(1, 30), st.sampled_from("abcdefghij")), max_size=40), st.sets(st.integers(1, 30), min_size=1))
 def test_random_graphs_match_union_find(spark, links, extra):
