@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffwise.functions.text import normalize_name
 from tariffwise.operators.graph import components_by_shared_value
-from tariffwise.session import checkpoint_dir
+from tariffwise.session import stored
 
 
 def supplier_entity_clusters(sales: DataFrame) -> DataFrame:
@@ -16,15 +16,15 @@ def supplier_entity_clusters(sales: DataFrame) -> DataFrame:
     Returns one row per utility number: its cluster (the smallest number in it) and how many
     distinct normalized names its rows carry.
     """
-    # Each number's names once; checkpointed, since nodes, links and counts all start from them.
-    checkpoint_dir(sales.sparkSession)
+    # Each number's names once; stored, since nodes, links and counts all start from them.
     numbered = sales.filter(F.col("utility_number").isNotNull()).select("utility_number", "utility_name").distinct()
-    named = numbered.select("utility_number", normalize_name("utility_name").alias("name_key")).distinct().checkpoint()
+    named = stored(numbered.select("utility_number", normalize_name("utility_name").alias("name_key")).distinct(), "supplier-names")
     links = named.filter(F.col("name_key").isNotNull())
     nodes = named.select("utility_number").distinct()
     clusters = components_by_shared_value(nodes, links, "utility_number", "name_key")
     names = named.groupBy("utility_number").agg(F.countDistinct("name_key").alias("names"))
-    return clusters.join(names, "utility_number").select(
+    # Merge joins here and below: suppliers grow with the sales, so the driver should not hold them for a broadcast.
+    return clusters.join(names.hint("merge"), "utility_number").select(
         "utility_number", F.col("component").alias("cluster_id"), "names"
     )
 
@@ -43,6 +43,6 @@ def supplier_name_history(sales: DataFrame) -> DataFrame:
     )
     carried = names.groupBy("normalized_name").agg(F.countDistinct("utility_number").alias("numbers_with_name"))
     clusters = supplier_entity_clusters(sales).select("utility_number", "cluster_id")
-    return names.join(carried, "normalized_name").join(clusters, "utility_number").select(
+    return names.join(carried.hint("merge"), "normalized_name").join(clusters.hint("merge"), "utility_number").select(
         "utility_number", "utility_name", "normalized_name", "first_year", "last_year", "years", "numbers_with_name", "cluster_id"
     )

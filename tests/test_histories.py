@@ -1,6 +1,7 @@
 """Histories, audits and premiums on small rows whose results were worked out by hand. All rows are made up."""
 
 import datetime as dt
+import random
 
 from tariffwise.plans import analytics, builds, diagnostics, entities, revisions
 from tariffwise.plans.diagnostics import SALES_COLUMNS
@@ -70,6 +71,14 @@ def test_names_of_a_number_over_the_years(spark):
     }
 
 
+def test_names_that_link_a_long_chain_of_numbers(spark):
+    numbers = list(range(3000))
+    random.Random(1).shuffle(numbers)
+    rows = [{"utility_number": n, "utility_name": f"Power {k + side}"} for k, n in enumerate(numbers) for side in (0, 1)]
+    found = entities.supplier_name_history(sales_rows(spark, *rows)).groupBy("cluster_id").count().collect()
+    assert [tuple(r) for r in found] == [(0, 6000)]
+
+
 def test_choice_premium_needs_all_three_prices(spark):
     parts = [{}, {"service_type": "Delivery", "revenue": 5.0}, {"service_type": "Bundled", "revenue": 20.0, "ownership": "Municipal"}]
     odd = [{"revenue": float("nan")}, {"sales_kwh": float("inf")}, {"sales_kwh": 0.0}, {"ownership": None}, {"state": None}]
