@@ -1,42 +1,47 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Benchmark texts are cut into passages and weighted by TF-IDF, with word frequencies counted over all
-documents. A randomised singular value decomposition of the passages and of a sample of the corpus,
-whose products Spark sums over partitions of their rows, gives a latent space with fewer dimensions
-than passages. Words that occur with the same others lie close together there, so a stretch of a
+documents. A singular value decomposition of the passages and of every stretch of the corpus, whose
+product Spark sums over partitions of the documents, gives a latent space with fewer dimensions than
+passages. Words of passages have a column each; all others share OTHER_COLUMNS by their hash. Words that occur with the same others lie close together there, so a stretch of a
 document is near a passage, by cosine, also where it says the same in other words. As such a space
 blurs single words, stretches that share a run of words with a passage are looked up as well: every
 exact copy has one. Both are then verified: a longest common subsequence of words that covers most of
 the passage is a leak, and a somewhat shorter one, as in a paraphrase, is a leak if the passage's
 answer is there word for word.
 
-The benchmark is a set of queries against all documents. It is taken in blocks of passages, one pass
-over the documents each, so a task holds one block's model at a time however large the benchmark is:
-at most 32,000 words of passages and as many of the sample, with RANK numbers each (33 MB).
+The benchmark is a set of queries against all documents. It is taken in blocks of passages, three passes
+over the documents each (word counts, latent space, search), so a task holds one block's model at a time
+however large the benchmark is: at most 32,000 words of passages and OTHER_COLUMNS, with RANK numbers each (25 MB).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffwise.llm.storage import bound_batches, hashed_sample, stored
-from tariffwise.llm.words import caseless_words_of, word_frequencies
+from tariffwise.llm.storage import bound_batches, stored
+from tariffwise.llm.words import caseless_words_of
 
 PASSAGE_WORDS = 64
 LEAST_WORDS = 5
 BLOCK_PASSAGES = 500
-#: Documents that lend the latent space a stretch each.
-SAMPLED_DOCUMENTS = 1000
+#: Columns of the latent space that words outside the passages share.
+OTHER_COLUMNS = 1 << 14
+REMEMBERED_WORDS = 1 << 17
+#: All stretches of the corpus together shape the latent space as much as so many passages.
+CORPUS_WEIGHT = 1000
+#: Columns whose sums travel in one row.
+SUMMED_COLUMNS = 64
+PART_WORDS = 64 * PASSAGE_WORDS
 RANK = 128
 RUN = 3
 STEP = 16
@@ -78,30 +83,121 @@ def items_too_short(benchmark: DataFrame, text_column: str = "text") -> DataFram
     return benchmark.filter(F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)) < LEAST_WORDS)
 
 
-def latent_basis(spark: SparkSession, rows: list[tuple[list[int], list[float]]], terms: int, rank: int = RANK, seed: int = 0) -> np.ndarray:
-    """Leading right singular vectors, (terms, rank), of the sparse matrix with the given rows.
+class Columns(dict):
+    """Columns of the word matrix: one for each word of the passages, and OTHER_COLUMNS that all other words share."""
 
-    Randomised subspace iteration: each step multiplies the basis by the matrix and by its
-    transpose; tasks do so for their rows, and the driver adds up a partial product from each of a few tasks.
-    """
-    width = min(rank + 8, terms, len(rows))
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((terms, width)))[0]
-    table = spark.createDataFrame(rows, "at array<int>, weight array<double>").repartition(4)
+    def __init__(self, passages: list[Passage]) -> None:
+        super().__init__((w, i) for i, w in enumerate(sorted({w for p in passages for w in p.words})))
+        self.own = len(self)
+        self.count = self.own + OTHER_COLUMNS
+
+    def __missing__(self, word: bytes) -> int:
+        column = self.own + crc32(word) % OTHER_COLUMNS
+        # The words met first are mostly frequent ones; the others are worked out anew each time.
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = column
+        return column
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+
+
+def column_frequencies(documents: DataFrame, text_column: str, columns: Columns) -> tuple[np.ndarray, int]:
+    """Number of documents that hold a word of each column, and of all documents."""
 
-    def product(matrix: np.ndarray) -> np.ndarray:
-        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(matrix)
-            for batch in batches:
-                for at, weight in zip(batch["at"], batch["weight"]):
-                    total[at] += np.outer(weight, weight @ matrix[at])
-            yield pd.DataFrame({"total": [total.tobytes()]})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(columns.count + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                seen[np.unique(columns.of(caseless_words_of(text)))] += 1
+            seen[-1] += len(batch)
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"at": at, "documents": seen[at]})
 
-        return sum(np.frombuffer(r["total"]).reshape(matrix.shape) for r in table.mapInPandas(partial, "total binary").collect())
+    counts = documents.select(F.col(text_column).alias("text")).mapInPandas(count, "at long, documents long")
+    total = np.zeros(columns.count + 1, dtype=np.int64)
+    for row in counts.groupBy("at").agg(F.sum("documents").alias("n")).collect():
+        total[row["at"]] = row["n"]
+    return total[:-1], int(total[-1])
 
-    for _ in range(2):
-        basis = np.linalg.qr(product(basis))[0]
-    values, turn = np.linalg.eigh(basis.T @ product(basis))
-    return basis @ turn[:, np.argsort(-values)[:rank]]
+
+def gram_product(texts: Iterable[np.ndarray], rarity: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> int:
+    """Add to total the matrix multiplied by the TF-IDF rows of the texts' stretches, each of length 1, and by their transpose.
+
+    Returns the number of stretches, which have PASSAGE_WORDS words each.
+    """
+    count = 0
+    for terms in texts:
+        # Parts of a text bound memory.
+        for i in range(0, len(terms), PART_WORDS):
+            at, own = np.unique(terms[i : i + PART_WORDS], return_inverse=True)
+            stretches = -(-len(own) // PASSAGE_WORDS)
+            cells = np.arange(len(own)) // PASSAGE_WORDS * len(at) + own
+            weight = np.bincount(cells, minlength=stretches * len(at)).reshape(stretches, len(at)) * rarity[at]
+            weight = (weight / np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)).astype(matrix.dtype)
+            total[at] += weight.T @ (weight @ matrix[at])
+            count += stretches
+    return count
+
+
+def corpus_product(documents: DataFrame, text_column: str, columns: Columns, rarity: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, int]:
+    """The gram_product of all stretches of all documents, PASSAGE_WORDS words each, and their number.
+
+    Each task adds up its documents; the sums are added up by groups of columns, so the driver receives each once.
+    """
+    width = matrix.shape[1]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, count = np.zeros(matrix.shape, dtype=np.float32), 0
+        for batch in batches:
+            count += gram_product((columns.of(caseless_words_of(t)) for t in batch["text"]), rarity, matrix, total)
+        yield pd.DataFrame({"part": [-1], "total": [np.array([count], dtype=np.float64).tobytes()]})
+        for i in range(0, len(total), SUMMED_COLUMNS):
+            if (part := total[i : i + SUMMED_COLUMNS]).any():
+                yield pd.DataFrame({"part": [i], "total": [part.astype(np.float64).tobytes()]})
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, total in zip(batch["part"], batch["total"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(total)
+        yield pd.DataFrame({"part": list(sums), "total": [s.tobytes() for s in sums.values()]})
+
+    parts = documents.select(F.col(text_column).alias("text")).mapInPandas(partial, "part long, total binary")
+    product, count = np.zeros(matrix.shape), 0
+    for row in parts.repartition("part").mapInPandas(summed, "part long, total binary").toLocalIterator():
+        numbers = np.frombuffer(row["total"])
+        if row["part"] < 0:
+            count = int(numbers[0])
+        else:
+            product[row["part"] : row["part"] + SUMMED_COLUMNS] = numbers.reshape(-1, width)
+    return product, count
+
+
+def latent_basis(
+    documents: DataFrame, text_column: str, columns: Columns, passages: list[np.ndarray], rarity: np.ndarray, rank: int, seed: int = 0
+) -> np.ndarray:
+    """Leading right singular vectors, (columns, rank), of the word matrix of passages and corpus.
+
+    Subspace iteration that begins with the passages' own leading directions. Their product with the
+    corpus, taken once, turns them towards the words that occur in the same company.
+    """
+    width = min(rank + 8, len(passages))
+    basis = np.zeros((columns.count, width))
+    basis[: columns.own] = np.random.default_rng(seed).standard_normal((columns.own, width))
+    for _ in range(4):
+        product = np.zeros_like(basis)
+        gram_product(passages, rarity, basis, product)
+        basis = np.linalg.qr(product)[0]
+    product, count = corpus_product(documents, text_column, columns, rarity, basis.astype(np.float32))
+    product *= min(1.0, CORPUS_WEIGHT / max(count, 1))
+    gram_product(passages, rarity, basis, product)
+    # The matrix of products is nearly product @ inverse(basis.T @ product) @ product.T, whose leading vectors are taken.
+    core = basis.T @ product
+    values, turn = np.linalg.eigh((core + core.T) / 2)
+    kept = values > values[-1] * 1e-6
+    factor = product @ (turn[:, kept] / np.sqrt(values[kept]))
+    return np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
 
 
 def shared_subsequence(passage: list[bytes], stretch: list[bytes]) -> int:
@@ -124,27 +220,20 @@ def holds_run(words: list[bytes], run: list[bytes]) -> bool:
 class PassageIndex:
     """At most BLOCK_PASSAGES passages, by runs of words and by their places in a latent space."""
 
-    def __init__(
-        self, spark: SparkSession, passages: list[Passage], stretches: list[list[bytes]], frequency: dict[bytes, int], count: int
-    ) -> None:
+    def __init__(self, documents: DataFrame, text_column: str, passages: list[Passage]) -> None:
         # Stretches have a passage's length, rounded up, and a step more on account of where they begin.
         # Passages are in order of it, so those of one length are side by side.
         span_of = lambda p: -(-len(p.words) // STEP) + 1
         self.passages = passages = sorted(passages, key=span_of)
         self.distinct_words = [frozenset(p.words) for p in passages]
-        self.term = {w: i for i, w in enumerate(vocabulary(passages, stretches))}
-        rarity = np.log((2 + count) / (1 + np.array([frequency.get(w, 0) for w in self.term], dtype=float)))
-        rows = []
-        for words in [*(p.words for p in passages), *stretches]:
-            at, times = np.unique([self.term[w] for w in words if w in self.term], return_counts=True)
-            if len(at):
-                weight = times * rarity[at]
-                rows.append((at.tolist(), (weight / np.linalg.norm(weight)).tolist()))
+        self.columns = Columns(passages)
+        frequency, count = column_frequencies(documents, text_column, self.columns)
+        rarity = np.log((2 + count) / (1 + frequency))
+        ids = [self.columns.of(p.words) for p in passages]
         rank = max(1, min(RANK, len(passages) * 2 // 3))
-        basis = latent_basis(spark, rows, len(self.term), rank) * rarity[:, None]
-        # The last place stands for words that aren't known, which lead nowhere.
+        basis = latent_basis(documents, text_column, self.columns, ids, rarity, rank) * rarity[:, None]
+        # The last place stands for the room between texts, which leads nowhere.
         self.vectors = np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32)
-        ids = [self._terms_of(p.words) for p in passages]
         folded = np.array([self.vectors[at].sum(axis=0) for at in ids])
         self.directions = folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
         spans, starts, counts = np.unique([span_of(p) for p in passages], return_index=True, return_counts=True)
@@ -158,14 +247,11 @@ class PassageIndex:
         self.run_marks = np.zeros(1 << 20, dtype=bool)
         self.run_marks[self._mark_of(self.runs)] = True
 
-    def _terms_of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.term.get, words, repeat(len(self.term))), dtype=np.int64, count=len(words))
-
     def _runs_of(self, terms: np.ndarray) -> np.ndarray:
         """A number for each run of RUN words."""
         own = np.zeros(max(0, len(terms) - RUN + 1), dtype=np.int64)
         for i in range(RUN):
-            own = own * (len(self.term) + 1) + terms[i : i + len(own)]
+            own = own * (self.columns.count + 1) + terms[i : i + len(own)]
         return own
 
     def _mark_of(self, runs: np.ndarray) -> np.ndarray:
@@ -202,7 +288,7 @@ class PassageIndex:
 
     def likeness(self, passage: int, words: list[bytes]) -> float:
         """Cosine of a stretch and a passage in the latent space."""
-        folded = self.vectors[self._terms_of(words)].sum(axis=0)
+        folded = self.vectors[self.columns.of(words)].sum(axis=0)
         return float(folded @ self.directions[passage] / max(np.linalg.norm(folded), 1e-6))
 
     def find(self, texts: pd.Series) -> pd.Series:
@@ -212,9 +298,9 @@ class PassageIndex:
         # Texts are searched together, one after the other, each with room for the longest stretch.
         lengths = np.array([max(max(self.by_span), -(-len(words) // STEP)) * STEP for words in split], dtype=np.int64)
         begins = np.cumsum(lengths) - lengths
-        terms = np.full(lengths.sum(), len(self.term))
+        terms = np.full(lengths.sum(), self.columns.count)
         for begin, words in zip(begins.tolist(), split):
-            terms[begin : begin + len(words)] = self._terms_of(words)
+            terms[begin : begin + len(words)] = self.columns.of(words)
         ways = [self.overlapping(terms, begins), self.near(terms)] if split else []
         found = np.unique(np.concatenate([start * len(self.passages) + passage for passage, start in ways] or [begins]))
         start, passage = np.divmod(found, len(self.passages))
@@ -234,29 +320,6 @@ class PassageIndex:
             best[passage.item] = max(best.get(passage.item, (0.0, 0.0)), (shared, self.likeness(number, stretch)))
 
 
-def vocabulary(passages: list[Passage], stretches: list[list[bytes]]) -> list[bytes]:
-    """All words of the passages, and those of the corpus that several stretches hold."""
-    common = Counter(w for words in stretches for w in set(words))
-    return sorted({w for p in passages for w in p.words} | {w for w, n in common.items() if n > 1})
-
-
-def sampled_stretches(documents: DataFrame, text_column: str) -> list[list[bytes]]:
-    """A stretch of PASSAGE_WORDS words from each of about SAMPLED_DOCUMENTS texts, at a place that the text decides."""
-
-    @F.pandas_udf("string")
-    def stretch(texts: pd.Series) -> pd.Series:
-        def of(text: str) -> str:
-            words = caseless_words_of(text)
-            start = crc32(text.encode()) % max(1, len(words) - PASSAGE_WORDS + 1)
-            return b" ".join(words[start : start + PASSAGE_WORDS]).decode()
-
-        return texts.map(of)
-
-    texts = documents.select(F.col(text_column).alias("text")).filter("text != ''")
-    sample = hashed_sample(texts, ["text"], SAMPLED_DOCUMENTS).select(stretch("text").alias("words")).distinct()
-    return [row["words"].encode().split() for row in sample.sort("words").collect()]
-
-
 def with_leaked_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -273,15 +336,12 @@ def with_leaked_items(
     empty benchmark finds nothing. An item that is repeated in the benchmark counts once. A column named
     ``leaked_items`` is replaced.
     """
-    spark = documents.sparkSession
-    bound_batches(spark)
+    bound_batches(documents.sparkSession)
     none = F.array().cast(FOUND)
     passages = passages_of(benchmark, item_id_column, item_text_column, answer_column)
-    stretches, blocks = None, []
+    blocks = []
     while block := list(islice(passages, BLOCK_PASSAGES)):
-        stretches = sampled_stretches(documents, text_column) if stretches is None else stretches
-        frequency, count = word_frequencies(documents, text_column, vocabulary(block, stretches), caseless_words_of)
-        index = PassageIndex(spark, block, stretches, frequency, count)
+        index = PassageIndex(documents, text_column, block)
         rows = documents.select(F.sha2(text_column, 256).alias("_leaking_text"), _found_by(index, F.col(text_column)).alias("found"))
         blocks.append(stored(rows.filter(F.size("found") > 0).distinct(), "leaked-items"))
     if not blocks:

@@ -110,6 +110,22 @@ def test_paraphrases_in_other_words_are_found_by_the_latent_space(spark):
     assert sum(i in leaks.get(i, []) for i in range(60)) >= 54 and all(i < 60 for i in leaks)
 
 
+def test_every_stretch_of_the_corpus_shapes_the_latent_space(spark):
+    texts = [*sentences(1100, 70, seed=9), None, ""]
+    columns = decontaminate.Columns([decontaminate.Passage(0, text.encode().split(), []) for text in texts[:2]])
+    documents = odd_documents(spark, texts)
+    frequency, count = decontaminate.column_frequencies(documents, "text", columns)
+    terms = [columns.of(decontaminate.caseless_words_of(t)) for t in texts]
+    assert count == len(texts) and (frequency == np.bincount(np.concatenate([np.unique(t) for t in terms]), minlength=columns.count)).all()
+    rarity, matrix = np.log((2 + count) / (1 + frequency)), np.random.default_rng(0).standard_normal((columns.count, 3))
+    expected = np.zeros_like(matrix)
+    for stretch in (part for t in terms if len(t) for part in (t[:64], t[64:])):
+        weight = np.bincount(stretch, minlength=columns.count) * rarity
+        expected += np.outer(weight, weight @ matrix) / (weight @ weight)
+    product, stretches = decontaminate.corpus_product(documents, "text", columns, rarity, matrix)
+    assert stretches == 2200 and np.allclose(product, expected, atol=1e-3)
+
+
 def test_a_benchmark_of_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_PASSAGES", 3)
     items = sentences(7, 150, seed=8)
