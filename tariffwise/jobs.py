@@ -433,7 +433,7 @@ def upsert_sales_revisions(spark: SparkSession, tables_dir: str, store_dir: str
 
     Pass the store_dir of an earlier, stopped run to resume it; by default a new store is used.
     """
-    table = revisions.BatchedTable(
+    table = revisions.KeyedTable(
         spark,
         store_dir or run_dir(spark, "upsert_sales_revisions"),
         revisions.latest_load_per_key,
