@@ -81,6 +81,15 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{warehouse_dir(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
+def dealt_out(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt out by a column over the session's number of shuffle partitions, none of them merged.
+
+    For rows that take long for their size, as files do: merged by size, they would make about one task
+    for each core, and most cores would wait for the slowest.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once to a new folder and return a scan of it.
 

@@ -13,6 +13,7 @@ from itertools import islice
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tariffwise.session import dealt_out
 from tariffwise.sources.archives import SALES_MEMBER_PATTERN
 from tariffwise.sources.workbooks import MIGRATION_SHEETS, ROWS_PER_BATCH, UNREADABLE, open_zip, sheet_rows_or_error
 
@@ -66,4 +67,4 @@ def landed_sheet_rows(files: DataFrame) -> DataFrame:
                     yield pd.DataFrame(out, columns=COLUMNS)
 
     # Decoding a file takes far longer than moving it, so files are dealt out over tasks.
-    return files.select("path", "content").repartition("path").mapInPandas(run, SCHEMA)
+    return dealt_out(files.select("path", "content"), "path").mapInPandas(run, SCHEMA)

@@ -3,7 +3,10 @@
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tariffwise.plans.landing import build_from_folder, stage_landed_files
+from tariffwise.sources.landed import landed_sheet_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -96,3 +99,10 @@ def test_all_tables_are_built_from_a_folder(spark, tmp_path):
         assert rows["load_df"][1] == 8.0 and rows["standard_offer_df"] == (1, 0.1)
         assert rows["maine_eia"][0] == rows["v_rate_comparison"][0] == 1
     assert {r["source_file"].rsplit("/", 2)[1] for r in spark.table("load_df").collect()} == {"new"}
+
+
+def test_small_files_are_dealt_out_over_tasks(spark):
+    # Contents made up for the test: none can be read, and all would fit in one task by size.
+    files = spark.createDataFrame([(f"{i}.zip", b"x") for i in range(40)], "path string, content binary")
+    tasks = landed_sheet_rows(files).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
