@@ -155,17 +155,18 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
 
     Sets aren't kept, since few documents have near copies: those asked for are made again from their texts.
     """
-    @F.pandas_udf("struct<digest:binary,hashes:array<long>>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        found = [ngram_hashes(t, words) for t in texts]
-        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(h.tobytes()) for h in found], "hashes": [h.view(np.int64) for h in found]})
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [ngram_hashes(t, words) for t in batch["text"]]
+            yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(h.tobytes()) for h in found], "hashes": [h.view(np.int64) for h in found]})
 
     pairs = stored(pairs, "jaccard-pairs")
     asked = pairs.select("node").union(pairs.select("other")).distinct()
     asked = stored(nodes.join(asked, "node", "left_semi").select("node", "place", "digest"), "jaccard-asked")
     # Stored first, as Spark would otherwise make the sets of all texts and then drop most of them.
     again = stored(texts.join(asked.select("place").distinct(), "place", "left_semi").select("text"), "jaccard-texts")
-    again = again.select(hashed("text").alias("h")).select("h.*")
+    # Not a column function: the join below filters by digest, for which Spark would make each set twice.
+    again = again.mapInPandas(hashed, "digest binary, hashes array<long>")
     sets = stored(again.dropDuplicates(["digest"]).join(asked.select("node", "digest"), "digest").select("node", "hashes"), "jaccard-sets")
     others = sets.select(F.col("node").alias("other"), F.col("hashes").alias("theirs"))
     common = F.size(F.array_intersect("hashes", "theirs"))

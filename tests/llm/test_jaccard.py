@@ -1,6 +1,7 @@
 """Components of documents with similar n-grams against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -70,3 +71,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert jaccard.similar_documents(documents.limit(0)).count() == 0
     with pytest.raises(ValueError):
         jaccard.similar_documents(documents, percent=0)
+
+
+def test_sets_are_made_once_when_pairs_are_verified(spark, monkeypatch):
+    plans, stored = [], jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, purpose))
+    texts = ["one two three four five six", "one two three four five seven", "eight nine ten eleven"]
+    digests = [bytearray(jaccard.xxhash.xxh3_128_digest(jaccard.ngram_hashes(t).tobytes())) for t in texts]
+    nodes = spark.createDataFrame([(i, i, d) for i, d in enumerate(digests)], "node long, place long, digest binary")
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id long, text string, place long")
+    pairs = spark.createDataFrame([(1, 0), (2, 0)], "node long, other long")
+    assert [tuple(r) for r in jaccard._verified(pairs, nodes, rows, 3, 60).collect()] == [(1, 0)]
+    assert max(len(re.findall("ArrowEvalPython|MapInPandas", plan)) for plan in plans) == 1
