@@ -10,14 +10,15 @@ exact copy has one. Both are then verified: a longest common subsequence of word
 the passage is a leak, and a somewhat shorter one, as in a paraphrase, is a leak if the passage's
 answer is there word for word.
 
-The benchmark is a set of queries against all documents. It is taken in blocks of passages, three passes
-over the documents each (word counts, latent space, search), so a task holds one block's model at a time
-however large the benchmark is: at most 32,000 words of passages and OTHER_COLUMNS, with RANK numbers each (25 MB).
+The benchmark is a set of queries against all documents. It is taken in blocks of passages, so a task holds one
+block's model at a time however large the benchmark is: at most 32,000 words of passages, those of their answers
+and OTHER_COLUMNS, with RANK numbers each (25 MB). For each block the texts are split into words once and kept on
+disk as column numbers, which three passes read: word counts, latent space and search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -25,6 +26,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,11 @@ LEAST_WORDS = 5
 BLOCK_PASSAGES = 500
 #: Columns of the latent space that words outside the passages share.
 OTHER_COLUMNS = 1 << 14
-REMEMBERED_WORDS = 1 << 17
 #: All stretches of the corpus together shape the latent space as much as so many passages.
 CORPUS_WEIGHT = 1000
 #: Columns whose sums travel in one row.
 SUMMED_COLUMNS = 64
-PART_WORDS = 64 * PASSAGE_WORDS
+PART_WORDS = 16 * PASSAGE_WORDS
 RANK = 128
 RUN = 3
 STEP = 16
@@ -83,33 +84,43 @@ def items_too_short(benchmark: DataFrame, text_column: str = "text") -> DataFram
     return benchmark.filter(F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)) < LEAST_WORDS)
 
 
-class Columns(dict):
-    """Columns of the word matrix: one for each word of the passages, and OTHER_COLUMNS that all other words share."""
+class Columns:
+    """Columns of the word matrix: one for each word of the passages and answers, and OTHER_COLUMNS that all other words share."""
 
     def __init__(self, passages: list[Passage]) -> None:
-        super().__init__((w, i) for i, w in enumerate(sorted({w for p in passages for w in p.words})))
-        self.own = len(self)
+        words = sorted({w for p in passages for w in (*p.words, *p.answer)})
+        self.own = len(words)
         self.count = self.own + OTHER_COLUMNS
-
-    def __missing__(self, word: bytes) -> int:
-        column = self.own + crc32(word) % OTHER_COLUMNS
-        # The words met first are mostly frequent ones; the others are worked out anew each time.
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = column
-        return column
+        # Negative, as hashes of other words aren't.
+        self.places = {w: i - self.own for i, w in enumerate(words)}
+        self.stored_as = np.min_scalar_type(self.count)
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        found = np.fromiter(map(self.places.get, words, map(crc32, words)), dtype=np.int64, count=len(words))
+        return self.own + np.where(found < 0, found, found % OTHER_COLUMNS)
+
+    def of_text(self, text: str | bytes | None) -> np.ndarray:
+        """The columns of a text's words, also if the text is given as encoded by ``encoded``."""
+        return np.frombuffer(text, dtype=self.stored_as) if isinstance(text, bytes) else self.of(caseless_words_of(text))
+
+    def encoded(self, text: Column) -> Column:
+        """The columns of each text's words as binary."""
+
+        @F.pandas_udf("binary")
+        def of(texts: pd.Series) -> pd.Series:
+            return pd.Series([self.of_text(t).astype(self.stored_as).tobytes() for t in texts], dtype=object)
+
+        return of(text)
 
 
 def column_frequencies(documents: DataFrame, text_column: str, columns: Columns) -> tuple[np.ndarray, int]:
-    """Number of documents that hold a word of each column, and of all documents."""
+    """Number of documents that hold a word of each column, and of all documents. Texts may be encoded."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(columns.count + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(columns.of(caseless_words_of(text)))] += 1
+                seen[np.unique(columns.of_text(text))] += 1
             seen[-1] += len(batch)
         at = np.flatnonzero(seen)
         yield pd.DataFrame({"at": at, "documents": seen[at]})
@@ -121,22 +132,39 @@ def column_frequencies(documents: DataFrame, text_column: str, columns: Columns)
     return total[:-1], int(total[-1])
 
 
+def parts_of(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' words, about PART_WORDS at a time, and the number of each word's stretch in its part.
+
+    Stretches have PASSAGE_WORDS words each, a text's last one what is left.
+    """
+    words, stretches, length, count = [], [], 0, 0
+    for terms in texts:
+        for i in range(0, len(terms), PART_WORDS):
+            piece = terms[i : i + PART_WORDS]
+            if length and length + len(piece) > PART_WORDS:
+                yield np.concatenate(words), np.concatenate(stretches)
+                words, stretches, length, count = [], [], 0, 0
+            words.append(piece)
+            stretches.append(count + np.arange(len(piece)) // PASSAGE_WORDS)
+            length, count = length + len(piece), int(stretches[-1][-1]) + 1
+    if words:
+        yield np.concatenate(words), np.concatenate(stretches)
+
+
 def gram_product(texts: Iterable[np.ndarray], rarity: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> int:
     """Add to total the matrix multiplied by the TF-IDF rows of the texts' stretches, each of length 1, and by their transpose.
 
     Returns the number of stretches, which have PASSAGE_WORDS words each.
     """
-    count = 0
-    for terms in texts:
-        # Parts of a text bound memory.
-        for i in range(0, len(terms), PART_WORDS):
-            at, own = np.unique(terms[i : i + PART_WORDS], return_inverse=True)
-            stretches = -(-len(own) // PASSAGE_WORDS)
-            cells = np.arange(len(own)) // PASSAGE_WORDS * len(at) + own
-            weight = np.bincount(cells, minlength=stretches * len(at)).reshape(stretches, len(at)) * rarity[at]
-            weight = (weight / np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)).astype(matrix.dtype)
-            total[at] += weight.T @ (weight @ matrix[at])
-            count += stretches
+    count, rarity = 0, rarity.astype(matrix.dtype)
+    for words, stretch in parts_of(texts):
+        at, own = np.unique(words, return_inverse=True)
+        shape = int(stretch[-1]) + 1, len(at)
+        weight = np.bincount(stretch * len(at) + own, minlength=shape[0] * shape[1]).reshape(shape) * rarity[at]
+        weight /= np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)
+        weight = weight.astype(matrix.dtype)
+        total[at] += weight.T @ (weight @ matrix.take(at, axis=0))
+        count += shape[0]
     return count
 
 
@@ -144,23 +172,24 @@ def corpus_product(documents: DataFrame, text_column: str, columns: Columns, rar
     """The gram_product of all stretches of all documents, PASSAGE_WORDS words each, and their number.
 
     Each task adds up its documents; the sums are added up by groups of columns, so the driver receives each once.
+    Texts may be encoded.
     """
     width = matrix.shape[1]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, count = np.zeros(matrix.shape, dtype=np.float32), 0
         for batch in batches:
-            count += gram_product((columns.of(caseless_words_of(t)) for t in batch["text"]), rarity, matrix, total)
+            count += gram_product(map(columns.of_text, batch["text"]), rarity, matrix, total)
         yield pd.DataFrame({"part": [-1], "total": [np.array([count], dtype=np.float64).tobytes()]})
         for i in range(0, len(total), SUMMED_COLUMNS):
             if (part := total[i : i + SUMMED_COLUMNS]).any():
-                yield pd.DataFrame({"part": [i], "total": [part.astype(np.float64).tobytes()]})
+                yield pd.DataFrame({"part": [i], "total": [part.tobytes()]})
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, total in zip(batch["part"], batch["total"]):
-                sums[part] = sums.get(part, 0) + np.frombuffer(total)
+                sums[part] = sums.get(part, 0.0) + np.frombuffer(total, dtype=np.float64 if part < 0 else np.float32).astype(np.float64)
         yield pd.DataFrame({"part": list(sums), "total": [s.tobytes() for s in sums.values()]})
 
     parts = documents.select(F.col(text_column).alias("text")).mapInPandas(partial, "part long, total binary")
@@ -200,9 +229,9 @@ def latent_basis(
     return np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
 
 
-def shared_subsequence(passage: list[bytes], stretch: list[bytes]) -> int:
+def shared_subsequence(passage: Sequence[Hashable], stretch: Sequence[Hashable]) -> int:
     """Length of the longest common subsequence, one bit of a number for each word of the passage."""
-    places: dict[bytes, int] = {}
+    places: dict[Hashable, int] = {}
     for i, word in enumerate(passage):
         places[word] = places.get(word, 0) | 1 << i
     every = (1 << len(passage)) - 1
@@ -213,23 +242,28 @@ def shared_subsequence(passage: list[bytes], stretch: list[bytes]) -> int:
     return len(passage) - open_places.bit_count()
 
 
-def holds_run(words: list[bytes], run: list[bytes]) -> bool:
+def holds_run(words: list[int], run: list[int]) -> bool:
     return any(words[i : i + len(run)] == run for i, w in enumerate(words) if w == run[0])
 
 
 class PassageIndex:
-    """At most BLOCK_PASSAGES passages, by runs of words and by their places in a latent space."""
+    """At most BLOCK_PASSAGES passages, by runs of words and by their places in a latent space.
 
-    def __init__(self, documents: DataFrame, text_column: str, passages: list[Passage]) -> None:
+    Texts are given as the columns of their words. Each word of a passage or answer has a column of its own, so
+    equal columns there are equal words.
+    """
+
+    def __init__(self, documents: DataFrame, text_column: str, passages: list[Passage], columns: Columns) -> None:
         # Stretches have a passage's length, rounded up, and a step more on account of where they begin.
         # Passages are in order of it, so those of one length are side by side.
         span_of = lambda p: -(-len(p.words) // STEP) + 1
         self.passages = passages = sorted(passages, key=span_of)
-        self.distinct_words = [frozenset(p.words) for p in passages]
-        self.columns = Columns(passages)
+        self.columns = columns
         frequency, count = column_frequencies(documents, text_column, self.columns)
         rarity = np.log((2 + count) / (1 + frequency))
         ids = [self.columns.of(p.words) for p in passages]
+        self.words, self.answers = [at.tolist() for at in ids], [self.columns.of(p.answer).tolist() for p in passages]
+        self.distinct_words = [frozenset(words) for words in self.words]
         rank = max(1, min(RANK, len(passages) * 2 // 3))
         basis = latent_basis(documents, text_column, self.columns, ids, rarity, rank) * rarity[:, None]
         # The last place stands for the room between texts, which leads nowhere.
@@ -286,38 +320,38 @@ class PassageIndex:
                 starts.append(start * STEP + offset)
         return np.concatenate(passages), np.concatenate(starts)
 
-    def likeness(self, passage: int, words: list[bytes]) -> float:
+    def likeness(self, passage: int, stretch: list[int]) -> float:
         """Cosine of a stretch and a passage in the latent space."""
-        folded = self.vectors[self.columns.of(words)].sum(axis=0)
+        folded = self.vectors[stretch].sum(axis=0)
         return float(folded @ self.directions[passage] / max(np.linalg.norm(folded), 1e-6))
 
-    def find(self, texts: pd.Series) -> pd.Series:
+    def find(self, texts: list[np.ndarray]) -> list[dict[int, tuple[float, float]]]:
         """The items that each text leaks, with their share of common words and cosine."""
-        split = [caseless_words_of(t) for t in texts]
-        best: list[dict[int, tuple[float, float]]] = [{} for _ in split]
+        best: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
+        if not texts:
+            return best
         # Texts are searched together, one after the other, each with room for the longest stretch.
-        lengths = np.array([max(max(self.by_span), -(-len(words) // STEP)) * STEP for words in split], dtype=np.int64)
+        lengths = np.array([max(max(self.by_span), -(-len(words) // STEP)) * STEP for words in texts], dtype=np.int64)
         begins = np.cumsum(lengths) - lengths
         terms = np.full(lengths.sum(), self.columns.count)
-        for begin, words in zip(begins.tolist(), split):
-            terms[begin : begin + len(words)] = self.columns.of(words)
-        ways = [self.overlapping(terms, begins), self.near(terms)] if split else []
-        found = np.unique(np.concatenate([start * len(self.passages) + passage for passage, start in ways] or [begins]))
+        for begin, words in zip(begins.tolist(), texts):
+            terms[begin : begin + len(words)] = words
+        ways = self.overlapping(terms, begins), self.near(terms)
+        found = np.unique(np.concatenate([start * len(self.passages) + passage for passage, start in ways]))
         start, passage = np.divmod(found, len(self.passages))
         text = np.searchsorted(begins, start, "right") - 1
         for i, number, at in zip(text.tolist(), passage.tolist(), (start - begins[text]).tolist()):
-            self._verify(number, split[i][max(0, at - STEP) : at + len(self.passages[number].words) + 2 * STEP], best[i])
-        rows = [[{"item_id": k, "cosine": cosine, "shared": shared} for k, (shared, cosine) in items.items()] for items in best]
-        return pd.Series(rows, dtype=object)
+            self._verify(number, texts[i][max(0, at - STEP) : at + len(self.words[number]) + 2 * STEP].tolist(), best[i])
+        return best
 
-    def _verify(self, number: int, stretch: list[bytes], best: dict[int, tuple[float, float]]) -> None:
-        passage = self.passages[number]
+    def _verify(self, number: int, stretch: list[int], best: dict[int, tuple[float, float]]) -> None:
+        item, words = self.passages[number].item, self.words[number]
         # Each missing word makes the common subsequence shorter by one at least.
-        if len(self.distinct_words[number].difference(stretch)) > (1 - PARAPHRASE_SHARE) * len(passage.words) + 1e-9:
+        if len(self.distinct_words[number].difference(stretch)) > (1 - PARAPHRASE_SHARE) * len(words) + 1e-9:
             return
-        shared = shared_subsequence(passage.words, stretch) / len(passage.words)
-        if shared >= COPY_SHARE or shared >= PARAPHRASE_SHARE and holds_run(stretch, passage.answer):
-            best[passage.item] = max(best.get(passage.item, (0.0, 0.0)), (shared, self.likeness(number, stretch)))
+        shared = shared_subsequence(words, stretch) / len(words)
+        if shared >= COPY_SHARE or shared >= PARAPHRASE_SHARE and holds_run(stretch, self.answers[number]):
+            best[item] = max(best.get(item, (0.0, 0.0)), (shared, self.likeness(number, stretch)))
 
 
 def with_leaked_items(
@@ -341,14 +375,15 @@ def with_leaked_items(
     passages = passages_of(benchmark, item_id_column, item_text_column, answer_column)
     blocks = []
     while block := list(islice(passages, BLOCK_PASSAGES)):
-        index = PassageIndex(documents, text_column, block)
-        rows = documents.select(F.sha2(text_column, 256).alias("_leaking_text"), _found_by(index, F.col(text_column)).alias("found"))
-        blocks.append(stored(rows.filter(F.size("found") > 0).distinct(), "leaked-items"))
+        columns = Columns(block)
+        encoded = documents.select(F.sha2(text_column, 256).alias("_leaking_text"), columns.encoded(F.col(text_column)).alias("words"))
+        encoded = encoded.persist(StorageLevel.DISK_ONLY)
+        blocks.append(stored(_hits(encoded, PassageIndex(encoded, "words", block, columns)).distinct(), "leaked-items"))
+        encoded.unpersist()
     if not blocks:
         return documents.withColumn("leaked_items", none)
-    hits = reduce(DataFrame.union, blocks).select("_leaking_text", F.inline("found"))
     # An item of several passages can be found in several blocks.
-    items = hits.groupBy("_leaking_text", "item_id").agg(F.max(F.struct("shared", "cosine")).alias("best"))
+    items = reduce(DataFrame.union, blocks).groupBy("_leaking_text", "item_id").agg(F.max(F.struct("shared", "cosine")).alias("best"))
     leaks = items.groupBy("_leaking_text").agg(
         F.sort_array(F.collect_list(F.struct("item_id", "best.cosine", "best.shared"))).alias("_leaks")
     )
@@ -356,9 +391,13 @@ def with_leaked_items(
     return joined.withColumn("leaked_items", F.coalesce("_leaks", none)).drop("_leaking_text", "_leaks")
 
 
-def _found_by(index: PassageIndex, text: Column) -> Column:
-    @F.pandas_udf(FOUND)
-    def of(texts: pd.Series) -> pd.Series:
-        return index.find(texts)
+def _hits(encoded: DataFrame, index: PassageIndex) -> DataFrame:
+    """A row for each item that an encoded text leaks."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = index.find([index.columns.of_text(t) for t in batch["words"]])
+            rows = [(text, item, *best) for text, items in zip(batch["_leaking_text"], found) for item, best in items.items()]
+            yield pd.DataFrame(rows, columns=["_leaking_text", "item_id", "shared", "cosine"])
 
-    return of(text)
+    return encoded.mapInPandas(find, "_leaking_text string, item_id long, shared double, cosine double")

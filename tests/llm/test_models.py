@@ -126,6 +126,20 @@ def test_every_stretch_of_the_corpus_shapes_the_latent_space(spark):
     assert stretches == 2200 and np.allclose(product, expected, atol=1e-3)
 
 
+def test_encoded_texts_count_and_fit_like_plain_ones(spark):
+    texts = [*sentences(30, 150, seed=3), "ÉTÉ été", None, ""]
+    passage = decontaminate.Passage(0, "été abc".encode().split(), [b"answer"])
+    columns = decontaminate.Columns([passage])
+    assert columns.own == 3 and columns.of([*passage.words, b"answer", b"other"]).argmax() == 3
+    documents = odd_documents(spark, texts)
+    encoded = documents.select(columns.encoded(F.col("text")).alias("words"))
+    (frequency, count), (expected, _) = (decontaminate.column_frequencies(d, c, columns) for d, c in ((encoded, "words"), (documents, "text")))
+    assert count == len(texts) and (frequency == expected).all() and frequency[columns.of(["été".encode()])[0]] >= 1
+    rarity, matrix = np.log((2 + count) / (1 + frequency)), np.random.default_rng(0).standard_normal((columns.count, 3))
+    (product, n), (other, m) = (decontaminate.corpus_product(d, c, columns, rarity, matrix) for d, c in ((encoded, "words"), (documents, "text")))
+    assert n == m == 91 and np.allclose(product, other, atol=1e-3)
+
+
 def test_a_benchmark_of_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_PASSAGES", 3)
     items = sentences(7, 150, seed=8)
