@@ -42,7 +42,7 @@ OTHER_COLUMNS = 1 << 14
 CORPUS_WEIGHT = 1000
 #: Columns whose sums travel in one row.
 SUMMED_COLUMNS = 64
-PART_WORDS = 16 * PASSAGE_WORDS
+PART_WORDS = 32 * PASSAGE_WORDS
 RANK = 128
 RUN = 3
 STEP = 16
@@ -156,14 +156,19 @@ def gram_product(texts: Iterable[np.ndarray], rarity: np.ndarray, matrix: np.nda
 
     Returns the number of stretches, which have PASSAGE_WORDS words each.
     """
-    count, rarity = 0, rarity.astype(matrix.dtype)
+    count, rarity, place = 0, rarity.astype(matrix.dtype), np.zeros(len(matrix), dtype=np.int64)
     for words, stretch in parts_of(texts):
-        at, own = np.unique(words, return_inverse=True)
+        # The part's different columns, and where among them each word's is; quicker than sorting.
+        numbers = np.arange(len(words))
+        place[words] = numbers
+        at = words[place[words] == numbers]
+        place[at] = np.arange(len(at))
         shape = int(stretch[-1]) + 1, len(at)
-        weight = np.bincount(stretch * len(at) + own, minlength=shape[0] * shape[1]).reshape(shape) * rarity[at]
-        weight /= np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)
-        weight = weight.astype(matrix.dtype)
-        total[at] += weight.T @ (weight @ matrix.take(at, axis=0))
+        weight = np.bincount(stretch * len(at) + place[words], minlength=shape[0] * shape[1]).astype(matrix.dtype).reshape(shape)
+        weight *= rarity[at]
+        weight /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weight, weight)), 1e-9)[:, None]
+        product = weight.T @ (weight @ matrix.take(at, axis=0))
+        total[at] = total.take(at, axis=0) + product
         count += shape[0]
     return count
 
