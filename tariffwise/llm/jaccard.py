@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffwise.llm.storage import bound_batches, stored
@@ -123,12 +123,17 @@ def similar_documents(
     bands = SizeBands(percent)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("place"))
     rows = texts.select("id", "place", _sketched(F.col("text"), words, bands).alias("s")).select("id", "place", "s.*")
-    rows = stored(rows.withColumn("node", F.monotonically_increasing_id()), "jaccard-sketches")
-    sets = rows.filter("n_ngrams > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("node").alias("node"))
-    sets = stored(sets, "jaccard-nodes")
-    nodes = rows.join(sets.select("node"), "node", "left_semi")
-    components = _components(_postings(nodes), lambda pairs: _verified(pairs, nodes, texts, words, percent), bands, block)
-    linked = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Nodes are named by their sets, so copies need no join that would deal out the long sketches of all documents.
+    rows = stored(rows.withColumn("node", F.xxhash64("digest")), "jaccard-sketches")
+    filled = rows.filter("n_ngrams > 0")
+    of_any = [F.first(c).alias(c) for c in ("n_ngrams", "short", "place")]
+    nodes = stored(filled.groupBy("node", "digest").agg(F.min("id").alias("first"), *of_any), "jaccard-nodes")
+    near = _postings(filled.select("node", F.explode("keys").alias("posting")), nodes)
+    # Only these texts can be asked for, so those of all documents are dealt out once at most.
+    places = nodes.join(near.select("node").distinct(), "node", "left_semi").select("place").distinct()
+    alike = stored(texts.join(places, "place", "left_semi").select("place", "text"), "jaccard-alike")
+    components = _components(near, lambda pairs: _verified(pairs, nodes, alike, words, percent), bands, block)
+    linked = nodes.select("node", "digest", "first").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     # Stored, so that the join below deals out both sides itself and can split a frequent set.
     classes = stored(linked.join(smallest, "component").select("digest", "component_id"), "jaccard-classes")
@@ -136,14 +141,15 @@ def similar_documents(
     return rows.join(classes, "digest", "left").select(F.col("id").alias(id_column), "n_ngrams", own.alias("component_id"))
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
+def _postings(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """(posting, members, first, node, size, short): the nodes that share a sketch word with others.
 
+    keys: (node, posting), repeated for copies. They are by far the most rows, so they are dealt out only once.
     Of sketch words that the same nodes share, one is kept.
     """
-    keys = nodes.select("node", F.explode("keys").alias("posting"))
-    shared = keys.groupBy("posting").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    members = stored(keys.join(shared, "posting"), "jaccard-shared")
+    alike = Window.partitionBy("posting")
+    shared = keys.select("posting", "node", F.min("node").over(alike).alias("first"), F.max("node").over(alike).alias("last"))
+    members = stored(shared.filter("first < last").distinct(), "jaccard-shared")
     same = members.groupBy("posting", "first", "last").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("all"))
     kept = same.groupBy("members", "first", "last", "all").agg(F.min("posting").alias("posting")).select("posting", "members")
     sketches = nodes.select("node", F.col("n_ngrams").alias("size"), "short")

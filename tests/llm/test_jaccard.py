@@ -83,3 +83,19 @@ def test_sets_are_made_once_when_pairs_are_verified(spark, monkeypatch):
     pairs = spark.createDataFrame([(1, 0), (2, 0)], "node long, other long")
     assert [tuple(r) for r in jaccard._verified(pairs, nodes, rows, 3, 60).collect()] == [(1, 0)]
     assert max(len(re.findall("ArrowEvalPython|MapInPandas", plan)) for plan in plans) == 1
+
+
+def test_sketch_words_and_texts_are_dealt_out_once_at_size(spark, monkeypatch):
+    plans, stored = {}, jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, purpose: plans.setdefault(purpose, df._jdf.queryExecution().executedPlan().toString()) and stored(df, purpose))
+    text = sentences(1, 100, seed=5)[0]
+    documents = odd_documents(spark, [text, text.upper().replace("É", "é"), f"{text} more", *sentences(3, 100, seed=6)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(documents).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5}
+    assert plans["jaccard-shared"].count("Exchange hashpartitioning") == 1
+    assert not re.search("ExistingRDD|LocalTableScan", plans["jaccard-texts"])  # no scan of all documents
